@@ -8,8 +8,8 @@ optional fraction and an optional UTC offset, which is applied. Anything else
 (empty, ``NaN``, ``dd/MM/yyyy``, impossible dates) reads as NULL and never
 raises, also under ANSI mode.
 
-Everything is plain Spark SQL expressions, so parsing stays inside whole-stage
-code generation, and the arithmetic is done on epoch seconds so the result does
+Everything is plain Spark SQL expressions (one regular expression and one
+datetime parse per value), so parsing stays on the JVM, and the result does
 not depend on the session time zone.
 """
 
@@ -18,11 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# year, month, day [sep hour:minute:second [.fraction] [Z | +hh:mm | +hhmm]]
+# year, month, day [sep hour:minute:second [.fraction] [Z | +hh:mm]]; year 0000 is not a date
 CREATION_PATTERN = (
-    r"^(\d{4})-(\d{1,2})-(\d{1,2})"
-    r"(?:[ T](\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(?:(Z)|([+-])(\d{2}):?(\d{2}))?)?$"
+    r"^(?!0000)(\d{4})-(\d{1,2})-(\d{1,2})"
+    r"(?:[ T](\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?)?$"
 )
+_HAS_OFFSET = r"(?:Z|[+-]\d{2}:\d{2})$"
+# Spark datetime pattern for the same layout; the offset is always present after normalisation
+_PARSE_FORMAT = "yyyy-M-d[[ ]['T']H:m:s[.SSSSSSSSS]]XXX"
+_SPACES = " \t\n\r\u000b\u000c"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,47 +34,22 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_outer_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space (Unicode aware)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
-
-
-def _parts(c: Column | str):
-    s = strip_outer_space(c)
-    g = [F.regexp_extract(s, CREATION_PATTERN, i) for i in range(1, 12)]
-    matched = s.rlike(CREATION_PATTERN)
-    return s, matched, g
-
-
-def _valid_date(y: Column, m: Column, d: Column) -> Column:
-    """DATE for a year-month-day triple of digit strings, NULL when it is not a real date."""
-    text = F.concat_ws("-", y, m, d)
-    return F.when(y.try_cast("int") >= 1, F.try_to_date(text, "yyyy-M-d"))
+    """Remove leading and trailing white space."""
+    return F.trim(_col(c), F.lit(_SPACES))
 
 
 def creation_micros(c: Column | str) -> Column:
-    """Microseconds since the epoch (UTC) of a creation-time string, or NULL when unreadable."""
-    _, matched, g = _parts(c)
-    y, mo, d, h, mi, s, frac, zulu, sign, oh, om = g
-    day = _valid_date(y, mo, d)
-    has_time = h != ""
-    hour = F.when(has_time, h.try_cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, mi.try_cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, s.try_cast("int")).otherwise(F.lit(0))
-    time_ok = (hour < 24) & (minute < 60) & (second < 60)
-    has_offset = sign != ""
-    offset_h = F.when(has_offset, oh.try_cast("int")).otherwise(F.lit(0))
-    offset_m = F.when(has_offset, om.try_cast("int")).otherwise(F.lit(0))
-    offset_ok = (offset_h < 24) & (offset_m < 60)
-    offset_s = F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1)) * (offset_h * 3600 + offset_m * 60)
-    local_s = (
-        F.unix_date(day).cast("long") * F.lit(86400)
-        + hour.cast("long") * 3600
-        + minute.cast("long") * 60
-        + second.cast("long")
-    )
-    frac_us = F.when(frac != "", F.rpad(frac, 6, "0").substr(1, 6).try_cast("long")).otherwise(F.lit(0).cast("long"))
-    micros = (local_s - offset_s) * F.lit(1_000_000) + frac_us
-    return F.when(matched & day.isNotNull() & time_ok & offset_ok, micros)
+    """Microseconds since the epoch (UTC) of a creation-time string, or NULL when unreadable.
+
+    The shape is checked with one regular expression; a string without an
+    offset gets ``Z`` appended, so the single ``try_to_timestamp`` call always
+    reads an explicit offset and never depends on the session time zone. The
+    parser rejects impossible dates and times (NULL, no error).
+    """
+    s = strip_outer_space(c)
+    explicit = F.when(s.rlike(_HAS_OFFSET), s).otherwise(F.concat(s, F.lit("Z")))
+    text = F.when(s.rlike(CREATION_PATTERN), explicit)
+    return F.unix_micros(F.try_to_timestamp(text, F.lit(_PARSE_FORMAT)))
 
 
 def creation_time(c: Column | str) -> Column:
@@ -95,9 +74,14 @@ def utc_date(ts: Column | str) -> Column:
 
 
 # DuckDB versions of the same reading, used by the reference SQL of the queries.
+DUCKDB_CREATION_PATTERN = (
+    r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(?:(Z)|([+-])(\d{2}):(\d{2}))?)?$"
+)
+
+
 def duckdb_creation_micros(col: str) -> str:
     s = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
-    pat = CREATION_PATTERN
+    pat = DUCKDB_CREATION_PATTERN
 
     def g(i: int) -> str:
         return f"regexp_extract({s}, '{pat}', {i})"

@@ -168,35 +168,35 @@ def quarantine_status(orders: DataFrame) -> DataFrame:
     """Every row with its ``date_partition`` and ``status``: the first of 'null_order_id',
     'conflicting_order_id', 'unreadable_created_at', 'repeated_row' and 'valid' that applies.
 
-    Rows are grouped per exact row value (record, file and landing time) with
-    a copy count, per-id facts are aggregated over those groups and joined
-    back, and each group is expanded into its copies again: the earliest group
-    of an id yields one 'valid' row and its other copies are 'repeated_row'.
-    No window sorts an id's rows in one task, and the result is deterministic.
+    Rows are first grouped per exact row value (record, file and landing
+    time) with a copy count, which collapses re-deliveries map-side. Per-id
+    facts then come from window aggregates over those groups: an id conflicts
+    when its smallest and largest content differ, and its earliest
+    (landing time, file) group yields the one 'valid' copy. Groups without
+    an id are spread over tasks by a hash of the row instead of forming one
+    NULL partition. Finally each group is expanded back into its copies, so
+    the output has exactly one row per input row.
     """
     cols = orders.columns
     groups = orders.groupBy(*cols).agg(F.count("*").alias("_copies"))
     content = F.struct(*[F.col(f) for f in RECORD_FIELDS])
-    per_id = (
-        groups.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count_distinct(content).alias("_contents"),
-            F.min(F.struct("landed_at", "source_file")).alias("_first"),
-        )
+    spread = F.when(F.col("order_id").isNull(), F.xxhash64(*[F.col(c) for c in cols])).otherwise(F.lit(0))
+    w = Window.partitionBy(F.col("order_id"), spread)
+    stats = groups.select(
+        "*",
+        (F.min(content).over(w) != F.max(content).over(w)).alias("_conflict"),
+        F.min(F.struct("landed_at", "source_file")).over(w).alias("_first"),
     )
-    # rows without an id skip the join: a NULL join key would send all of them to one task
-    without_id = groups.filter(F.col("order_id").isNull()).select(
-        "*", F.lit(None).cast("long").alias("_contents"), F.lit(None).cast("struct<landed_at:timestamp,source_file:string>").alias("_first")
-    )
-    with_id = groups.filter(F.col("order_id").isNotNull()).join(per_id, "order_id", "inner").unionByName(without_id)
-    day = creation_day("order_created_at")
     is_first_group = F.struct("landed_at", "source_file") == F.col("_first")
-    expanded = with_id.select("*", day.alias("date_partition"), F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    expanded = stats.select(
+        "*",
+        creation_day("order_created_at").alias("date_partition"),
+        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
+    )
     # with a single content per id, the earliest (landing time, file) names exactly one group
     status = (
         F.when(F.col("order_id").isNull(), "null_order_id")
-        .when(F.col("_contents") > 1, "conflicting_order_id")
+        .when(F.col("_conflict"), "conflicting_order_id")
         .when(F.col("date_partition").isNull(), "unreadable_created_at")
         .when(is_first_group & (F.col("_copy") == 1), "valid")
         .otherwise("repeated_row")
