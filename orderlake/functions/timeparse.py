@@ -75,7 +75,7 @@ def utc_date(ts: Column | str) -> Column:
 
 # DuckDB versions of the same reading, used by the reference SQL of the queries.
 DUCKDB_CREATION_PATTERN = (
-    r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(?:(Z)|([+-])(\d{2}):(\d{2}))?)?$"
+    r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?)?$"
 )
 
 
@@ -94,9 +94,10 @@ def duckdb_creation_micros(col: str) -> str:
     minute = f"coalesce(TRY_CAST(nullif({g(5)}, '') AS BIGINT), 0)"
     second = f"coalesce(TRY_CAST(nullif({g(6)}, '') AS BIGINT), 0)"
     frac = f"coalesce(TRY_CAST(nullif(substr(rpad({g(7)}, 6, '0'), 1, 6), '000000') AS BIGINT), 0)"
-    oh = f"coalesce(TRY_CAST(nullif({g(10)}, '') AS BIGINT), 0)"
-    om = f"coalesce(TRY_CAST(nullif({g(11)}, '') AS BIGINT), 0)"
-    sign = f"(CASE WHEN {g(9)} = '-' THEN -1 ELSE 1 END)"
+    off = g(8)
+    oh = f"coalesce(TRY_CAST(nullif(substr({off}, 2, 2), '') AS BIGINT), 0)"
+    om = f"coalesce(TRY_CAST(nullif(substr({off}, 5, 2), '') AS BIGINT), 0)"
+    sign = f"(CASE WHEN substr({off}, 1, 1) = '-' THEN -1 ELSE 1 END)"
     local = f"(date_diff('day', DATE '1970-01-01', {day}) * 86400 + {hour} * 3600 + {minute} * 60 + {second})"
     return (
         f"(CASE WHEN regexp_full_match({s}, '{pat}') AND {day} IS NOT NULL "

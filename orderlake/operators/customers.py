@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.keys import name_key, phone_key
-from orderlake.functions.timeparse import creation_date, creation_micros
+from orderlake.functions.keys import duckdb_name_key, duckdb_phone_key, name_key, phone_key
+from orderlake.functions.timeparse import creation_date, creation_micros, duckdb_creation_date, duckdb_creation_micros
 from orderlake.operators.sequences import next_values, previous_values, running_count
 
 CUSTOMER_FIELDS = ["customer_id", "customer_name", "customer_phone_number"]
@@ -317,3 +317,169 @@ def top_customers(orders: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("orders").desc(), F.col("customer_id").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "customer_id", "orders")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same result as the operator above it over the
+# input tables registered as views under their names; tests compare the two.
+
+_NAME_KEY = duckdb_name_key("customer_info.customer_name")
+_PHONE_KEY = duckdb_phone_key("customer_info.customer_phone_number")
+_CREATION_DATE = duckdb_creation_date("order_created_at")
+_RECORD = "order_id, order_total, product_info, customer_info, payment_info, delivery_address, order_created_at"
+
+DISTINCT_CUSTOMERS_SQL = """
+SELECT DISTINCT customer_info.customer_id AS customer_id,
+       customer_info.customer_name AS customer_name,
+       customer_info.customer_phone_number AS customer_phone_number
+FROM order_landing
+"""
+
+PROJECT_STRUCT_SQL = "SELECT customer_info FROM order_landing"
+
+CONFLICT_DETAILS_SQL = """
+WITH t AS (
+  SELECT customer_info.customer_id AS customer_id, customer_info.customer_name AS customer_name,
+         customer_info.customer_phone_number AS customer_phone_number,
+         count(*) AS row_count, min(landed_at) AS first_landed_at
+  FROM order_landing WHERE customer_info.customer_id IS NOT NULL GROUP BY ALL)
+SELECT * FROM t
+WHERE customer_id IN (SELECT customer_id FROM t GROUP BY customer_id HAVING count(*) >= 2)
+"""
+
+NORMALIZED_PROFILE_SQL = f"""
+SELECT customer_info.customer_id AS customer_id,
+       count(DISTINCT {_NAME_KEY}) AS dist_name,
+       count(DISTINCT {_PHONE_KEY}) AS dist_phone,
+       count(*) AS rows
+FROM order_landing GROUP BY 1
+"""
+
+SHARED_PHONES_SQL = f"""
+WITH k AS (
+  SELECT customer_info.customer_id AS cid, {_PHONE_KEY} AS phone_key
+  FROM order_landing
+  WHERE customer_info.customer_id IS NOT NULL AND customer_info.customer_phone_number IS NOT NULL)
+SELECT phone_key, count(DISTINCT cid) AS customer_ids, count(*) AS rows
+FROM k WHERE phone_key IS NOT NULL GROUP BY 1 HAVING count(DISTINCT cid) >= 2
+"""
+
+CHANGE_STATUS_SQL = f"""
+WITH inc AS (
+  SELECT DISTINCT customer_info.customer_id AS customer_id, {_NAME_KEY} AS n, {_PHONE_KEY} AS p
+  FROM order_landing WHERE customer_info.customer_id IS NOT NULL),
+s AS (
+  SELECT customer_id, {duckdb_name_key("customer_name")} AS sn, {duckdb_phone_key("customer_phone_number")} AS sp
+  FROM customer_snapshot),
+c AS (
+  SELECT inc.customer_id, count(*) AS variants,
+         max(CASE WHEN n IS DISTINCT FROM sn THEN 1 ELSE 0 END) AS nd,
+         max(CASE WHEN p IS DISTINCT FROM sp THEN 1 ELSE 0 END) AS pd
+  FROM inc LEFT JOIN s ON s.customer_id = inc.customer_id GROUP BY 1)
+SELECT coalesce(c.customer_id, s.customer_id) AS customer_id,
+       CASE WHEN s.customer_id IS NULL THEN 'new' WHEN c.customer_id IS NULL THEN 'absent'
+            WHEN nd = 0 AND pd = 0 THEN 'unchanged' WHEN pd = 0 THEN 'changed_name'
+            WHEN nd = 0 THEN 'changed_phone' ELSE 'changed_both' END AS status,
+       CAST(coalesce(variants, 0) AS BIGINT) AS variants
+FROM c FULL OUTER JOIN s ON c.customer_id = s.customer_id
+"""
+
+UPSERT_CUSTOMERS_SQL = f"""
+WITH ev AS (
+  SELECT customer_info.customer_id AS customer_id, customer_info.customer_name AS n,
+         customer_info.customer_phone_number AS p, {duckdb_creation_micros("order_created_at")} AS t, landed_at
+  FROM order_landing WHERE customer_info.customer_id IS NOT NULL),
+inc AS (
+  SELECT customer_id, n, p, make_timestamp(t) AS changed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id
+             ORDER BY t DESC, landed_at DESC, n DESC NULLS LAST, p DESC NULLS LAST) AS rn
+    FROM ev WHERE t IS NOT NULL) WHERE rn = 1),
+j AS (
+  SELECT coalesce(s.customer_id, inc.customer_id) AS customer_id, s.customer_name AS sn,
+         s.customer_phone_number AS sp, s.updated_at AS su, s.customer_id IS NOT NULL AS stored,
+         inc.n, inc.p, inc.changed_at
+  FROM customer_snapshot s FULL OUTER JOIN inc ON s.customer_id = inc.customer_id),
+m AS (
+  SELECT *, coalesce(n, sn) AS mn, coalesce(p, sp) AS mp,
+         NOT stored OR (changed_at IS NOT NULL AND (coalesce(n, sn) IS DISTINCT FROM sn
+                                                   OR coalesce(p, sp) IS DISTINCT FROM sp)) AS touched
+  FROM j)
+SELECT customer_id,
+       CASE WHEN touched THEN mn ELSE sn END AS customer_name,
+       CASE WHEN touched THEN mp ELSE sp END AS customer_phone_number,
+       CASE WHEN touched THEN changed_at ELSE timezone('UTC', su) END AS updated_at,
+       CASE WHEN NOT stored THEN 'inserted' WHEN touched THEN 'updated' ELSE 'unchanged' END AS action
+FROM m
+"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH ev AS (
+  SELECT customer_id, customer_name, customer_phone_number, t, src, la, sf FROM (
+    SELECT customer_info.customer_id AS customer_id, customer_info.customer_name AS customer_name,
+           customer_info.customer_phone_number AS customer_phone_number,
+           {duckdb_creation_micros("order_created_at")} AS t, 1 AS src, landed_at AS la, source_file AS sf
+    FROM order_landing WHERE customer_info.customer_id IS NOT NULL)
+  WHERE t IS NOT NULL
+  UNION ALL
+  SELECT customer_id, customer_name, customer_phone_number, epoch_us(updated_at), 0, NULL, NULL
+  FROM customer_snapshot),
+o AS (
+  SELECT *, lag(customer_name) OVER w AS pn, lag(customer_phone_number) OVER w AS pp,
+         row_number() OVER w AS pos
+  FROM ev
+  WINDOW w AS (PARTITION BY customer_id ORDER BY src, t, la NULLS FIRST, sf NULLS FIRST,
+                customer_name NULLS FIRST, customer_phone_number NULLS FIRST)),
+s AS (
+  SELECT * FROM o
+  WHERE pos = 1 OR customer_name IS DISTINCT FROM pn OR customer_phone_number IS DISTINCT FROM pp)
+SELECT customer_id,
+       CAST(row_number() OVER w2 AS INTEGER) AS version,
+       customer_name, customer_phone_number,
+       make_timestamp(t) AS valid_from,
+       make_timestamp(lead(t) OVER w2) AS valid_to,
+       lead(t) OVER w2 IS NULL AS is_current
+FROM s
+WINDOW w2 AS (PARTITION BY customer_id ORDER BY src, t, la NULLS FIRST, sf NULLS FIRST,
+              customer_name NULLS FIRST, customer_phone_number NULLS FIRST)
+"""
+
+ORDER_STATS_SQL = f"""
+WITH r AS (SELECT DISTINCT {_RECORD} FROM order_landing WHERE customer_info.customer_id IS NOT NULL)
+SELECT customer_info.customer_id AS customer_id, count(*) AS orders,
+       count(DISTINCT order_id) AS distinct_order_ids, CAST(sum(order_total) AS BIGINT) AS total_spend,
+       min({_CREATION_DATE}) AS first_day, max({_CREATION_DATE}) AS last_day
+FROM r GROUP BY 1
+"""
+
+NEW_CUSTOMERS_BY_DAY_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT customer_info.customer_id AS cid, {_CREATION_DATE} AS day
+  FROM order_landing WHERE customer_info.customer_id IS NOT NULL),
+b AS (SELECT * FROM a WHERE day IS NOT NULL),
+f AS (SELECT cid, min(day) AS fd FROM b GROUP BY cid)
+SELECT b.day, count(*) AS active_customers,
+       count(*) FILTER (WHERE f.fd = b.day AND s.customer_id IS NULL) AS new_customers
+FROM b JOIN f ON f.cid = b.cid LEFT JOIN customer_snapshot s ON s.customer_id = b.cid
+GROUP BY b.day
+"""
+
+TOP_CUSTOMERS_SQL = """
+WITH c AS (
+  SELECT customer_info.customer_id AS customer_id, count(DISTINCT order_id) AS orders
+  FROM order_landing WHERE customer_info.customer_id IS NOT NULL AND order_id IS NOT NULL GROUP BY 1)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY orders DESC, customer_id) AS INTEGER) AS rank, customer_id, orders
+  FROM c) WHERE rank <= 10
+"""
+
+PROFILE_REPORT_SQL = """
+WITH p AS (
+  SELECT customer_info.customer_id AS customer_id,
+         count(DISTINCT customer_info.customer_name) AS dist_customer_name,
+         count(DISTINCT customer_info.customer_phone_number) AS dist_phone
+  FROM order_landing GROUP BY 1)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY dist_phone DESC, customer_id ASC NULLS LAST) AS INTEGER) AS rank,
+         customer_id, dist_customer_name, dist_phone
+  FROM p) WHERE rank <= 20
+"""

@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.keys import folder_day
-from orderlake.functions.timeparse import creation_date, creation_day, utc_date
+from orderlake.functions.keys import duckdb_folder_day, folder_day
+from orderlake.functions.timeparse import (
+    creation_date,
+    creation_day,
+    duckdb_creation_date,
+    duckdb_creation_day,
+    utc_date,
+)
 from orderlake.schemas import RECORD_FIELDS
 
 
@@ -202,3 +208,115 @@ def quarantine_status(orders: DataFrame) -> DataFrame:
         .otherwise("repeated_row")
     )
     return expanded.select(*cols, "date_partition", status.alias("status"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same result as the operator above it over the
+# input tables registered as views under their names; tests compare the two.
+
+_DAY = duckdb_creation_day("order_created_at")
+_DATE = duckdb_creation_date("order_created_at")
+_FOLDER = duckdb_folder_day("source_file")
+_RECORD = "order_id, order_total, product_info, customer_info, payment_info, delivery_address, order_created_at"
+
+DERIVE_DATE_PARTITION_SQL = f"""
+SELECT order_id, source_file, order_created_at, {_DAY} AS date_partition FROM order_landing
+"""
+
+DEDUPE_ORDERS_SQL = """
+SELECT order_id, source_file, landed_at, order_created_at, order_total, customer_id, product_id, copies
+FROM (
+  SELECT order_id, source_file, landed_at, order_created_at, order_total,
+         customer_info.customer_id AS customer_id, product_info.product_id AS product_id,
+         count(*) OVER (PARTITION BY order_id) AS copies,
+         row_number() OVER (PARTITION BY order_id ORDER BY landed_at, source_file,
+             order_created_at NULLS LAST, order_total NULLS LAST,
+             customer_info.customer_id NULLS FIRST, product_info.product_id NULLS FIRST) AS rn
+  FROM order_landing WHERE order_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+REPEATED_ORDER_IDS_SQL = f"""
+WITH c AS (SELECT order_id, count(*) AS distinct_contents
+           FROM (SELECT DISTINCT {_RECORD} FROM order_landing WHERE order_id IS NOT NULL) GROUP BY 1),
+r AS (SELECT order_id, count(*) AS row_count, count(DISTINCT source_file) AS distinct_files,
+             count(DISTINCT landed_at) AS landings
+      FROM order_landing WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2)
+SELECT r.order_id, r.row_count, c.distinct_contents, r.distinct_files,
+       CASE WHEN c.distinct_contents > 1 THEN 'conflict'
+            WHEN r.distinct_files > 1 OR r.landings > 1 THEN 'resend' ELSE 'exact' END AS kind
+FROM r JOIN c ON c.order_id = r.order_id
+"""
+
+MISFILED_ORDERS_SQL = f"""
+SELECT order_id, source_file, folder_day, date_partition,
+       CAST(date_diff('day', CAST(date_partition AS DATE), TRY_CAST(folder_day AS DATE)) AS INTEGER) AS days_off
+FROM (SELECT order_id, source_file, {_FOLDER} AS folder_day, {_DAY} AS date_partition FROM order_landing)
+WHERE date_partition IS NOT NULL AND folder_day <> date_partition
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH r AS (SELECT {_DATE} AS d, CAST(timezone('UTC', landed_at) AS DATE) AS ld FROM order_landing),
+g AS (SELECT d, CAST(date_diff('day', d, ld) AS INTEGER) AS lag_days, count(*) AS row_count
+      FROM r WHERE d IS NOT NULL GROUP BY 1, 2)
+SELECT strftime(d, '%Y-%m-%d') AS date_partition, lag_days, row_count,
+       row_count / sum(row_count) OVER (PARTITION BY d) AS share
+FROM g
+"""
+
+RECONCILE_ZONES_SQL = f"""
+WITH r AS (SELECT {_FOLDER} AS fday, {_DAY} AS cday, order_total FROM order_landing),
+raw AS (SELECT fday AS day, count(*) AS n, sum(order_total) AS total FROM r GROUP BY 1),
+tr AS (SELECT cday AS day, count(*) AS n, sum(order_total) AS total FROM r GROUP BY 1)
+SELECT coalesce(raw.day, tr.day) AS day,
+       CAST(coalesce(raw.n, 0) AS BIGINT) AS raw_rows, CAST(raw.total AS BIGINT) AS raw_total,
+       CAST(coalesce(tr.n, 0) AS BIGINT) AS trusted_rows, CAST(tr.total AS BIGINT) AS trusted_total
+FROM raw FULL OUTER JOIN tr ON raw.day IS NOT DISTINCT FROM tr.day
+"""
+
+QUARANTINE_STATUS_SQL = f"""
+WITH g AS (
+  SELECT *, count(*) OVER (PARTITION BY order_id) AS n_id,
+         row_number() OVER (PARTITION BY order_id ORDER BY landed_at, source_file) AS rn,
+         {_DAY} AS date_partition
+  FROM order_landing),
+c AS (SELECT order_id, count(*) AS contents
+      FROM (SELECT DISTINCT {_RECORD} FROM order_landing WHERE order_id IS NOT NULL) GROUP BY 1)
+SELECT g.order_id, source_file, landed_at, date_partition,
+       CASE WHEN g.order_id IS NULL THEN 'null_order_id'
+            WHEN c.contents > 1 THEN 'conflicting_order_id'
+            WHEN date_partition IS NULL THEN 'unreadable_created_at'
+            WHEN rn = 1 THEN 'valid' ELSE 'repeated_row' END AS status
+FROM g LEFT JOIN c ON c.order_id = g.order_id
+"""
+
+REPROCESS_DAYS_SQL = f"""
+SELECT order_id, source_file, landed_at, date_partition
+FROM (SELECT *, {_DAY} AS date_partition FROM order_landing)
+WHERE date_partition IN ('2023-05-10', '2023-05-11', '2023-05-12')
+"""
+
+COMPACT_RAW_ZONE_SQL = f"""
+SELECT {_FOLDER} AS folder_day, count(DISTINCT source_file) AS source_files, count(*) AS row_count
+FROM order_landing GROUP BY 1
+"""
+
+FLATTEN_ORDERS_SQL = """
+SELECT order_id, order_total,
+       product_info.product_id AS product_id, product_info.product_description AS product_description,
+       customer_info.customer_id AS customer_id, customer_info.customer_name AS customer_name,
+       customer_info.customer_phone_number AS customer_phone_number,
+       payment_info.payment_type AS payment_type, payment_info.card_number AS card_number,
+       payment_info.provider AS provider, payment_info.expire AS expire,
+       payment_info.security_code AS security_code,
+       delivery_address.zip_code AS zip_code, delivery_address.country AS country,
+       delivery_address.state AS state, delivery_address.city AS city,
+       delivery_address.street AS street, delivery_address.number AS number,
+       order_created_at, source_file, landed_at
+FROM order_landing
+"""
+
+QUERY_TRUSTED_DAY_SQL = f"""
+SELECT order_id, customer_info.customer_id AS customer_id, order_total, order_created_at
+FROM order_landing WHERE {_DAY} = '2023-05-15'
+"""

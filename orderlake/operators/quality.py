@@ -25,7 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.formats import compile_strftime, matches_strftime
+from orderlake.functions.formats import compile_strftime, duckdb_matches_strftime, matches_strftime
+from orderlake.functions.timeparse import duckdb_creation_day
 
 
 @dataclass(frozen=True)
@@ -251,3 +252,124 @@ def raise_on_failure(report: list[dict], checks: list[Check]) -> list[dict]:
         if check.enforced and not row["success"]:
             raise QualityGateError(check, idx, row, report)
     return report
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same result as the job built on the operators above,
+# over the input tables registered as views under their names; tests compare the two.
+
+_DAY = duckdb_creation_day("order_created_at")
+_CREATED_AT_OK = duckdb_matches_strftime("order_created_at", "%Y-%m-%d %H:%M:%S")
+_DAY_OK = duckdb_matches_strftime("date_partition", "%Y-%m-%d")
+
+CHECK_NOT_NULL_SQL = """
+SELECT 'not_null' AS check_name, 'order_id' AS column_name,
+       count(*) FILTER (WHERE order_id IS NULL) = 0 AS success,
+       count(*) AS row_count, count(*) FILTER (WHERE order_id IS NULL) AS unexpected_count
+FROM order_landing
+"""
+
+CHECK_UNIQUE_SQL = """
+WITH g AS (SELECT order_id, count(*) AS n FROM order_landing WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT 'unique' AS check_name, 'order_id' AS column_name,
+       coalesce(sum(n) FILTER (WHERE n > 1), 0) = 0 AS success,
+       (SELECT count(*) FROM order_landing) AS row_count,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS unexpected_count,
+       count(*) FILTER (WHERE n > 1) AS repeated_values
+FROM g
+"""
+
+CHECK_DATE_FORMAT_SQL = f"""
+SELECT 'date_format' AS check_name, 'order_created_at' AS column_name, '%Y-%m-%d %H:%M:%S' AS format,
+       count(*) FILTER (WHERE NOT {_CREATED_AT_OK}) = 0 AS success,
+       count(*) AS row_count, count(*) FILTER (WHERE NOT {_CREATED_AT_OK}) AS unexpected_count
+FROM order_landing
+"""
+
+CHECK_ROW_COUNT_SQL = """
+SELECT 'row_count' AS check_name, CAST(200 AS BIGINT) AS min_rows, CAST(7000 AS BIGINT) AS max_rows,
+       count(*) BETWEEN 200 AND 7000 AS success, count(*) AS row_count
+FROM order_landing
+"""
+
+
+def _suite_counts_sql(group: str | None) -> str:
+    """Per-group counters of the orders suite over order_landing with its creation day."""
+    key = f"{group}, " if group else ""
+    by = f"GROUP BY {group}" if group else ""
+    on = f"ON a.{group} IS NOT DISTINCT FROM u.{group}" if group else "ON true"
+    return f"""
+WITH s AS (SELECT *, {_DAY} AS date_partition FROM order_landing),
+a AS (SELECT {key}count(*) AS row_count,
+             count(*) FILTER (WHERE order_id IS NULL) AS c1,
+             count(*) FILTER (WHERE NOT {_DAY_OK}) AS c3
+      FROM s {by}),
+ids AS (SELECT {key}order_id, count(*) AS n FROM s WHERE order_id IS NOT NULL GROUP BY {key}order_id),
+u AS (SELECT {key}CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS c2 FROM ids {by})
+SELECT a.*, coalesce(u.c2, 0) AS c2 FROM a LEFT JOIN u {on}
+"""
+
+
+QUALITY_SUITE_SQL = f"""
+WITH c AS ({_suite_counts_sql(None)}),
+r AS (
+  SELECT 1 AS check_index, 'not_null' AS check_name, 'order_id' AS column_name, true AS enforced,
+         c1 = 0 AS success, row_count, c1 AS unexpected_count FROM c
+  UNION ALL SELECT 2, 'unique', 'order_id', true, c2 = 0, row_count, c2 FROM c
+  UNION ALL SELECT 3, 'date_format', 'date_partition', true, c3 = 0, row_count, c3 FROM c
+  UNION ALL SELECT 4, 'row_count', NULL, false, row_count BETWEEN 400 AND 600, row_count, NULL FROM c)
+SELECT CAST(check_index AS INTEGER) AS check_index, check_name, column_name, enforced, success, row_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count,
+       bool_and(success) FILTER (WHERE enforced) OVER () AS suite_passed
+FROM r
+"""
+
+QUALITY_SUITE_BY_DAY_SQL = f"""
+WITH c AS ({_suite_counts_sql("date_partition")})
+SELECT date_partition, CAST(check_index AS INTEGER) AS check_index, check_name, success, row_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count
+FROM (
+  SELECT date_partition, 1 AS check_index, 'not_null' AS check_name, c1 = 0 AS success, row_count, c1 AS unexpected_count FROM c
+  UNION ALL SELECT date_partition, 2, 'unique', c2 = 0, row_count, c2 FROM c
+  UNION ALL SELECT date_partition, 3, 'date_format', c3 = 0, row_count, c3 FROM c
+  UNION ALL SELECT date_partition, 4, 'row_count', row_count BETWEEN 200 AND 7000, row_count, NULL FROM c)
+"""
+
+GATE_EACH_BATCH_SQL = f"""
+WITH c AS ({_suite_counts_sql("source_file")})
+SELECT source_file, row_count, c1 AS null_ids, c2 AS repeated_id_rows, c3 AS bad_day_rows,
+       c1 = 0 AND c2 = 0 AND c3 = 0 AND row_count BETWEEN 200 AND 7000 AS passed,
+       CASE WHEN c1 > 0 THEN 'not_null' WHEN c2 > 0 THEN 'unique' WHEN c3 > 0 THEN 'date_format'
+            WHEN row_count NOT BETWEEN 200 AND 7000 THEN 'row_count' END AS first_failed_check
+FROM c
+"""
+
+RAW_TO_TRUSTED_REPORT_SQL = f"""
+WITH c AS ({_suite_counts_sql(None)}),
+r AS (
+  SELECT 1 AS check_index, 'not_null' AS check_name, 'order_id' AS column_name, c1 = 0 AS success,
+         row_count, c1 AS unexpected_count FROM c
+  UNION ALL SELECT 2, 'unique', 'order_id', c2 = 0, row_count, c2 FROM c
+  UNION ALL SELECT 3, 'date_format', 'date_partition', c3 = 0, row_count, c3 FROM c
+  UNION ALL SELECT 4, 'row_count', NULL, row_count BETWEEN 200 AND 7000, row_count, NULL FROM c)
+SELECT CAST(check_index AS INTEGER) AS check_index, check_name, column_name, success, row_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count,
+       coalesce(check_index = min(check_index) FILTER (WHERE NOT success) OVER (), false) AS first_failure
+FROM r
+"""
+
+TRUSTED_TO_BUSINESS_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT customer_info.customer_id AS customer_id, customer_info.customer_name AS n,
+                           customer_info.customer_phone_number AS p FROM order_landing),
+ids AS (SELECT customer_id, count(*) AS k FROM t WHERE customer_id IS NOT NULL GROUP BY 1),
+c AS (SELECT (SELECT count(*) FROM t) AS row_count,
+             (SELECT count(*) FROM t WHERE customer_id IS NULL) AS c1,
+             (SELECT CAST(coalesce(sum(k) FILTER (WHERE k > 1), 0) AS BIGINT) FROM ids) AS c2),
+r AS (
+  SELECT 1 AS check_index, 'not_null' AS check_name, c1 = 0 AS success, row_count, c1 AS unexpected_count FROM c
+  UNION ALL SELECT 2, 'unique', c2 = 0, row_count, c2 FROM c)
+SELECT CAST(check_index AS INTEGER) AS check_index, check_name, 'customer_id' AS column_name, success, row_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count,
+       coalesce(check_index = min(check_index) FILTER (WHERE NOT success) OVER (), false) AS first_failure
+FROM r
+"""

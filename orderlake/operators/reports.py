@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.formats import conforms_exact_layout
-from orderlake.functions.timeparse import creation_date, creation_micros
+from orderlake.functions.timeparse import (
+    creation_date,
+    creation_micros,
+    duckdb_creation_date,
+    duckdb_creation_micros,
+)
 from orderlake.operators.orders import distinct_records
 from orderlake.schemas import ORDER_LEAVES
 
@@ -142,3 +147,91 @@ def date_format_violations(orders: DataFrame) -> DataFrame:
     bad = orders.select("order_created_at").filter(~conforms_exact_layout(F.col("order_created_at")))
     counted = bad.groupBy(F.col("order_created_at").alias("value")).agg(F.count("*").alias("row_count"))
     return counted.select("value", "row_count", F.coalesce(creation_micros("value").isNotNull(), F.lit(False)).alias("readable"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same result as the operator above it over the
+# input tables registered as views under their names; tests compare the two.
+
+_DATE = duckdb_creation_date("order_created_at")
+_RECORD = "order_id, order_total, product_info, customer_info, payment_info, delivery_address, order_created_at"
+_READABLE_RECORDS = f"(SELECT * FROM (SELECT DISTINCT {_RECORD}, {_DATE} AS day FROM order_landing) WHERE day IS NOT NULL)"
+
+DAILY_SUMMARY_SQL = f"""
+SELECT day, count(*) AS orders, count(DISTINCT order_id) AS order_ids,
+       count(DISTINCT customer_info.customer_id) AS customers,
+       CAST(sum(order_total) AS BIGINT) AS revenue,
+       sum(order_total) / count(order_total) AS avg_ticket
+FROM {_READABLE_RECORDS} GROUP BY day
+"""
+
+REVENUE_BY_PRODUCT_DAY_SQL = f"""
+WITH p AS (
+  SELECT day, product_info.product_id AS product_id, count(*) AS units, CAST(sum(order_total) AS BIGINT) AS revenue
+  FROM {_READABLE_RECORDS} WHERE product_info.product_id IS NOT NULL GROUP BY 1, 2)
+SELECT p.day, p.product_id, p.units, p.revenue, c.product_description AS catalog_description, c.category
+FROM p LEFT JOIN product_catalog c ON c.product_id = p.product_id
+"""
+
+ORDERS_BY_STATE_DAY_SQL = f"""
+SELECT day, delivery_address.state AS state, count(*) AS orders, CAST(sum(order_total) AS BIGINT) AS revenue
+FROM {_READABLE_RECORDS} GROUP BY 1, 2
+"""
+
+PAYMENT_MIX_SQL = f"""
+WITH r AS (SELECT DISTINCT {_RECORD} FROM order_landing),
+g AS (SELECT payment_info.payment_type AS payment_type, payment_info.provider AS provider,
+             count(*) AS orders, CAST(sum(order_total) AS BIGINT) AS revenue FROM r GROUP BY 1, 2)
+SELECT payment_type, provider, orders, revenue, orders / sum(orders) OVER () AS order_share FROM g
+"""
+
+TOTAL_MISMATCHES_SQL = f"""
+SELECT r.order_id, r.product_info.product_id AS product_id, r.order_total, c.price,
+       r.order_total - c.price AS diff
+FROM (SELECT DISTINCT {_RECORD} FROM order_landing WHERE order_total IS NOT NULL) r
+JOIN product_catalog c ON c.product_id = r.product_info.product_id
+WHERE r.order_total <> c.price
+"""
+
+UNKNOWN_PRODUCTS_SQL = """
+SELECT product_info.product_id AS product_id, count(*) AS rows,
+       count(DISTINCT product_info.product_description) AS descriptions, min(landed_at) AS first_landed_at
+FROM order_landing
+WHERE product_info.product_id IS NOT NULL
+  AND product_info.product_id NOT IN (SELECT product_id FROM product_catalog)
+GROUP BY 1
+"""
+
+DESCRIPTION_CONFLICTS_SQL = """
+SELECT o.product_info.product_id AS product_id, o.product_info.product_description AS order_description,
+       c.product_description AS catalog_description, count(*) AS rows
+FROM order_landing o JOIN product_catalog c ON c.product_id = o.product_info.product_id
+WHERE o.product_info.product_description IS NOT NULL
+  AND o.product_info.product_description <> c.product_description
+GROUP BY 1, 2, 3
+"""
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{path}' AS field_path, count(*) AS row_count, count(*) FILTER (WHERE {path} IS NULL) AS null_count, "
+    + (
+        f"count(*) FILTER (WHERE trim({path}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '') AS blank_count"
+        if isinstance(dtype, T.StringType)
+        else "CAST(0 AS BIGINT) AS blank_count"
+    )
+    + " FROM order_landing"
+    for path, dtype in ORDER_LEAVES
+)
+
+DATE_FORMAT_VIOLATIONS_SQL = f"""
+WITH v AS (
+  SELECT order_created_at AS value,
+         coalesce(regexp_full_match(order_created_at, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                  AND TRY_CAST(substr(order_created_at, 1, 4) AS INT) >= 1
+                  AND TRY_CAST(substr(order_created_at, 1, 10) AS DATE) IS NOT NULL
+                  AND TRY_CAST(substr(order_created_at, 12, 2) AS INT) <= 23
+                  AND TRY_CAST(substr(order_created_at, 15, 2) AS INT) <= 59
+                  AND TRY_CAST(substr(order_created_at, 18, 2) AS INT) <= 59, false) AS ok
+  FROM order_landing)
+SELECT value, count(*) AS row_count, coalesce({duckdb_creation_micros("value")} IS NOT NULL, false) AS readable
+FROM v WHERE NOT ok GROUP BY value
+"""

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.keys import folder_day
-from orderlake.functions.timeparse import creation_day
+from orderlake.functions.keys import duckdb_folder_day, folder_day
+from orderlake.functions.timeparse import creation_day, duckdb_creation_day
+from orderlake.sources.documents import FOUND_SCHEMA_SQL
 
 
 DEFAULT_DATABASE = "order_zones"
@@ -229,3 +230,51 @@ def registered_ddl(registered: DataFrame, database: str = DEFAULT_DATABASE) -> D
     return per_table.select("table_name", F.size("cols").alias("columns"), ddl.alias("ddl"))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same result as the job built on the functions above,
+# over the input tables registered as views under their names; tests compare the two.
+
+_FOUND = FOUND_SCHEMA_SQL
+_REGISTERED_RAW = "SELECT DISTINCT field_path, data_type AS registered_type FROM registered_fields WHERE table_name = 'raw_orders'"
+
+SCHEMA_DRIFT_SQL = f"""
+WITH f AS ({_FOUND}), r AS ({_REGISTERED_RAW})
+SELECT coalesce(f.field_path, r.field_path) AS field_path,
+       CASE WHEN r.registered_type IS NULL THEN 'added' WHEN f.found_type IS NULL THEN 'removed' ELSE 'retyped' END AS change,
+       r.registered_type, f.found_type
+FROM f FULL OUTER JOIN r ON f.field_path = r.field_path
+WHERE r.registered_type IS DISTINCT FROM f.found_type
+"""
+
+SCHEMA_EVOLVE_SQL = f"""
+WITH f AS ({_FOUND}), r AS ({_REGISTERED_RAW})
+SELECT coalesce(f.field_path, r.field_path) AS field_path,
+       CASE WHEN r.registered_type IS NULL THEN f.found_type WHEN f.found_type IS NULL THEN r.registered_type
+            WHEN r.registered_type = f.found_type THEN r.registered_type ELSE 'string' END AS data_type,
+       CASE WHEN r.registered_type IS NULL THEN 'found' WHEN f.found_type IS NULL THEN 'registered' ELSE 'both' END AS origin
+FROM f FULL OUTER JOIN r ON f.field_path = r.field_path
+"""
+
+MISSING_PARTITIONS_SQL = f"""
+WITH present AS (
+  SELECT DISTINCT 'trusted_orders' AS table_name, {duckdb_creation_day("order_created_at")} AS day FROM order_landing
+  UNION SELECT DISTINCT 'raw_orders', {duckdb_folder_day("source_file")} FROM order_landing)
+SELECT DISTINCT p.table_name, p.partition_spec, p.location
+FROM registered_partitions p
+WHERE p.table_name IN ('trusted_orders', 'raw_orders')
+  AND NOT EXISTS (SELECT 1 FROM present x WHERE x.table_name = p.table_name
+                  AND x.day = split_part(p.partition_spec, '=', -1))
+"""
+
+REGISTERED_COUNTS_SQL = f"""
+SELECT 'raw_orders' AS table_name, {duckdb_folder_day("source_file")} AS partition_value, count(*) AS row_count
+FROM order_landing GROUP BY 2
+UNION ALL
+SELECT 'trusted_orders', {duckdb_creation_day("order_created_at")}, count(*) FROM order_landing GROUP BY 2
+UNION ALL
+SELECT 'business_customers', NULL, count(*) FROM (
+  SELECT DISTINCT customer_info.customer_id, customer_info.customer_name, customer_info.customer_phone_number
+  FROM order_landing)
+"""

@@ -217,3 +217,95 @@ def repeated_bodies(files: DataFrame) -> DataFrame:
         F.max("landed_at").alias("last_landed_at"),
     )
     return grouped.filter(F.col("copies") >= 2).select("first_path", "copies", "last_landed_at")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same result as the function above it over the
+# order_files table registered as a view; tests compare the two.
+
+
+def _duck_text(el: str, path: str) -> str:
+    return f"CASE WHEN json_type({el}, '{path}') = 'VARCHAR' THEN json_extract_string({el}, '{path}') END"
+
+
+def _duck_integer(el: str, path: str) -> str:
+    return f"CASE WHEN json_type({el}, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string({el}, '{path}') AS BIGINT) END"
+
+
+def _duck_value(el: str, path: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StructType):
+        members = ", ".join(f"{f.name} := {_duck_value(el, f'{path}.{f.name}', f.dataType)}" for f in data_type.fields)
+        return f"CASE WHEN json_type({el}, '{path}') = 'OBJECT' THEN struct_pack({members}) END"
+    if isinstance(data_type, T.LongType):
+        return _duck_integer(el, path)
+    return _duck_text(el, path)
+
+
+_DUCK_LAYOUT = "CASE WHEN json_valid(body) THEN json_type(body) ELSE 'INVALID' END"
+
+SCAN_DOCUMENTS_SQL = f"""
+WITH d AS (SELECT file_path, body, {_DUCK_LAYOUT} AS layout FROM order_files),
+recs AS (
+  SELECT file_path, CASE WHEN layout = 'OBJECT' THEN CAST(body AS JSON) END AS el FROM d WHERE layout = 'OBJECT'
+  UNION ALL
+  SELECT file_path, unnest(CASE WHEN layout = 'ARRAY' THEN json_extract(body, '$[*]') END) FROM d WHERE layout = 'ARRAY'
+  UNION ALL
+  SELECT file_path, NULL FROM d WHERE layout NOT IN ('OBJECT', 'ARRAY'))
+SELECT file_path,
+       {", ".join(f"{_duck_value('el', f'$.{f.name}', f.dataType)} AS {f.name}" for f in ORDER_SCHEMA.fields)},
+       el IS NULL OR json_type(el) <> 'OBJECT' AS corrupt
+FROM recs
+"""
+
+SCAN_ARRAYS_SQL = f"""
+WITH a AS (SELECT file_path, json_extract(body, '$[*]') AS els FROM order_files
+           WHERE ({_DUCK_LAYOUT}) = 'ARRAY'),
+e AS (SELECT file_path, unnest(els) AS el, unnest(range(len(els))) AS position FROM a)
+SELECT file_path, CAST(position AS INTEGER) AS position,
+       {_duck_text('el', '$.order_id')} AS order_id,
+       CASE WHEN json_type(el, '$.customer_info') = 'OBJECT' THEN {_duck_text('el', '$.customer_info.customer_id')} END AS customer_id,
+       {_duck_integer('el', '$.order_total')} AS order_total,
+       {_duck_text('el', '$.order_created_at')} AS order_created_at
+FROM e
+"""
+
+MALFORMED_DOCUMENTS_SQL = f"""
+WITH d AS (
+  SELECT file_path, landed_at, body,
+         CASE WHEN trim(body, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'empty'
+              WHEN NOT json_valid(body) THEN 'invalid_json'
+              WHEN json_type(body) = 'OBJECT' THEN NULL
+              WHEN json_type(body) = 'ARRAY'
+                   AND coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
+                   THEN NULL
+              ELSE 'not_a_record' END AS reason
+  FROM order_files)
+SELECT file_path, landed_at, CAST(length(body) AS INTEGER) AS body_chars, reason FROM d WHERE reason IS NOT NULL
+"""
+
+REPEATED_BODIES_SQL = """
+SELECT first(file_path ORDER BY landed_at, file_path) AS first_path, count(*) AS copies,
+       max(landed_at) AS last_landed_at
+FROM order_files GROUP BY body HAVING count(*) >= 2
+"""
+
+# Leaf paths and found types of readable bodies, two levels deep as in the order record.
+FOUND_SCHEMA_SQL = f"""
+WITH d AS (SELECT body, {_DUCK_LAYOUT} AS layout FROM order_files),
+recs AS (
+  SELECT CAST(body AS JSON) AS el FROM d WHERE layout = 'OBJECT'
+  UNION ALL SELECT unnest(json_extract(body, '$[*]')) FROM d WHERE layout = 'ARRAY'),
+objs AS (SELECT el FROM recs WHERE json_type(el) = 'OBJECT'),
+l1 AS (SELECT unnest(json_keys(el)) AS k, el FROM objs),
+m1 AS (SELECT k AS field_path, json_extract(el, '$."' || k || '"') AS v FROM l1),
+l2 AS (SELECT field_path AS parent, unnest(json_keys(v)) AS k, v FROM m1 WHERE json_type(v) = 'OBJECT'),
+m2 AS (SELECT parent || '.' || k AS field_path, json_extract(v, '$."' || k || '"') AS v FROM l2),
+occ AS (SELECT field_path, json_type(v) AS t FROM m1 UNION ALL SELECT field_path, json_type(v) FROM m2),
+agg AS (SELECT field_path,
+               count(*) FILTER (WHERE t = 'OBJECT') AS objects,
+               count(*) FILTER (WHERE t NOT IN ('NULL', 'OBJECT')) AS vals,
+               count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT')) AS ints
+        FROM occ GROUP BY 1)
+SELECT field_path, CASE WHEN vals > 0 AND vals = ints THEN 'bigint' ELSE 'string' END AS found_type
+FROM agg WHERE objects = 0
+"""
