@@ -176,23 +176,24 @@ def quarantine_status(orders: DataFrame) -> DataFrame:
 
     Rows are first grouped per exact row value (record, file and landing
     time) with a copy count, which collapses re-deliveries map-side. Per-id
-    facts then come from window aggregates over those groups: an id conflicts
-    when its smallest and largest content differ, and its earliest
-    (landing time, file) group yields the one 'valid' copy. Groups without
-    an id are spread over tasks by a hash of the row instead of forming one
-    NULL partition. Finally each group is expanded back into its copies, so
-    the output has exactly one row per input row.
+    facts are an aggregate over those groups (an id conflicts when its
+    smallest and largest content differ; its earliest (landing time, file)
+    group yields the one 'valid' copy), joined back on the id. Aggregates are
+    combined map-side and adaptive execution splits a skewed join key, so an id
+    with very many distinct copies is not one task; groups without an id get a
+    row hash as key, so they never form one NULL partition. Finally each group
+    is expanded back into its copies: one output row per input row.
     """
     cols = orders.columns
     groups = orders.groupBy(*cols).agg(F.count("*").alias("_copies"))
     content = F.struct(*[F.col(f) for f in RECORD_FIELDS])
     spread = F.when(F.col("order_id").isNull(), F.xxhash64(*[F.col(c) for c in cols])).otherwise(F.lit(0))
-    w = Window.partitionBy(F.col("order_id"), spread)
-    stats = groups.select(
-        "*",
-        (F.min(content).over(w) != F.max(content).over(w)).alias("_conflict"),
-        F.min(F.struct("landed_at", "source_file")).over(w).alias("_first"),
+    keyed = groups.withColumn("_id", F.coalesce(F.col("order_id"), F.lit(""))).withColumn("_spread", spread)
+    per_id = keyed.groupBy("_id", "_spread").agg(
+        (F.min(content) != F.max(content)).alias("_conflict"),
+        F.min(F.struct("landed_at", "source_file")).alias("_first"),
     )
+    stats = keyed.join(per_id, ["_id", "_spread"], "inner")
     is_first_group = F.struct("landed_at", "source_file") == F.col("_first")
     expanded = stats.select(
         "*",
