@@ -31,7 +31,7 @@ from orderlake.operators.quality import (
 from orderlake.operators.sequences import ranked_within
 from orderlake.plans import catalog, zones
 from orderlake.sources import documents
-from orderlake.sources.tables import new_run_folder, order_landing, read_table
+from orderlake.sources.tables import new_run_folder, order_files, order_landing, read_table
 
 # ---------------------------------------------------------------- customers
 
@@ -110,17 +110,17 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def json_scan(spark: SparkSession, root: str) -> DataFrame:
     """Order records of every landed document, unreadable files marked corrupt."""
-    return documents.scan_documents(read_table(spark, root, "order_files"), keep=["file_path"])
+    return documents.scan_documents(order_files(spark, root), keep=["file_path"])
 
 
 def json_array_scan(spark: SparkSession, root: str) -> DataFrame:
     """One order per element of documents holding a top-level array."""
-    return documents.scan_arrays(read_table(spark, root, "order_files"))
+    return documents.scan_arrays(order_files(spark, root))
 
 
 def malformed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Unreadable landed files, copied to a quarantine folder."""
-    classified = documents.classify_bodies(read_table(spark, root, "order_files"))
+    classified = documents.classify_bodies(order_files(spark, root))
     bad = classified.filter(F.col("reason").isNotNull())
     out = new_run_folder(spark, "quarantine-files")
     bad.write.mode("overwrite").parquet(out)
@@ -131,18 +131,18 @@ def malformed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Files whose content repeats byte for byte under another path."""
-    return documents.repeated_bodies(read_table(spark, root, "order_files"))
+    return documents.repeated_bodies(order_files(spark, root))
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Fields added, removed or retyped in landed documents against the registered raw schema."""
-    found = documents.found_schema(read_table(spark, root, "order_files"))
+    found = documents.found_schema(order_files(spark, root))
     return catalog.schema_drift(found, read_table(spark, root, "registered_fields"))
 
 
 def schema_evolve(spark: SparkSession, root: str) -> DataFrame:
     """The registered raw schema merged with the fields of newly landed documents."""
-    found = documents.found_schema(read_table(spark, root, "order_files"))
+    found = documents.found_schema(order_files(spark, root))
     return catalog.merged_fields(found, read_table(spark, root, "registered_fields"))
 
 
@@ -449,5 +449,9 @@ def land_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
         F.format_string("raw/orders/%s/%s-%02d.json", F.col("day"), F.col("day"), F.col("n")).alias("object_key"),
         "document",
     )
-    zones.land_json(keyed, f"{new_run_folder(spark, 'raw-landed')}/orders")
-    return keyed
+    # keys and documents are computed once; the landing write and the result both read them
+    base = new_run_folder(spark, "raw-landed")
+    keyed.write.mode("errorifexists").parquet(f"{base}/manifest")
+    manifest = spark.read.parquet(f"{base}/manifest")
+    zones.land_json(manifest, f"{base}/raw/orders")
+    return manifest

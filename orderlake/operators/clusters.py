@@ -39,21 +39,23 @@ def link_edges(orders: DataFrame) -> DataFrame:
 def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(customer_id, label) where label is the smallest id of the id's component.
 
-    Ids are compared as strings, i.e. in code-point order.
+    Ids are compared as strings, i.e. in code-point order. Each round joins
+    the edges with the current labels once, takes the smallest label per link,
+    then the smallest label per id over its links; a round that lowers no
+    label ends the loop.
     """
     edges = checkpoint(edges)
     labels = checkpoint(edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
     for _ in range(max_rounds):
-        link_label = edges.join(labels, "customer_id").groupBy("link").agg(F.min("label").alias("label"))
-        proposed = edges.join(link_label, "link").groupBy("customer_id").agg(F.min("label").alias("label"))
-        updated = checkpoint(
-            labels.join(proposed.withColumnRenamed("label", "new_label"), "customer_id", "left").select(
-                "customer_id",
-                F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("new_label"), F.col("label")) < F.col("label")).alias("changed"),
-            )
+        tagged = edges.join(labels, "customer_id")
+        per_link = tagged.groupBy("link").agg(F.min("label").alias("link_label"))
+        proposed = (
+            tagged.join(per_link, "link")
+            .groupBy("customer_id")
+            .agg(F.min("link_label").alias("label"), F.max("label").alias("old_label"))
         )
-        changed = updated.filter(F.col("changed")).limit(1).count()
+        updated = checkpoint(proposed)
+        changed = updated.filter(F.col("label") < F.col("old_label")).limit(1).count()
         labels = updated.select("customer_id", "label")
         if changed == 0:
             return labels

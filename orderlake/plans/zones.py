@@ -129,7 +129,10 @@ def split_quarantine(orders: DataFrame, trusted_path: str, quarantine_path: str)
     Returns the status of every input row; together the two outputs hold each
     input row exactly once.
     """
-    status = quarantine_status(orders)
+    # the status is computed once into a staging table; both outputs and the result read it
+    staging = f"{quarantine_path.rstrip('/')}_staging"
+    quarantine_status(orders).write.mode("errorifexists").parquet(staging)
+    status = orders.sparkSession.read.parquet(staging)
     valid = status.filter(F.col("status") == "valid").drop("status")
     rejected = status.filter(F.col("status") != "valid")
     write_parquet(valid, trusted_path, partition_by=["date_partition"])

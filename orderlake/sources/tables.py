@@ -25,9 +25,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the scan yields fewer splits.
+
+    A single unsplittable file (one Parquet row group, one compressed JSON
+    file) scans in one task, and every map-side step after it would run in that
+    one task too. Large inputs already have many more splits than cores, and
+    are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def order_landing(spark: SparkSession, root: str) -> DataFrame:
     """Landed raw order records with their landing file and time."""
-    return read_table(spark, root, "order_landing")
+    return spread_small_input(read_table(spark, root, "order_landing"))
+
+
+def order_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed raw documents, one row per file."""
+    return spread_small_input(read_table(spark, root, "order_files"))
 
 
 def read_parquet(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
