@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.timeparse import creation_day
-from orderlake.operators import approx, customers, orders, reports
+from orderlake.operators import approx, customers, orders, records, reports
 from orderlake.operators.clusters import identity_clusters
 from orderlake.operators.generate import generate_orders
 from orderlake.operators.quality import (
@@ -141,9 +141,24 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_evolve(spark: SparkSession, root: str) -> DataFrame:
-    """The registered raw schema merged with the fields of newly landed documents."""
-    found = documents.found_schema(order_files(spark, root))
-    return catalog.merged_fields(found, read_table(spark, root, "registered_fields"))
+    """The registered raw schema merged with the fields of newly landed documents.
+
+    The documents' records are landed as JSON lines by day and the raw table is
+    re-registered over them with the merged schema, so old records read with
+    NULL in the new fields.
+    """
+    files = order_files(spark, root)
+    registered = read_table(spark, root, "registered_fields")
+    merged = catalog.merged_fields(documents.found_schema(files), registered)
+    base = new_run_folder(spark, "raw-evolved")
+    merged.write.mode("errorifexists").parquet(f"{base}/merged_fields")
+    merged = spark.read.parquet(f"{base}/merged_fields")
+    records = documents.record_lines(files)
+    records.write.mode("errorifexists").partitionBy("day").text(f"{base}/raw/orders")
+    schema = catalog.evolved_schema(merged, registered)
+    db = catalog.create_database(spark)
+    catalog.register_json_table(spark, db, "raw_orders", f"{base}/raw/orders", schema, partition_column="day")
+    return merged
 
 
 # ---------------------------------------------------------------- orders
@@ -215,9 +230,16 @@ def compact_raw_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_orders(spark: SparkSession, root: str) -> DataFrame:
     """Landed orders with every leaf as a top-level column."""
-    landing = order_landing(spark, root)
-    leaves = [F.col(f"{s}.{leaf}").alias(leaf) for s in ("product_info", "customer_info", "payment_info", "delivery_address") for leaf in landing.schema[s].dataType.names]
-    return landing.select("order_id", "order_total", *leaves, "order_created_at", "source_file", "landed_at")
+    return records.flatten_record(order_landing(spark, root), keep=["source_file", "landed_at"]).select(
+        "order_id", "order_total", *FLAT_LEAVES, "order_created_at", "source_file", "landed_at"
+    )
+
+
+FLAT_LEAVES = [
+    "product_id", "product_description", "customer_id", "customer_name", "customer_phone_number",
+    "payment_type", "card_number", "provider", "expire", "security_code",
+    "zip_code", "country", "state", "city", "street", "number",
+]
 
 
 # ---------------------------------------------------------------- quality
@@ -405,6 +427,9 @@ def register_zone_tables(spark: SparkSession, root: str) -> DataFrame:
     raw = catalog.register_json_table(spark, db, "raw_orders", raw_root, partition_column="day")
     trusted = catalog.register_parquet_table(spark, db, "trusted_orders", trusted_path, staged.schema, ["date_partition"])
     business = catalog.register_parquet_table(spark, db, "business_customers", business_path)
+    # one statement per table, exported next to the zones so the catalog can be rebuilt elsewhere
+    statements = [(name, catalog.table_ddl(spark, name)) for name in (raw, trusted, business)]
+    spark.createDataFrame(statements, "table_name string, ddl string").write.mode("errorifexists").json(f"{base}/ddl")
     return (
         catalog.partition_counts(spark, raw, "day")
         .unionByName(catalog.partition_counts(spark, trusted, "date_partition"))

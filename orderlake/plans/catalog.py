@@ -169,6 +169,19 @@ def fields_to_schema(fields: list[tuple[str, str]]) -> T.StructType:
     return build(root)
 
 
+def evolved_schema(merged: DataFrame, registered: DataFrame, table: str = "raw_orders") -> T.StructType:
+    """The table schema from merged (field_path, data_type) rows: registered fields in their
+    ordinal order, then new fields by path. One row per field reaches the driver."""
+    order = registered.filter(F.col("table_name") == table).groupBy("field_path").agg(F.min("ordinal").alias("ordinal"))
+    rows = (
+        merged.join(order, "field_path", "left")
+        .orderBy(F.col("ordinal").asc_nulls_last(), F.col("field_path"))
+        .select("field_path", "data_type")
+        .collect()
+    )
+    return fields_to_schema([(r["field_path"], r["data_type"]) for r in rows])
+
+
 def missing_partitions(registered: DataFrame, orders: DataFrame) -> DataFrame:
     """Registered trusted and raw partitions whose day has no data left; the catalog is not changed.
 

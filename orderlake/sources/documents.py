@@ -136,6 +136,15 @@ def classify_bodies(files: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("doc", "layout")
 
 
+def record_lines(files: DataFrame) -> DataFrame:
+    """Every object record of readable bodies as one compact JSON line, with the ``day`` folder
+    of its file (``.../<day>/<file>``). Pretty-printed and array bodies become JSON lines."""
+    parsed = parse_bodies(files).filter(F.col("layout").isin("object", "array"))
+    records = explode_records(parsed, ["file_path"]).filter(is_object(F.col("element")))
+    day = F.regexp_extract("file_path", r"/([^/]+)/[^/]*$", 1)
+    return records.select(F.to_json(F.col("element")).alias("value"), day.alias("day"))
+
+
 def _members(v: Column) -> Column:
     """(key, value) entries of a JSON object; an empty array for anything else."""
     entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))

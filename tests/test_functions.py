@@ -150,3 +150,15 @@ def test_short_phone_keeps_country_like_prefix(spark):
 def test_keys_are_null_safe(spark):
     df = spark.createDataFrame([(None,)], "p string")
     assert df.select(phone_key(F.col("p")), name_key(F.col("p"))).first() == (None, None)
+
+
+def test_flatten_and_nest_round_trip(spark):
+    from builders import landing_df, order
+    from orderlake.operators.records import flatten_record, nest_record
+    from orderlake.schemas import RECORD_FIELDS
+
+    df = landing_df(spark, [order("o-1"), order("o-2", customer=("c-2", None, "0"), created=None)])
+    flat = flatten_record(df)
+    assert len(flat.columns) == 19
+    back = nest_record(flat)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.select(*RECORD_FIELDS).collect()))
