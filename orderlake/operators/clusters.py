@@ -5,17 +5,18 @@ phone, exact card number). Components are found by min-label propagation on
 that graph: every key takes the smallest label of its ids, every id the
 smallest label of its keys, until no label changes. Each round is two
 aggregations over the distinct edges, so a phone shared by very many ids is
-combined map-side rather than collected in one place. Labels are checkpointed
-every round, keeping the plan (and recovery after a lost executor) short.
+combined map-side rather than collected in one place. Labels are written to
+shared storage every round, keeping the plan (and recovery after a lost
+executor) short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlake.functions.keys import phone_key
-from orderlake.sources.tables import checkpoint
+from orderlake.sources.tables import materialize, new_run_folder
 
 
 def link_edges(orders: DataFrame) -> DataFrame:
@@ -42,11 +43,14 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Ids are compared as strings, i.e. in code-point order. Each round joins
     the edges with the current labels once, takes the smallest label per link,
     then the smallest label per id over its links; a round that lowers no
-    label ends the loop.
+    label ends the loop. The edges and every round's labels are written to a
+    run folder in shared storage, so each round starts from files.
     """
-    edges = checkpoint(edges)
-    labels = checkpoint(edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
-    for _ in range(max_rounds):
+    spark = edges.sparkSession
+    run = new_run_folder(spark, "clusters")
+    edges = materialize(edges, f"{run}/edges")
+    labels = edges.groupBy("customer_id").agg(F.min("customer_id").alias("label"))
+    for i in range(max_rounds):
         tagged = edges.join(labels, "customer_id")
         per_link = tagged.groupBy("link").agg(F.min("label").alias("link_label"))
         proposed = (
@@ -54,8 +58,11 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .groupBy("customer_id")
             .agg(F.min("link_label").alias("label"), F.max("label").alias("old_label"))
         )
-        updated = checkpoint(proposed)
-        changed = updated.filter(F.col("label") < F.col("old_label")).limit(1).count()
+        # the number of lowered labels is observed while the round is written, not by another job
+        lowered = Observation(f"lowered-{i}")
+        counted = proposed.observe(lowered, F.count_if(F.col("label") < F.col("old_label")).alias("n"))
+        updated = materialize(counted, f"{run}/labels-{i}")
+        changed = lowered.get["n"]
         labels = updated.select("customer_id", "label")
         if changed == 0:
             return labels

@@ -126,12 +126,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/orderlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut a long lineage with a reliable checkpoint in ``spark.checkpoint.dir``."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet to ``path`` (a new folder in shared storage) and read it back.
+
+    This cuts the lineage like a checkpoint: later steps, and the recovery of a
+    lost executor, start from the written files instead of recomputing the
+    plan. The data is computed exactly once.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def uuid_like(c) -> F.Column:
