@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.keys import folder_day
+from orderlake.functions.timeparse import duckdb_creation_day
 from orderlake.operators.customers import distinct_customers
 from orderlake.operators.orders import quarantine_status, with_date_partition
 from orderlake.operators.quality import (
@@ -203,3 +204,22 @@ def publish_table(spark: SparkSession, df: DataFrame, table_root: str) -> DataFr
     version = f"{table_root.rstrip('/')}/version={uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(version)
     return spark.read.parquet(version)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The landing manifest of the readable orders over the order_landing view: keys
+# numbered per creation day by order id (NULL last), then document.
+
+LANDING_MANIFEST_SQL = f"""
+WITH d AS (
+  SELECT order_id, {duckdb_creation_day("order_created_at")} AS day,
+         to_json(struct_pack(order_id := order_id, order_total := order_total, product_info := product_info,
+                             customer_info := customer_info, payment_info := payment_info,
+                             delivery_address := delivery_address, order_created_at := order_created_at)) AS document
+  FROM order_landing)
+SELECT order_id, day,
+       printf('raw/orders/%s/%s-%02d.json', day, day,
+              row_number() OVER (PARTITION BY day ORDER BY order_id ASC NULLS LAST, document ASC) - 1) AS object_key,
+       CAST(document AS VARCHAR) AS document
+FROM d WHERE day IS NOT NULL
+"""

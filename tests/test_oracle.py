@@ -9,7 +9,7 @@ import pytest
 from compare import diff
 from orderlake import jobs
 from orderlake.operators import customers, orders, quality, reports
-from orderlake.plans import catalog
+from orderlake.plans import catalog, zones
 from orderlake.sources import documents
 
 PAIRS = {
@@ -62,6 +62,7 @@ PAIRS = {
     "schema_evolve": (jobs.schema_evolve, catalog.SCHEMA_EVOLVE_SQL),
     "missing_partition_report": (jobs.missing_partition_report, catalog.MISSING_PARTITIONS_SQL),
     "register_zone_tables": (jobs.register_zone_tables, catalog.REGISTERED_COUNTS_SQL),
+    "land_orders_by_day": (jobs.land_orders_by_day, zones.LANDING_MANIFEST_SQL),
 }
 
 
@@ -71,7 +72,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert diff(job(spark, sf001), sql, sf001) is None
 
 
-ODD_SAMPLE = ["quarantine_invalid_orders", "customer_history_scd2", "dedupe_resent_orders", "quality_suite_by_day", "json_scan", "daily_order_summary"]
+ODD_SAMPLE = ["land_orders_by_day", "quarantine_invalid_orders", "customer_history_scd2", "dedupe_resent_orders", "quality_suite_by_day", "json_scan", "daily_order_summary"]
 
 
 @pytest.mark.parametrize("name", ODD_SAMPLE)

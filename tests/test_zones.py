@@ -149,3 +149,14 @@ def test_order_documents_round_trip(spark):
     assert list(doc) == RECORD_FIELDS
     assert doc["customer_info"] == {"customer_id": "c-1", "customer_name": "Zélia", "customer_phone_number": None}
     assert doc["payment_info"]["card_number"] == "0000111122223333" and doc["order_total"] == 1000
+
+
+def test_landing_keys_are_padded(spark, sf001):
+    from orderlake import jobs
+
+    keys = {r["object_key"] for r in jobs.land_orders_by_day(spark, sf001).collect()}
+    day = "2023-05-01"
+    numbers = sorted(int(k.rsplit("-", 1)[1][:-5]) for k in keys if k.startswith(f"raw/orders/{day}/"))
+    assert numbers == list(range(len(numbers))) and len(numbers) > 10
+    for n, text in ((0, "00"), (9, "09"), (10, "10")):
+        assert f"raw/orders/{day}/{day}-{text}.json" in keys, n
