@@ -80,6 +80,11 @@ def customer_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     return zones.publish_table(spark, merged, business)
 
 
+def customer_merge_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored against merged details of every customer the upsert updates."""
+    return customers.merge_audit(order_landing(spark, root), read_table(spark, root, "customer_snapshot"))
+
+
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Versioned customer history from the stored snapshot and the orders."""
     return customers.customer_history(order_landing(spark, root), read_table(spark, root, "customer_snapshot"))
@@ -222,6 +227,13 @@ def reprocess_days(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def trusted_partition_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the trusted zone from every landed row and report files, rows and bytes per day."""
+    trusted = f"{new_run_folder(spark, 'trusted')}/orders"
+    zones.write_trusted(order_landing(spark, root), trusted)
+    return zones.partition_files(spark, trusted)
+
+
 def compact_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the raw zone as few large JSON files per folder day."""
     out = new_run_folder(spark, "raw-compacted")

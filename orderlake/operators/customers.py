@@ -208,6 +208,28 @@ def upsert_customers(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def merge_audit(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """For each customer the upsert would update, the stored and the merged name and phone side
+    by side, with which of the two changed."""
+    stored = snapshot.select(
+        "customer_id",
+        F.col("customer_name").alias("stored_name"),
+        F.col("customer_phone_number").alias("stored_phone"),
+    )
+    merged = upsert_customers(orders, snapshot).filter(F.col("action") == "updated")
+    j = merged.join(stored, "customer_id", "inner")
+    return j.select(
+        "customer_id",
+        "stored_name",
+        F.col("customer_name").alias("new_name"),
+        "stored_phone",
+        F.col("customer_phone_number").alias("new_phone"),
+        (~F.col("customer_name").eqNullSafe(F.col("stored_name"))).alias("name_changed"),
+        (~F.col("customer_phone_number").eqNullSafe(F.col("stored_phone"))).alias("phone_changed"),
+        F.col("updated_at").alias("changed_at"),
+    )
+
+
 def customer_history(orders: DataFrame, snapshot: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Versioned customer history (type 2): the stored row first, then a new version whenever
     an order's (name, phone) differs from the current version.
@@ -483,3 +505,14 @@ SELECT * FROM (
          customer_id, dist_customer_name, dist_phone
   FROM p) WHERE rank <= 20
 """
+
+MERGE_AUDIT_SQL = f"""
+WITH m AS ({UPSERT_CUSTOMERS_SQL})
+SELECT m.customer_id, s.customer_name AS stored_name, m.customer_name AS new_name,
+       s.customer_phone_number AS stored_phone, m.customer_phone_number AS new_phone,
+       m.customer_name IS DISTINCT FROM s.customer_name AS name_changed,
+       m.customer_phone_number IS DISTINCT FROM s.customer_phone_number AS phone_changed,
+       m.updated_at AS changed_at
+FROM m JOIN customer_snapshot s ON s.customer_id = m.customer_id
+WHERE m.action = 'updated'
+"""

@@ -206,6 +206,27 @@ def publish_table(spark: SparkSession, df: DataFrame, table_root: str) -> DataFr
     return spark.read.parquet(version)
 
 
+def partition_files(spark: SparkSession, table_path: str, partition_column: str = "date_partition") -> DataFrame:
+    """Files, rows and bytes per partition of a written Parquet table, to see where compaction pays off.
+
+    Read from the files' own metadata columns; only the partition column is
+    scanned, and per-file sizes are combined per partition by an aggregate.
+    """
+    df = spark.read.parquet(table_path)
+    per_file = df.groupBy(
+        F.col(partition_column).cast("string").alias("partition_value"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
+    ).agg(F.count("*").alias("rows"))
+    return per_file.groupBy("partition_value").agg(
+        F.count("*").alias("files"),
+        F.sum("rows").alias("rows"),
+        F.sum("file_size").alias("bytes"),
+        F.min("rows").alias("min_file_rows"),
+        F.max("rows").alias("max_file_rows"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The landing manifest of the readable orders over the order_landing view: keys
 # numbered per creation day by order id (NULL last), then document.

@@ -63,6 +63,7 @@ PAIRS = {
     "missing_partition_report": (jobs.missing_partition_report, catalog.MISSING_PARTITIONS_SQL),
     "register_zone_tables": (jobs.register_zone_tables, catalog.REGISTERED_COUNTS_SQL),
     "land_orders_by_day": (jobs.land_orders_by_day, zones.LANDING_MANIFEST_SQL),
+    "customer_merge_audit": (jobs.customer_merge_audit, customers.MERGE_AUDIT_SQL),
 }
 
 

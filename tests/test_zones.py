@@ -160,3 +160,12 @@ def test_landing_keys_are_padded(spark, sf001):
     assert numbers == list(range(len(numbers))) and len(numbers) > 10
     for n, text in ((0, "00"), (9, "09"), (10, "10")):
         assert f"raw/orders/{day}/{day}-{text}.json" in keys, n
+
+
+def test_partition_files_add_up(spark, work):
+    rows = [order(f"o-{i}", created=f"2023-05-0{1 + i % 3} 10:00:00") for i in range(30)]
+    trusted = f"{work}/orders"
+    zones.write_trusted(landing_df(spark, rows), trusted)
+    got = {r["partition_value"]: (r["files"], r["rows"]) for r in zones.partition_files(spark, trusted).collect()}
+    assert {k: v[1] for k, v in got.items()} == {"2023-05-01": 10, "2023-05-02": 10, "2023-05-03": 10}
+    assert all(files >= 1 for files, _ in got.values())
