@@ -199,6 +199,11 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return orders.late_arrivals(order_landing(spark, root))
 
 
+def landing_sla_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Rows landed per raw folder day and hour, and the share landing over 24 hours after creation."""
+    return orders.landing_latency_by_hour(order_landing(spark, root), 24)
+
+
 def reconcile_zones(spark: SparkSession, root: str) -> DataFrame:
     """Rows and totals by raw folder day against creation day."""
     return orders.reconcile_zones(order_landing(spark, root))

@@ -15,6 +15,8 @@ from orderlake.functions.keys import duckdb_folder_day, folder_day
 from orderlake.functions.timeparse import (
     creation_date,
     creation_day,
+    creation_micros,
+    duckdb_creation_micros,
     duckdb_creation_date,
     duckdb_creation_day,
     utc_date,
@@ -144,6 +146,28 @@ def late_arrivals(orders: DataFrame) -> DataFrame:
     )
 
 
+def landing_latency_by_hour(orders: DataFrame, limit_hours: int = 24) -> DataFrame:
+    """Rows landed per (raw folder day, UTC landing hour), and how many of the rows with a readable
+    creation time landed more than ``limit_hours`` after it, with their share."""
+    hour_us = F.lit(3_600_000_000)
+    hour = F.timestamp_micros(F.floor(F.unix_micros("landed_at") / hour_us).cast("long") * hour_us)
+    created = creation_micros("order_created_at")
+    late = (F.unix_micros("landed_at") - created) > F.lit(limit_hours * 3_600_000_000)
+    rows = orders.select(folder_day("source_file").alias("folder_day"), hour.alias("landing_hour"), created.isNotNull().alias("readable"), late.alias("late"))
+    per = rows.groupBy("folder_day", "landing_hour").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("readable")).alias("readable_rows"),
+        F.count_if(F.col("late")).alias("late_rows"),
+    )
+    return per.select(
+        "folder_day",
+        "landing_hour",
+        "rows",
+        "late_rows",
+        F.when(F.col("readable_rows") > 0, F.col("late_rows") / F.col("readable_rows")).cast("double").alias("late_share"),
+    )
+
+
 def reconcile_zones(orders: DataFrame) -> DataFrame:
     """Rows and totals per day by raw folder against the same by creation day, in one pass.
 
@@ -321,3 +345,17 @@ QUERY_TRUSTED_DAY_SQL = f"""
 SELECT order_id, customer_info.customer_id AS customer_id, order_total, order_created_at
 FROM order_landing WHERE {_DAY} = '2023-05-15'
 """
+
+LANDING_LATENCY_SQL = f"""
+WITH r AS (
+  SELECT {_FOLDER} AS folder_day, date_trunc('hour', timezone('UTC', landed_at)) AS landing_hour,
+         {duckdb_creation_micros("order_created_at")} AS t, epoch_us(landed_at) AS l
+  FROM order_landing),
+g AS (
+  SELECT folder_day, landing_hour, count(*) AS rows, count(t) AS readable_rows,
+         count(*) FILTER (WHERE l - t > 86400000000) AS late_rows
+  FROM r GROUP BY 1, 2)
+SELECT folder_day, landing_hour, rows, late_rows,
+       CASE WHEN readable_rows > 0 THEN late_rows / readable_rows END AS late_share
+FROM g
+"""

@@ -64,6 +64,7 @@ PAIRS = {
     "register_zone_tables": (jobs.register_zone_tables, catalog.REGISTERED_COUNTS_SQL),
     "land_orders_by_day": (jobs.land_orders_by_day, zones.LANDING_MANIFEST_SQL),
     "customer_merge_audit": (jobs.customer_merge_audit, customers.MERGE_AUDIT_SQL),
+    "landing_sla_by_hour": (jobs.landing_sla_by_hour, orders.LANDING_LATENCY_SQL),
 }
 
 
