@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.keys import duckdb_name_key, duckdb_phone_key, name_key, phone_key
 from orderlake.functions.timeparse import creation_date, creation_micros, duckdb_creation_date, duckdb_creation_micros
-from orderlake.operators.sequences import next_values, previous_values, running_count
+from orderlake.operators.sequences import number_and_next, previous_values
 
 CUSTOMER_FIELDS = ["customer_id", "customer_name", "customer_phone_number"]
 
@@ -276,9 +276,8 @@ def customer_history(orders: DataFrame, snapshot: DataFrame, bucket_seconds: int
         ~F.col("prev_exists")
         | ~F.col("customer_name").eqNullSafe(F.col("prev_customer_name"))
         | ~F.col("customer_phone_number").eqNullSafe(F.col("prev_customer_phone_number"))
-    ).withColumn("_start", F.lit(True))
-    versioned = running_count(starts, ["customer_id"], "bucket", order, "_start", "version")
-    with_next = next_values(versioned, ["customer_id"], "bucket", order, ["t"])
+    )
+    with_next = number_and_next(starts, ["customer_id"], "bucket", order, "t", "version")
     return with_next.select(
         "customer_id",
         F.col("version").cast("int").alias("version"),

@@ -103,6 +103,32 @@ def next_values(
     )
 
 
+def number_and_next(df: DataFrame, key: list[str], bucket: str, order: list[Column], value: str, out: str = "position") -> DataFrame:
+    """Add ``out`` (1-based position of the row within its key in ``order``) and ``next_<value>``
+    (``value`` of the following row, NULL for the last), from one window per (key, bucket) and one
+    small per-bucket summary stitched in a single join."""
+    w = Window.partitionBy(*key, bucket).orderBy(*order)
+    local = df.select(
+        "*",
+        F.row_number().over(w).alias("_pos"),
+        F.lead(F.col(value)).over(w).alias("_next_local"),
+    )
+    sizes = local.groupBy(*key, bucket).agg(F.count("*").alias("_size"), F.min_by(F.col(value), F.col("_pos")).alias("_first"))
+    wb = Window.partitionBy(*key).orderBy(bucket)
+    summary = sizes.select(
+        *key,
+        bucket,
+        F.coalesce(F.sum("_size").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead(F.col("_first")).over(wb).alias("_next_first"),
+    )
+    joined = local.join(summary, on=[*key, bucket], how="left")
+    return joined.select(
+        *df.columns,
+        (F.col("_pos") + F.col("_offset")).alias(out),
+        F.when(F.col("_next_local").isNotNull(), F.col("_next_local")).otherwise(F.col("_next_first")).alias(f"next_{value}"),
+    )
+
+
 def ranked_within(
     df: DataFrame, group: list[str], bucket: Column, order: list[Column], out: str = "row_index"
 ) -> DataFrame:

@@ -30,8 +30,9 @@ from orderlake.schemas import LANDING_SCHEMA
 DAY_MICROS = 86_400_000_000
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed order rows as a stream, oldest files first."""
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Landed order rows as a stream, oldest files first, at most ``max_files_per_trigger`` files
+    per micro-batch so a backlog is worked off in bounded batches."""
     reader = spark.readStream.schema(LANDING_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -260,7 +261,8 @@ def daily_counts_batch(
         "source_file",
         (F.greatest(earlier, seed) - F.lit(delay_hours * 3_600_000_000)).alias("wm"),
     )
-    flagged = rows.join(F.broadcast(wm), ["landed_at", "source_file"]).select(
+    # one row per landed file; adaptive execution broadcasts it only while it is small
+    flagged = rows.join(wm, ["landed_at", "source_file"]).select(
         F.floor(F.col("t") / DAY_MICROS).cast("long").alias("d"),
         (F.col("wm").isNotNull() & ((F.floor(F.col("t") / DAY_MICROS) + 1) * DAY_MICROS <= F.col("wm"))).alias("late"),
     )

@@ -43,3 +43,14 @@ def test_ranked_within_matches_row_number(spark):
     w = Window.partitionBy("k").orderBy(*order)
     exp = {r["i"]: r["n"] for r in df.select("i", (F.row_number().over(w) - 1).alias("n")).collect()}
     assert got == exp
+
+
+def test_number_and_next(spark):
+    from orderlake.operators.sequences import number_and_next
+
+    df = _frame(spark, seed=3)
+    order = [F.col("t"), F.col("i")]
+    w = Window.partitionBy("k").orderBy(*order)
+    exp = {r["i"]: (r["p"], r["n"]) for r in df.select("i", F.row_number().over(w).alias("p"), F.lead("t").over(w).alias("n")).collect()}
+    got = {r["i"]: (r["position"], r["next_t"]) for r in number_and_next(df, ["k"], "bucket", order, "t").collect()}
+    assert got == exp
