@@ -77,7 +77,8 @@ def customer_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the month's customers into the stored table and publish the merged table."""
     merged = customers.upsert_customers(order_landing(spark, root), read_table(spark, root, "customer_snapshot"))
     business = new_run_folder(spark, "business-customers")
-    return zones.publish_table(spark, merged, business)
+    db = catalog.create_database(spark)
+    return zones.publish_table(spark, merged, business, f"{db}.business_customers_merged")
 
 
 def customer_merge_audit(spark: SparkSession, root: str) -> DataFrame:

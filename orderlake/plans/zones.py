@@ -191,18 +191,27 @@ def compact_raw_zone(orders: DataFrame, compacted_root: str, max_records_per_fil
     )
 
 
-def publish_table(spark: SparkSession, df: DataFrame, table_root: str) -> DataFrame:
+def publish_table(spark: SparkSession, df: DataFrame, table_root: str, table_name: str | None = None) -> DataFrame:
     """Publish ``df`` as a new version of the table at ``table_root`` and return it read back.
 
-    Each publication writes a complete new version folder first; readers switch
-    to it only once it is complete (the returned DataFrame, or a catalog table
-    re-pointed at the folder), so a failed run never leaves a half-written
-    table. Writing the same input again gives an identical version.
+    Each publication writes a complete new version folder first. With a
+    ``table_name`` the catalog table is then pointed at that folder in one
+    metadata change, so readers of the table see the old version or the new
+    one, never a half-written table; earlier versions stay on storage. Writing
+    the same input again gives an identical version.
     """
     import uuid
 
     version = f"{table_root.rstrip('/')}/version={uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(version)
+    if table_name is not None:
+        if spark.catalog.tableExists(table_name):
+            spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(table_name)
+        else:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            spark.sql(f"CREATE TABLE {table_name} ({cols}) USING parquet LOCATION '{version}'")
+        return spark.table(table_name)
     return spark.read.parquet(version)
 
 

@@ -169,3 +169,16 @@ def test_partition_files_add_up(spark, work):
     got = {r["partition_value"]: (r["files"], r["rows"]) for r in zones.partition_files(spark, trusted).collect()}
     assert {k: v[1] for k, v in got.items()} == {"2023-05-01": 10, "2023-05-02": 10, "2023-05-03": 10}
     assert all(files >= 1 for files, _ in got.values())
+
+
+def test_publish_switches_the_table_to_the_new_version(spark, work):
+    spark.sql("CREATE DATABASE IF NOT EXISTS publish_check")
+    spark.sql("DROP TABLE IF EXISTS publish_check.customers")
+    first = spark.createDataFrame([("c-1", "Ana")], "customer_id string, customer_name string")
+    second = spark.createDataFrame([("c-1", "Ana B"), ("c-2", "Bia")], "customer_id string, customer_name string")
+    zones.publish_table(spark, first, f"{work}/customers", "publish_check.customers")
+    assert spark.table("publish_check.customers").collect() == [("c-1", "Ana")]
+    zones.publish_table(spark, second, f"{work}/customers", "publish_check.customers")
+    assert sorted(spark.table("publish_check.customers").collect()) == [("c-1", "Ana B"), ("c-2", "Bia")]
+    versions = sorted(p for p in os.listdir(_local(f"{work}/customers")) if p.startswith("version="))
+    assert len(versions) == 2  # the earlier version is kept, not overwritten
