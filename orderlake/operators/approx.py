@@ -1,9 +1,11 @@
 """Approximate profiling with bounded memory per group.
 
-Each estimate uses a sketch that Spark merges map-side: HyperLogLog++ for
-distinct counts, the Greenwald-Khanna summary behind ``percentile_approx`` for
-quantiles. The relative error targets below are tighter than the stated
-bounds (5% for distinct counts, 1% rank error for quantiles).
+Each estimate uses a sketch that Spark merges map-side: an HLL sketch
+(``hll_sketch_agg``, Apache DataSketches) for distinct counts, the
+Greenwald-Khanna summary behind ``percentile_approx`` for quantiles. The
+sketches are compact binary buffers, so many of them fit in one aggregate, and
+they could be stored and merged later. The error targets below are tighter
+than the stated bounds (5% for distinct counts, 1% rank error for quantiles).
 """
 
 from __future__ import annotations
@@ -14,20 +16,25 @@ from pyspark.sql import functions as F
 from orderlake.functions.timeparse import creation_date
 from orderlake.schemas import ORDER_LEAVES
 
-# HyperLogLog++ relative standard deviation: 1.5% keeps every estimate well inside 5%
-DISTINCT_RSD = 0.015
+# HLL sketch size: 2^14 registers, about 0.8% relative standard error, so 5% is six deviations out
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most 1/accuracy = 0.1%
 QUANTILE_ACCURACY = 1000
 
 
-def distinct_customers_by_day(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(c, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-null values of ``c`` (an aggregate expression)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("double")
+
+
+def distinct_customers_by_day(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per creation day: exact rows with a customer id, and an estimate of distinct customer ids."""
     rows = orders.select(
         creation_date("order_created_at").alias("day"), F.col("customer_info.customer_id").alias("customer_id")
     ).filter(F.col("day").isNotNull() & F.col("customer_id").isNotNull())
     return rows.groupBy("day").agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        approx_distinct(F.col("customer_id"), lg_k).alias("approx_customers"),
     )
 
 
@@ -66,9 +73,9 @@ def heavy_customers(orders: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("approx_rows") >= F.lit(n * share))
 
 
-def column_cardinality(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def column_cardinality(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct non-null values of every leaf of the record, from one aggregate."""
-    aggs = [F.approx_count_distinct(F.col(path), rsd).alias(f"a{i}") for i, (path, _) in enumerate(ORDER_LEAVES)]
+    aggs = [approx_distinct(F.col(path), lg_k).alias(f"a{i}") for i, (path, _) in enumerate(ORDER_LEAVES)]
     wide = orders.agg(*aggs)
     rows = F.array(
         *[
