@@ -88,7 +88,9 @@ def customer_merge_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Versioned customer history from the stored snapshot and the orders."""
-    return customers.customer_history(order_landing(spark, root), read_table(spark, root, "customer_snapshot"))
+    return customers.customer_history(
+        order_landing(spark, root), read_table(spark, root, "customer_snapshot"), run_folder=new_run_folder(spark, "history")
+    )
 
 
 def customer_order_stats(spark: SparkSession, root: str) -> DataFrame:

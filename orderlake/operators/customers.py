@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.keys import duckdb_name_key, duckdb_phone_key, name_key, phone_key
 from orderlake.functions.timeparse import creation_date, creation_micros, duckdb_creation_date, duckdb_creation_micros
 from orderlake.operators.sequences import number_and_next, previous_values
+from orderlake.sources.tables import materialize
 
 CUSTOMER_FIELDS = ["customer_id", "customer_name", "customer_phone_number"]
 
@@ -63,8 +64,8 @@ def conflict_details(orders: DataFrame) -> DataFrame:
     """Every (name, phone) variant of the customer ids that have more than one, with counts.
 
     Rows are first combined per exact (id, name, phone), which collapses a
-    heavy customer to a few rows; the per-id variant count then runs over
-    those few rows.
+    heavy customer to a few rows; the per-id variant count is a window over
+    those few rows, so the input is read once.
     """
     triples = (
         orders.filter(F.col("customer_info.customer_id").isNotNull())
@@ -72,9 +73,10 @@ def conflict_details(orders: DataFrame) -> DataFrame:
         .groupBy(*CUSTOMER_FIELDS)
         .agg(F.count("*").alias("row_count"), F.min("landed_at").alias("first_landed_at"))
     )
-    variants = triples.groupBy("customer_id").agg(F.count("*").alias("_variants"))
+    variants = F.count("*").over(Window.partitionBy("customer_id"))
     return (
-        triples.join(variants.filter(F.col("_variants") >= 2), "customer_id", "left_semi")
+        triples.withColumn("_variants", variants)
+        .filter(F.col("_variants") >= 2)
         .select(*CUSTOMER_FIELDS, "row_count", "first_landed_at")
     )
 
@@ -116,6 +118,8 @@ def change_status(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
     'new' (not stored), 'absent' (stored, no orders), 'unchanged' (every
     incoming (name key, phone key) pair equals the stored keys), 'changed_name',
     'changed_phone' or 'changed_both'; ``variants`` counts the incoming pairs.
+    The distinct incoming pairs are outer-joined with the stored keys and
+    folded per id by one aggregate, so each input is read once.
     """
     pairs = (
         orders.filter(F.col("customer_info.customer_id").isNotNull())
@@ -125,24 +129,24 @@ def change_status(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
             phone_key(F.col("customer_info.customer_phone_number")).alias("p"),
         )
         .distinct()
+        .withColumn("_incoming", F.lit(True))
     )
-    stored = _snapshot_keys(snapshot)
-    compared = pairs.join(stored, "customer_id", "left").groupBy("customer_id").agg(
-        F.count("*").alias("variants"),
-        F.max(F.when(~F.col("n").eqNullSafe(F.col("s_name")), 1).otherwise(0)).alias("name_diff"),
-        F.max(F.when(~F.col("p").eqNullSafe(F.col("s_phone")), 1).otherwise(0)).alias("phone_diff"),
+    stored = _snapshot_keys(snapshot).withColumn("_stored", F.lit(True))
+    folded = pairs.join(stored, "customer_id", "full").groupBy("customer_id").agg(
+        F.count("_incoming").alias("variants"),
+        F.max(F.coalesce(F.col("_stored"), F.lit(False))).alias("stored"),
+        F.max(F.when(F.col("_incoming") & ~F.col("n").eqNullSafe(F.col("s_name")), 1).otherwise(0)).alias("name_diff"),
+        F.max(F.when(F.col("_incoming") & ~F.col("p").eqNullSafe(F.col("s_phone")), 1).otherwise(0)).alias("phone_diff"),
     )
-    ids = snapshot.select("customer_id", F.lit(True).alias("stored"))
-    joined = compared.join(ids, "customer_id", "full")
     status = (
-        F.when(F.col("stored").isNull(), "new")
-        .when(F.col("variants").isNull(), "absent")
+        F.when(~F.col("stored"), "new")
+        .when(F.col("variants") == 0, "absent")
         .when((F.col("name_diff") == 0) & (F.col("phone_diff") == 0), "unchanged")
         .when(F.col("phone_diff") == 0, "changed_name")
         .when(F.col("name_diff") == 0, "changed_phone")
         .otherwise("changed_both")
     )
-    return joined.select("customer_id", status.alias("status"), F.coalesce("variants", F.lit(0)).cast("long").alias("variants"))
+    return folded.select("customer_id", status.alias("status"), F.col("variants").cast("long").alias("variants"))
 
 
 def latest_details(orders: DataFrame) -> DataFrame:
@@ -230,7 +234,9 @@ def merge_audit(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def customer_history(orders: DataFrame, snapshot: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def customer_history(
+    orders: DataFrame, snapshot: DataFrame, bucket_seconds: int = 3600, run_folder: str | None = None
+) -> DataFrame:
     """Versioned customer history (type 2): the stored row first, then a new version whenever
     an order's (name, phone) differs from the current version.
 
@@ -263,6 +269,9 @@ def customer_history(orders: DataFrame, snapshot: DataFrame, bucket_seconds: int
         "bucket",
         F.when(F.col("src") == 0, F.lit(-(1 << 62))).otherwise(F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000))),
     )
+    if run_folder is not None:
+        # the narrow event table feeds several windows and joins; written once, the inputs are read once
+        allev = materialize(allev, f"{run_folder}/events")
     order = [
         F.col("src").asc(),
         F.col("t").asc(),
@@ -306,19 +315,22 @@ def order_stats(orders: DataFrame) -> DataFrame:
 
 def new_customers_by_day(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per creation day: distinct ordering customers, and those ordering for the first time ever
-    (earliest day this month and not in the stored table)."""
+    (earliest day this month and not in the stored table).
+
+    Each id has at most one row per day after the distinct step, so its first
+    day is a window over a handful of rows; the orders are read once.
+    """
     active = (
         orders.select(F.col("customer_info.customer_id").alias("customer_id"), creation_date("order_created_at").alias("day"))
         .filter(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
         .distinct()
+        .withColumn("first_day", F.min("day").over(Window.partitionBy("customer_id")))
     )
-    first_day = active.groupBy("customer_id").agg(F.min("day").alias("first_day"))
-    newcomers = first_day.join(snapshot.select("customer_id"), "customer_id", "left_anti").groupBy(
-        F.col("first_day").alias("day")
-    ).agg(F.count("*").alias("new_customers"))
-    per_day = active.groupBy("day").agg(F.count("*").alias("active_customers"))
-    return per_day.join(newcomers, "day", "left").select(
-        "day", "active_customers", F.coalesce("new_customers", F.lit(0)).cast("long").alias("new_customers")
+    known = snapshot.select("customer_id", F.lit(True).alias("_known"))
+    flagged = active.join(known, "customer_id", "left")
+    is_new = (F.col("first_day") == F.col("day")) & F.col("_known").isNull()
+    return flagged.groupBy("day").agg(
+        F.count("*").alias("active_customers"), F.count_if(is_new).alias("new_customers")
     )
 
 

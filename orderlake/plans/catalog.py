@@ -185,14 +185,15 @@ def evolved_schema(merged: DataFrame, registered: DataFrame, table: str = "raw_o
 def missing_partitions(registered: DataFrame, orders: DataFrame) -> DataFrame:
     """Registered trusted and raw partitions whose day has no data left; the catalog is not changed.
 
-    The days present are one small aggregate per zone (distinct creation days,
-    distinct folder days); the registered partitions are anti-joined to them.
+    One pass over the orders emits each row's creation day (trusted zone) and
+    folder day (raw zone); their distinct values, one row per zone and day,
+    are anti-joined with the registered partitions.
     """
-    trusted_days = orders.select(creation_day("order_created_at").alias("day")).filter(F.col("day").isNotNull()).distinct()
-    raw_days = orders.select(folder_day("source_file").alias("day")).filter(F.col("day").isNotNull()).distinct()
-    present = trusted_days.select(F.lit("trusted_orders").alias("table_name"), "day").unionByName(
-        raw_days.select(F.lit("raw_orders").alias("table_name"), "day")
+    days = F.array(
+        F.struct(F.lit("trusted_orders").alias("table_name"), creation_day("order_created_at").alias("day")),
+        F.struct(F.lit("raw_orders").alias("table_name"), folder_day("source_file").alias("day")),
     )
+    present = orders.select(F.explode(days).alias("d")).select("d.table_name", "d.day").filter(F.col("day").isNotNull()).distinct()
     regs = registered.filter(F.col("table_name").isin("trusted_orders", "raw_orders")).select(
         "table_name", "partition_spec", "location", F.substring_index("partition_spec", "=", -1).alias("day")
     )
