@@ -175,13 +175,8 @@ def latest_details(orders: DataFrame) -> DataFrame:
     )
 
 
-def upsert_customers(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Merge the month's latest customer details into the stored table.
-
-    An incoming NULL keeps the stored value; a changed id is 'updated' with
-    ``updated_at`` set to its latest creation time, a new id 'inserted', every
-    other stored row 'unchanged'. Deterministic, so a rerun gives the same table.
-    """
+def _merged(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Stored and incoming details per customer id, with the merged values and the action."""
     inc = latest_details(orders).select(
         "customer_id",
         F.col("customer_name").alias("i_name"),
@@ -205,6 +200,8 @@ def upsert_customers(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
     touched = is_new | (has_incoming & changed)
     return j.select(
         "customer_id",
+        "s_name",
+        "s_phone",
         F.when(touched, merged_name).otherwise(F.col("s_name")).alias("customer_name"),
         F.when(touched, merged_phone).otherwise(F.col("s_phone")).alias("customer_phone_number"),
         F.when(touched, F.col("changed_at")).otherwise(F.col("s_updated")).alias("updated_at"),
@@ -212,24 +209,30 @@ def upsert_customers(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def upsert_customers(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Merge the month's latest customer details into the stored table.
+
+    An incoming NULL keeps the stored value; a changed id is 'updated' with
+    ``updated_at`` set to its latest creation time, a new id 'inserted', every
+    other stored row 'unchanged'. Deterministic, so a rerun gives the same table.
+    """
+    return _merged(orders, snapshot).select(
+        "customer_id", "customer_name", "customer_phone_number", "updated_at", "action"
+    )
+
+
 def merge_audit(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
     """For each customer the upsert would update, the stored and the merged name and phone side
     by side, with which of the two changed."""
-    stored = snapshot.select(
-        "customer_id",
-        F.col("customer_name").alias("stored_name"),
-        F.col("customer_phone_number").alias("stored_phone"),
-    )
-    merged = upsert_customers(orders, snapshot).filter(F.col("action") == "updated")
-    j = merged.join(stored, "customer_id", "inner")
-    return j.select(
+    updated = _merged(orders, snapshot).filter(F.col("action") == "updated")
+    return updated.select(
         "customer_id",
-        "stored_name",
+        F.col("s_name").alias("stored_name"),
         F.col("customer_name").alias("new_name"),
-        "stored_phone",
+        F.col("s_phone").alias("stored_phone"),
         F.col("customer_phone_number").alias("new_phone"),
-        (~F.col("customer_name").eqNullSafe(F.col("stored_name"))).alias("name_changed"),
-        (~F.col("customer_phone_number").eqNullSafe(F.col("stored_phone"))).alias("phone_changed"),
+        (~F.col("customer_name").eqNullSafe(F.col("s_name"))).alias("name_changed"),
+        (~F.col("customer_phone_number").eqNullSafe(F.col("s_phone"))).alias("phone_changed"),
         F.col("updated_at").alias("changed_at"),
     )
 
