@@ -33,8 +33,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     one task too. Large inputs already have many more splits than cores, and
     are returned unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 
@@ -115,7 +119,10 @@ def work_root(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext (Spark Connect) rely on the setting
+            base = None
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return base.rstrip("/")
