@@ -133,3 +133,60 @@ def test_change_status(spark):
     ])
     got = {r["customer_id"]: (r["status"], r["variants"]) for r in customers.change_status(landing_df(spark, rows), snap).collect()}
     assert got == {"c-1": ("unchanged", 1), "c-2": ("changed_phone", 1), "c-3": ("new", 1), "c-4": ("absent", 0)}
+
+
+def _union_find_clusters(rows):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    links = {}
+    for cid, phone, card in rows:
+        if cid is None:
+            continue
+        find(cid)
+        keys = []
+        digits = "".join(ch for ch in (phone or "") if ch.isdigit() and ch.isascii())
+        if len(digits) > 11 and digits.startswith("55"):
+            digits = digits[2:]
+        if digits.startswith("0"):
+            digits = digits[1:]
+        if digits:
+            keys.append("p:" + digits)
+        if card is not None and card.strip():
+            keys.append("c:" + card)
+        for k in keys:
+            if k in links:
+                a, b = find(links[k]), find(cid)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                links[k] = cid
+    groups = {}
+    for cid in parent:
+        groups.setdefault(find(cid), []).append(cid)
+    return sorted((c, min(g), len(g)) for g in groups.values() if len(g) >= 2 for c in g)
+
+
+def test_identity_clusters_match_union_find_on_tables(spark, data_root):
+    import os
+
+    from orderlake.sources.tables import order_landing
+
+    for folder in ("sf0.001", "odd"):
+        path = os.path.join(data_root, folder)
+        if not os.path.isdir(path):
+            continue
+        orders = order_landing(spark, path)
+        rows = [
+            tuple(r)
+            for r in orders.select(
+                "customer_info.customer_id", "customer_info.customer_phone_number", "payment_info.card_number"
+            ).collect()
+        ]
+        got = sorted(tuple(r) for r in identity_clusters(orders).collect())
+        assert got == _union_find_clusters(rows), folder
