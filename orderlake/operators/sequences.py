@@ -130,7 +130,12 @@ def number_and_next(df: DataFrame, key: list[str], bucket: str, order: list[Colu
 
 
 def ranked_within(
-    df: DataFrame, group: list[str], bucket: Column, order: list[Column], out: str = "row_index"
+    df: DataFrame,
+    group: list[str],
+    bucket: Column,
+    order: list[Column],
+    out: str = "row_index",
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group in ``order``.
 
@@ -138,11 +143,18 @@ def ranked_within(
     instance the first characters of a sorted id). Rows are numbered inside
     each (group, bucket) and shifted by the sizes of the preceding buckets of
     the group, so a large group is numbered by many tasks instead of one.
+    With ``weight``, each row stands for that many consecutive positions (for
+    example a group of identical copies) and ``out`` is the first of them.
     """
     tagged = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    local = tagged.withColumn("_local", F.row_number().over(w) - 1)
-    sizes = tagged.groupBy(*group, "_bucket").agg(F.count("*").alias("_size"))
+    if weight is None:
+        local = tagged.withColumn("_local", F.row_number().over(w) - 1)
+        sizes = tagged.groupBy(*group, "_bucket").agg(F.count("*").alias("_size"))
+    else:
+        before = F.sum(F.col(weight)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        local = tagged.withColumn("_local", F.coalesce(before, F.lit(0)))
+        sizes = tagged.groupBy(*group, "_bucket").agg(F.sum(F.col(weight)).alias("_size"))
     wb = Window.partitionBy(*group).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, "_bucket", F.coalesce(F.sum("_size").over(wb), F.lit(0)).alias("_offset"))
     joined = local.join(offsets, on=[*[local[g].eqNullSafe(offsets[g]) for g in group], local["_bucket"].eqNullSafe(offsets["_bucket"])], how="left")

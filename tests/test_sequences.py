@@ -54,3 +54,10 @@ def test_number_and_next(spark):
     exp = {r["i"]: (r["p"], r["n"]) for r in df.select("i", F.row_number().over(w).alias("p"), F.lead("t").over(w).alias("n")).collect()}
     got = {r["i"]: (r["position"], r["next_t"]) for r in number_and_next(df, ["k"], "bucket", order, "t").collect()}
     assert got == exp
+
+
+def test_ranked_within_weighted_groups(spark):
+    rows = [("d1", "a", 3), ("d1", "b", 1), ("d1", "c", 2), ("d2", "a", 5), ("d2", None, 2)]
+    df = spark.createDataFrame(rows, "g string, id string, w long")
+    got = {(r["g"], r["id"]): r["first"] for r in ranked_within(df, ["g"], F.col("id"), [F.col("id").asc_nulls_last()], "first", weight="w").collect()}
+    assert got == {("d1", "a"): 0, ("d1", "b"): 3, ("d1", "c"): 4, ("d2", "a"): 0, ("d2", None): 5}
