@@ -258,6 +258,8 @@ def customer_history(
         F.col("customer_info.customer_name").alias("customer_name"),
         F.col("customer_info.customer_phone_number").alias("customer_phone_number"),
     ).filter(F.col("customer_id").isNotNull() & F.col("t").isNotNull())
+    # an exact repeat of an event can never open a version: collapse copies map-side first
+    events = events.distinct()
     base = snapshot.select(
         "customer_id",
         F.unix_micros("updated_at").alias("t"),
