@@ -114,9 +114,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         frames = list(batches)
         if state.exists:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["landed_at", "source_file"], kind="stable")
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            # most ids arrive once; only repeated ones need ordering
+            rows = rows.sort_values(["landed_at", "source_file"], kind="stable")
         state.update((True,))
-        yield rows.iloc[[0]][["order_id", "source_file", "landed_at"]]
+        yield rows.iloc[:1][["order_id", "source_file", "landed_at"]]
 
     keyed = stream.filter(F.col("order_id").isNotNull()).select("order_id", "source_file", "landed_at")
     return keyed.groupBy("order_id").applyInPandasWithState(
