@@ -28,7 +28,6 @@ from orderlake.operators.quality import (
     with_outcome,
     suite_counts,
 )
-from orderlake.operators.sequences import ranked_within
 from orderlake.plans import catalog, zones
 from orderlake.sources import documents
 from orderlake.sources.tables import new_run_folder, order_files, order_landing, read_table
@@ -476,35 +475,8 @@ def generate_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
-    """Land readable orders as JSON by creation day; return each order's key and document.
-
-    Keys number each day's orders by id, then document. Identical documents
-    are first counted as one group, so many copies of one order cost one row
-    in the numbering; the numbering runs per (day, id prefix) bucket and each
-    group is expanded back into its copies afterwards.
-    """
-    landing = order_landing(spark, root)
-    docs = zones.order_documents(landing).withColumn("day", creation_day("order_created_at")).filter(
-        F.col("day").isNotNull()
-    )
-    groups = docs.groupBy("day", "order_id", "document").agg(F.count("*").alias("copies"))
-    numbered = ranked_within(
-        groups,
-        ["day"],
-        F.substring("order_id", 1, 4),
-        [F.col("order_id").asc_nulls_last(), F.col("document").asc()],
-        "first",
-        weight="copies",
-    )
-    copies = numbered.select(
-        "order_id", "day", "document", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("copies") - 1)).alias("n")
-    )
-    keyed = copies.select(
-        "order_id",
-        "day",
-        F.format_string("raw/orders/%s/%s-%02d.json", F.col("day"), F.col("day"), F.col("n")).alias("object_key"),
-        "document",
-    )
+    """Land readable orders as JSON by creation day; return each order's key and document."""
+    keyed = zones.landing_manifest(order_landing(spark, root))
     # keys and documents are computed once; the landing write and the result both read them
     base = new_run_folder(spark, "raw-landed")
     keyed.write.mode("errorifexists").parquet(f"{base}/manifest")

@@ -37,11 +37,22 @@ def project_customer_struct(orders: DataFrame) -> DataFrame:
     return orders.select("customer_info")
 
 
-def attribute_cardinality(orders: DataFrame) -> DataFrame:
-    """Per customer id (NULL ids form one group): exact distinct non-null names and phones."""
-    return orders.groupBy(F.col("customer_info.customer_id").alias("customer_id")).agg(
-        F.count_distinct(F.col("customer_info.customer_name")).alias("dist_customer_name"),
-        F.count_distinct(F.col("customer_info.customer_phone_number")).alias("dist_phone"),
+def attribute_cardinality(
+    orders: DataFrame,
+    key: str = "customer_info.customer_id",
+    attributes: dict[str, str] | None = None,
+) -> DataFrame:
+    """Per ``key`` value (NULL keys form one group): exact distinct non-null values of each attribute.
+
+    ``attributes`` maps output column names to (dotted) source paths; by
+    default the customer's names and phones.
+    """
+    attributes = attributes or {
+        "dist_customer_name": "customer_info.customer_name",
+        "dist_phone": "customer_info.customer_phone_number",
+    }
+    return orders.groupBy(F.col(key).alias(key.split(".")[-1])).agg(
+        *[F.count_distinct(F.col(path)).alias(name) for name, path in attributes.items()]
     )
 
 

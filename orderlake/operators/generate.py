@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.records import attach_products
 from orderlake.sources.tables import uuid_like
 
 # Invented word lists for names, streets and places (Portuguese-looking, made up).
@@ -114,7 +115,7 @@ def generate_orders(
         ).alias("delivery_address"),
         created.alias("order_created_at"),
     )
-    joined = base.join(products, "product_index", "inner")
+    joined = attach_products(base, products, "product_index")
     return joined.select(
         "order_id",
         F.col("price").alias("order_total"),

@@ -38,3 +38,18 @@ def nest_record(flat: DataFrame, keep: list[str] | None = None) -> DataFrame:
         else:
             cols.append(F.col(field.name).cast(field.dataType))
     return flat.select(*cols, *(keep or []))
+
+
+def select_fields(df: DataFrame, paths: list[str]) -> DataFrame:
+    """Lift (possibly dotted) field paths to top-level columns named after their last part."""
+    return df.select(*[F.col(p).alias(p.split(".")[-1]) for p in paths])
+
+
+def attach_products(orders: DataFrame, catalog: DataFrame, on: str = "product_index") -> DataFrame:
+    """Give each order the id, description and price of its catalog product (inner equi-join).
+
+    The catalog is small next to the orders; adaptive execution broadcasts it
+    while its measured size is under the broadcast threshold.
+    """
+    products = catalog.select(on, "product_id", "product_description", "price")
+    return orders.join(products, on, "inner")

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.keys import folder_day
-from orderlake.functions.timeparse import duckdb_creation_day
+from orderlake.functions.timeparse import creation_day, duckdb_creation_day
 from orderlake.operators.customers import distinct_customers
 from orderlake.operators.orders import quarantine_status, with_date_partition
+from orderlake.operators.sequences import ranked_within
 from orderlake.operators.quality import (
     Check,
     QualityGateError,
@@ -153,6 +154,42 @@ def order_documents(orders: DataFrame) -> DataFrame:
     return orders.withColumn("document", doc)
 
 
+def landing_manifest(orders: DataFrame) -> DataFrame:
+    """Raw-zone key and document of every order with a readable creation day.
+
+    Keys are ``raw/orders/<day>/<day>-<n>.json`` with ``n`` numbering the
+    day's orders from 0 by id (NULL last), then document, written with at
+    least two digits. Identical documents are counted as one group first, so
+    many copies of one order cost one row in the numbering; the numbering runs
+    per (day, id prefix) bucket, and each group is expanded back into its
+    copies afterwards.
+    """
+    docs = order_documents(orders).withColumn("day", creation_day(F.col("order_created_at"))).filter(
+        F.col("day").isNotNull()
+    )
+    groups = docs.groupBy("day", "order_id", "document").agg(F.count("*").alias("copies"))
+    numbered = ranked_within(
+        groups,
+        ["day"],
+        F.substring("order_id", 1, 4),
+        [F.col("order_id").asc_nulls_last(), F.col("document").asc()],
+        "first",
+        weight="copies",
+    )
+    copies = numbered.select(
+        "order_id",
+        "day",
+        "document",
+        F.explode(F.sequence(F.col("first"), F.col("first") + F.col("copies") - 1)).alias("n"),
+    )
+    return copies.select(
+        "order_id",
+        "day",
+        F.format_string("raw/orders/%s/%s-%02d.json", F.col("day"), F.col("day"), F.col("n")).alias("object_key"),
+        "document",
+    )
+
+
 def land_json(docs: DataFrame, raw_root: str, day_col: str = "day", max_records_per_file: int = 100_000) -> None:
     """Write documents as UTF-8 JSON lines, one folder per day, under ``raw_root``.
 

@@ -162,3 +162,17 @@ def test_flatten_and_nest_round_trip(spark):
     assert len(flat.columns) == 19
     back = nest_record(flat)
     assert sorted(map(str, back.collect())) == sorted(map(str, df.select(*RECORD_FIELDS).collect()))
+
+
+def test_select_fields_and_product_lookup(spark):
+    from builders import landing_df, order
+    from orderlake.operators.records import attach_products, select_fields
+
+    df = landing_df(spark, [order("o-1"), order("o-2", customer=None)])
+    lifted = select_fields(df, ["order_id", "customer_info.customer_name"])
+    assert lifted.columns == ["order_id", "customer_name"]
+    assert sorted(lifted.collect(), key=str) == sorted([("o-1", "Ana Souza"), ("o-2", None)], key=str)
+    orders = spark.createDataFrame([(1, 0), (2, 1), (3, 5)], "o int, product_index bigint")
+    catalog = spark.createDataFrame([(0, "p-0", "Zero", 10), (1, "p-1", "Um", 20)], "product_index bigint, product_id string, product_description string, price bigint")
+    got = sorted((r["o"], r["product_id"], r["price"]) for r in attach_products(orders, catalog).collect())
+    assert got == [(1, "p-0", 10), (2, "p-1", 20)]
