@@ -182,3 +182,11 @@ def test_publish_switches_the_table_to_the_new_version(spark, work):
     assert sorted(spark.table("publish_check.customers").collect()) == [("c-1", "Ana B"), ("c-2", "Bia")]
     versions = sorted(p for p in os.listdir(_local(f"{work}/customers")) if p.startswith("version="))
     assert len(versions) == 2  # the earlier version is kept, not overwritten
+
+
+def test_compaction_caps_records_per_file(spark, work):
+    rows = [order(f"o-{i}") for i in range(7)]
+    zones.compact_raw_zone(landing_df(spark, rows), f"{work}/raw", max_records_per_file=2)
+    files = glob.glob(_local(f"{work}/raw") + "/folder_day=2023-05-01/*.json")
+    sizes = sorted(sum(1 for _ in open(p, encoding="utf-8")) for p in files)
+    assert sum(sizes) == 7 and max(sizes) <= 2
