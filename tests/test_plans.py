@@ -45,3 +45,13 @@ def test_spreading_only_touches_scans_with_few_splits(spark):
     spread = spread_small_input(narrow)
     assert spread.rdd.getNumPartitions() == cores
     assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+
+
+def test_command_line_runs_a_job(spark, sf001, work, capsys):
+    from orderlake.__main__ import available_jobs, main
+
+    assert "quality_suite" in available_jobs() and "raw_to_trusted" in available_jobs()
+    assert main(["--list"], spark=spark) == 0
+    assert "quality_suite:" in capsys.readouterr().out
+    assert main(["check_not_null", sf001, "--output", f"{work}/out"], spark=spark) == 0
+    assert spark.read.parquet(f"{work}/out").columns[:2] == ["check_name", "column_name"]
