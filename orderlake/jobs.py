@@ -156,12 +156,14 @@ def schema_evolve(spark: SparkSession, root: str) -> DataFrame:
     """
     files = order_files(spark, root)
     registered = read_table(spark, root, "registered_fields")
-    merged = catalog.merged_fields(documents.found_schema(files), registered)
     base = new_run_folder(spark, "raw-evolved")
+    # the raw bodies are read once: records land as compact JSON lines, and the found
+    # schema is taken from those lines (one object per line, broken bodies already gone)
+    documents.record_lines(files).write.mode("errorifexists").partitionBy("day").text(f"{base}/raw/orders")
+    lines = spark.read.text(f"{base}/raw/orders").select(F.col("value").alias("body"))
+    merged = catalog.merged_fields(documents.found_schema(lines), registered)
     merged.write.mode("errorifexists").parquet(f"{base}/merged_fields")
     merged = spark.read.parquet(f"{base}/merged_fields")
-    records = documents.record_lines(files)
-    records.write.mode("errorifexists").partitionBy("day").text(f"{base}/raw/orders")
     schema = catalog.evolved_schema(merged, registered)
     db = catalog.create_database(spark)
     catalog.register_json_table(spark, db, "raw_orders", f"{base}/raw/orders", schema, partition_column="day")
