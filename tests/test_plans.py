@@ -55,3 +55,12 @@ def test_command_line_runs_a_job(spark, sf001, work, capsys):
     assert "quality_suite:" in capsys.readouterr().out
     assert main(["check_not_null", sf001, "--output", f"{work}/out"], spark=spark) == 0
     assert spark.read.parquet(f"{work}/out").columns[:2] == ["check_name", "column_name"]
+
+
+def test_command_line_rejects_unknown_job(spark, sf001):
+    import pytest as _pytest
+
+    from orderlake.__main__ import main
+
+    with _pytest.raises(SystemExit):
+        main(["no_such_job", sf001], spark=spark)
