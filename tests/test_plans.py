@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from orderlake import jobs
 from orderlake.operators.orders import with_date_partition
 from orderlake.operators.quality import orders_suite, validate
@@ -58,9 +60,7 @@ def test_command_line_runs_a_job(spark, sf001, work, capsys):
 
 
 def test_command_line_rejects_unknown_job(spark, sf001):
-    import pytest as _pytest
-
     from orderlake.__main__ import main
 
-    with _pytest.raises(SystemExit):
+    with pytest.raises(SystemExit):
         main(["no_such_job", sf001], spark=spark)
