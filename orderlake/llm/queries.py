@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import packing, simhash, toxicity
+from orderlake.llm import chat, licenses, neighbours, packing, secret_scan, simhash, toxicity
 from orderlake.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -52,3 +52,37 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's secrets: counts by pattern, a checksum of the patterns' spans, and all spans."""
+    found = secret_scan.scan_secrets(read_table(spark, root, "documents"))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    base = F.filter("spans", lambda span: span["kind"] < 3)
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secret_scan.span_list(base).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that each document's notices name."""
+    return licenses.find_licenses(read_table(spark, root, "documents"))
+
+
+def conversation_views(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation rendered for each of its speakers as the assistant."""
+    return chat.speaker_views(read_table(spark, root, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every 20th vector the 20 others with the largest inner product."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.largest_inner_products(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
