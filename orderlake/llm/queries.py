@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import chat, licenses, neighbours, packing, secret_scan, simhash, toxicity
-from orderlake.sources.tables import read_table
+from orderlake.llm import chat, decontaminate, licenses, neighbours, packing, secret_scan, simhash, toxicity, warc
+from orderlake.sources.tables import new_run_folder, read_table
 
 TOXIC_FROM = 0.3
 
@@ -86,3 +86,21 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For every 20th vector the 20 others with the largest inner product."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.largest_inner_products(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def web_archives(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written as WARC records and read back in the order of their URLs' histories.
+
+    The pages carry no time of capture, so their ids stand in for the order in
+    which they were crawled, one a second.
+    """
+    crawled = F.timestamp_seconds(F.pmod("page_id", F.lit(10**9)))
+    captures = warc.archive_pages(read_table(spark, root, "pages"), new_run_folder(spark, "archives"), crawled)
+    return captures.select(
+        F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured"
+    )
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the items found in each."""
+    return decontaminate.benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
