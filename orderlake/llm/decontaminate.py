@@ -10,9 +10,9 @@ distance meet their benchmark item with high probability. Candidates are then
 verified by their exact edit distance.
 
 Items are put into classes by length, and the windows of a class have the length
-of its items. Windows with too few words of any item to be within the distance
-are left out first, by a bitmap of fixed size; this loses no match, and it
-leaves few windows of texts that hold no passage.
+of its items. Two bitmaps of fixed size keep the work small without losing a
+match: windows that hold too few pairs of neighbouring words from any item to be
+within the distance are not embedded, and keys that no item has are not sent on.
 """
 
 from __future__ import annotations
@@ -28,12 +28,14 @@ from pyspark.sql import functions as F
 from orderlake.sources.tables import materialize, new_run_folder
 
 LEAST_WORDS = 5
-WALKS, KEYS, SAMPLED = 12, 5, 2
-BITMAP = 1 << 20
+WALKS, KEYS, SAMPLED = 12, 5, 3
+#: Bits of each bitmap.
+BITMAP = 1 << 22
 _WINDOWS = "id long, at long, size long, keys array<long>, words string"
+_ITEMS = "id long, length long, size long, keys array<long>, words string, pairs array<long>"
 
 
-def class_sizes(words: int) -> int:
+def class_size(words: int) -> int:
     """Length of the windows for items of this many words: the next lower step of a scale that grows by a fifth."""
     size = LEAST_WORDS
     while max(size + 1, size * 6 // 5) <= words:
@@ -51,8 +53,17 @@ def tokens_of(words: list[bytes]) -> np.ndarray:
     return np.maximum(np.fromiter(map(zlib.crc32, words), np.uint32, len(words)), 1)
 
 
+def pair_slots(tokens: np.ndarray) -> np.ndarray:
+    """The bit of each two neighbouring tokens."""
+    mixed = (tokens[:-1] * np.uint32(0x9E3779B1) ^ tokens[1:]) * np.uint32(0x85EBCA6B)
+    return (mixed ^ mixed >> np.uint32(15)) & np.uint32(BITMAP - 1)
+
+
 def embedding_keys(tokens: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Keys of the windows of ``size`` tokens at ``starts``, one row per window."""
+    """Keys of the windows of ``size`` tokens at ``starts``, one row per window.
+
+    A key is 0 where the walk had left the window, or the text, at a sampled place.
+    """
     random = np.random.default_rng(size)
     steps = 2 * size
     keys = np.empty((len(starts), WALKS * KEYS), np.int64)
@@ -67,11 +78,12 @@ def embedding_keys(tokens: np.ndarray, starts: np.ndarray, size: int) -> np.ndar
             read[step] = token
             place += (token * factor) >> np.uint32(31)
         for key, places in enumerate(sampled):
-            mixed = np.zeros(len(starts), np.uint64)
+            mixed = np.full(len(starts), walk * KEYS + key, np.uint64)
+            inside = read[places].all(axis=0)
             for chosen in places:
                 mixed = (mixed ^ read[chosen]) * np.uint64(0x9E3779B97F4A7C15)
                 mixed ^= mixed >> np.uint64(29)
-            keys[:, walk * KEYS + key] = mixed.view(np.int64)
+            keys[:, walk * KEYS + key] = np.where(inside, mixed.view(np.int64), 0)
     return keys
 
 
@@ -106,32 +118,47 @@ def _item_windows(items: DataFrame) -> DataFrame:
             for item, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = (text or "").lower().encode().split()
                 if len(words) >= LEAST_WORDS:
-                    size = class_sizes(len(words))
-                    keys = embedding_keys(tokens_of(words), np.zeros(1, np.int64), size)[0]
-                    rows.append((item, len(words), size, keys, b" ".join(words).decode()))
-            yield _batch(rows)
+                    size, tokens = class_size(len(words)), tokens_of(words)
+                    keys = embedding_keys(tokens, np.zeros(1, np.int64), size)[0]
+                    rows.append((item, len(words), size, keys, b" ".join(words).decode(), pair_slots(tokens)))
+            yield _batch(rows, _ITEMS)
 
-    return items.mapInArrow(read, _WINDOWS)
+    return items.mapInArrow(read, _ITEMS)
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string())
-    columns = zip(*rows) if rows else [()] * len(kinds)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(column, kind) for column, kind in zip(columns, kinds)], names=["id", "at", "size", "keys", "words"]
-    )
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "string": pa.string()}
+    names, types = zip(*(column.split() for column in schema.split(", ")))
+    columns = zip(*rows) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, kind in zip(columns, types)], names=list(names))
+
+
+def _bitmap(values: DataFrame) -> np.ndarray:
+    """The lowest bits of all ``value`` rows as a bitmap; 64 bits come back in a row."""
+    slots = values.select(F.col("value").bitwiseAND(BITMAP - 1).alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    rows = slots.groupBy(F.expr("slot div 64").alias("place")).agg(F.bit_or(bit).alias("bits")).collect()
+    filled = np.zeros(BITMAP // 64, np.int64)
+    filled[[row["place"] for row in rows]] = [row["bits"] for row in rows]
+    return filled
+
+
+def _unpacked(bitmap: np.ndarray) -> np.ndarray:
+    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
 
 
-def _text_windows(texts: DataFrame, known: np.ndarray, edits: dict[int, int]) -> DataFrame:
-    """The windows of every text that hold enough words of benchmark items; ``edits`` is by window length."""
-    gap = max(edits) if edits else 0
+def _text_windows(texts: DataFrame, pairs: np.ndarray, keys: np.ndarray, edits: dict[int, int]) -> DataFrame:
+    """The windows of every text that share a key with an item; ``edits`` is by window length."""
+    gap = max(edits, default=0)
+    mask = np.int64(BITMAP - 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_pairs, known_keys = _unpacked(pairs), _unpacked(keys)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
-                yield from windows(batch.slice(first, 500))
+                yield from windows(batch.slice(first, 500), known_pairs, known_keys)
 
-    def windows(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def windows(part: pa.RecordBatch, known_pairs: np.ndarray, known_keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids = part.column(0).to_pylist()
         split = [(text or "").lower().encode().split() for text in part.column(1).to_pylist()]
         # all texts in one row, with room between them for a window to end in
@@ -140,21 +167,28 @@ def _text_windows(texts: DataFrame, known: np.ndarray, edits: dict[int, int]) ->
         tokens = np.zeros(lengths.sum() + gap, np.uint32)
         for words, begin in zip(split, begins):
             tokens[begin : begin + len(words)] = tokens_of(words)
-        held = np.append(0, np.cumsum(known[tokens & np.uint32(BITMAP - 1)] & (tokens > 0)))
+        held = np.append(0, np.cumsum(known_pairs[pair_slots(tokens)]))
+        alikes = np.append(0, np.cumsum(tokens[1:] == tokens[:-1]))
         for size, most in edits.items():
-            enough = held[size:] - held[:-size] >= size - most
+            # an edit takes two pairs at most
+            enough = held[size - 1 :] - held[: 1 - size] >= size - 1 - 2 * most
             starts = np.flatnonzero(enough & (tokens[: len(enough)] > 0))
+            # where one word is repeated on and on, all windows are alike
+            before, after = 1 + most, size * 6 // 5 + 2 * most
+            alike = alikes[np.minimum(starts + after, len(tokens) - 1)] - alikes[np.maximum(starts - before, 0)]
+            starts = starts[(alike < before + after) | (starts < before)]
             for some in np.array_split(starts, len(starts) // 20_000 + 1):
-                keys = embedding_keys(tokens, some, size)
-                owners = np.searchsorted(begins, some, "right") - 1
+                found = embedding_keys(tokens, some, size)
+                shared = known_keys[found & mask] & (found != 0)
                 rows = []
-                for start, owner, key in zip(some.tolist(), owners.tolist(), keys):
-                    at = start - int(begins[owner])
+                for i in np.flatnonzero(shared.any(axis=1)):
+                    owner = int(np.searchsorted(begins, some[i], "right")) - 1
+                    at = int(some[i] - begins[owner])
                     # what an item of this class may cover, with edits on either side
                     words = split[owner][max(0, at - most) : at + size * 6 // 5 + 1 + 2 * most]
-                    rows.append((ids[owner], at, size, key, b" ".join(words).decode()))
+                    rows.append((ids[owner], at, size, found[i][shared[i]], b" ".join(words).decode()))
                 if rows:
-                    yield _batch(rows)
+                    yield _batch(rows, _WINDOWS)
 
     return texts.mapInArrow(read, _WINDOWS)
 
@@ -182,19 +216,16 @@ def benchmark_passages(
     run = new_run_folder(docs.sparkSession, "passages")
     items = benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).cast("string").alias("text"))
     items = materialize(_item_windows(items.filter("id is not null").distinct()), f"{run}/items")
-    words = items.select(F.explode(F.split("words", " ")).alias("word"))
-    slots = words.select((F.greatest(F.crc32(F.col("word").cast("binary")), F.lit(1)) % BITMAP).alias("slot")).distinct()
-    known = np.zeros(BITMAP, bool)
-    known[[row["slot"] for row in slots.collect()]] = True  # no more rows than the bitmap has bits
-    longest = items.groupBy("size").agg(F.max("at").alias("words")).collect()
+    pairs, keys = (_bitmap(items.select(F.explode(name).alias("value")).filter("value != 0")) for name in ("pairs", "keys"))
+    longest = items.groupBy("size").agg(F.max("length").alias("words")).collect()
     edits = {row["size"]: allowed_edits(row["words"], similarity) for row in sorted(longest)}
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    windows = materialize(_text_windows(texts.filter("id is not null"), known, edits), f"{run}/windows")
-    left = windows.select("id", "at", "size", F.posexplode("keys").alias("number", "key"))
-    right = items.select(F.col("id").alias("item_id"), "size", F.posexplode("keys").alias("number", "key"))
-    met = left.join(right, ["size", "number", "key"]).select("id", "at", "size", "item_id").distinct()
-    pairs = (
+    windows = materialize(_text_windows(texts.filter("id is not null"), pairs, keys, edits), f"{run}/windows")
+    left = windows.select("id", "at", "size", F.explode("keys").alias("key"))
+    right = items.select(F.col("id").alias("item_id"), "size", F.explode("keys").alias("key")).filter("key != 0")
+    met = left.join(right, ["size", "key"]).select("id", "at", "size", "item_id").distinct()
+    candidates = (
         windows.select("id", "at", "size", "words")
         .join(met, ["id", "at", "size"])
         .join(items.select(F.col("id").alias("item_id"), F.col("words").alias("item")), "item_id")
@@ -214,5 +245,5 @@ def benchmark_passages(
             names = ["doc_id", "item_id", "edits", "item_words"]
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names=names)
 
-    found = pairs.mapInArrow(verify, "doc_id long, item_id long, edits long, item_words long")
+    found = candidates.mapInArrow(verify, "doc_id long, item_id long, edits long, item_words long")
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"), F.max("item_words").alias("item_words"))
