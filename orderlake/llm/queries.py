@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import chat, decontaminate, licenses, neighbours, packing, secret_scan, simhash, toxicity, warc
+from orderlake.llm import (
+    chat,
+    decontaminate,
+    licenses,
+    neighbours,
+    packing,
+    repeats,
+    secret_scan,
+    simhash,
+    toxicity,
+    warc,
+)
 from orderlake.sources.tables import new_run_folder, read_table
 
 TOXIC_FROM = 0.3
@@ -104,3 +115,12 @@ def web_archives(spark: SparkSession, root: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark passages, with the items found in each."""
     return decontaminate.benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats in strings of 400 bytes, and a checksum of the rest."""
+    found = repeats.remove_repeats(read_table(spark, root, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
