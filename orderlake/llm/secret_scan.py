@@ -53,14 +53,15 @@ def _located(text: Column, found: Column, kind: int) -> Column:
     )
 
 
-def find_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, base, tokens): spans of the three patterns, and possible keys outside them."""
+def find_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """(row, base, tokens): all columns of ``docs``, spans of the three patterns, and possible keys outside them."""
 
     def all_of(pattern: str) -> Column:
         return F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
 
     found = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")
+        F.struct(*docs.columns).alias("row"),
+        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")
     ).select("*", *(all_of(p).alias(k) for p, k in ((ASSIGN, "assign"), (ACCESS, "access"), (HEX, "hex"), (TOKEN, "token"))))
     text = F.col("text")
     assigned = F.filter(
@@ -68,11 +69,11 @@ def find_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         lambda span: F.length(F.regexp_extract(span["value"], ASSIGN, 2)) >= LEAST_ASSIGNED,
     )
     base = F.array_sort(F.concat(assigned, _located(text, F.col("access"), 1), _located(text, F.col("hex"), 2)))
-    placed = found.select("doc_id", base.alias("base"), _located(text, F.col("token"), 3).alias("tokens"))
+    placed = found.select("row", base.alias("base"), _located(text, F.col("token"), 3).alias("tokens"))
     outside = F.filter(
         "tokens", lambda t: ~F.exists("base", lambda span: (span["start"] < t["end"]) & (t["start"] < span["end"]))
     )
-    return placed.select("doc_id", "base", F.when(F.size("base") > 0, outside).otherwise(F.col("tokens")).alias("tokens"))
+    return placed.select("row", "base", F.when(F.size("base") > 0, outside).otherwise(F.col("tokens")).alias("tokens"))
 
 
 def _codes(value: Column) -> Column:
@@ -142,7 +143,13 @@ def scan_secrets(
     Null and empty texts have no spans. Repeated rows and rows with a null id
     each get their row. An empty table gives no rows. Other columns are ignored.
     """
-    found = materialize(find_spans(docs, id_column, text_column), f"{new_run_folder(docs.sparkSession, 'secrets')}/spans")
+    found = find_spans(docs, text_column).withColumn("row", F.struct(F.col("row")[id_column].cast("long").alias("doc_id")))
+    return _with_random(found, samples, least_ratio).select("row.doc_id", "spans")
+
+
+def _with_random(found: DataFrame, samples: DataFrame | None, least_ratio: float) -> DataFrame:
+    """Store what was found, train the models and add ``spans``."""
+    found = materialize(found, f"{new_run_folder(found.sparkSession, 'secrets')}/spans")
     if samples is None:
         secret = F.regexp_extract(F.col("span.value"), r"([A-Za-z0-9+/_=-]+)\z", 1)
         samples = (
@@ -152,7 +159,17 @@ def scan_secrets(
         )
     ratios = train(samples)
     random = F.filter("tokens", lambda token: likelihood_ratio(token["value"], ratios) >= least_ratio)
-    return found.select("doc_id", F.array_sort(F.concat("base", random)).alias("spans"))
+    return found.withColumn("spans", F.array_sort(F.concat("base", random)))
+
+
+def redact_secrets(docs: DataFrame, least_ratio: float = 10.0, text_column: str = "text") -> DataFrame:
+    """All rows and columns of ``docs``, with every secret in the texts replaced by ``[secret]``.
+
+    Finds what ``scan_secrets`` finds. Null texts stay null.
+    """
+    rows = _with_random(find_spans(docs, text_column), None, least_ratio)
+    text = masked(F.col("row")[text_column], F.col("spans"))
+    return rows.select(*((text if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def span_list(spans: Column) -> Column:
