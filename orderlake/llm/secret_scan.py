@@ -81,7 +81,7 @@ def _codes(value: Column) -> Column:
     return F.transform(F.split(F.concat(F.lit("^"), value), ""), lambda char: F.ascii(char) - _FIRST)
 
 
-def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def train(samples: DataFrame, smoothing: float = 0.5, weight: float = 10.0) -> list[float]:
     """Log-likelihood ratios of each character after each other, from ``samples`` (value, secret).
 
     ``value`` holds characters of ``TOKEN`` only; ``secret`` says whether it is a
@@ -100,15 +100,18 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
         .agg(F.count_if("secret").alias("random"), F.count_if(~F.col("secret")).alias("written"))
         .collect()
     )
-    counts = {row["pair"]: (row["random"], row["written"]) for row in rows}
-    ratios = [0.0] * (_SPAN * _SPAN)
-    for before in range(_SPAN):
-        after = range(before * _SPAN, (before + 1) * _SPAN)
-        seen = [sum(counts.get(pair, (0, 0))[kind] for pair in after) + smoothing * _SPAN for kind in (0, 1)]
-        for pair in after:
-            random, written = (n + smoothing for n in counts.get(pair, (0, 0)))
-            ratios[pair] = math.log(random / seen[0]) - math.log(written / seen[1])
-    return ratios
+    logs = []
+    for kind in ("random", "written"):
+        counts = [[0] * _SPAN for _ in range(_SPAN)]
+        for row in rows:
+            counts[row["pair"] // _SPAN][row["pair"] % _SPAN] = row[kind]
+        single = [sum(column) + smoothing for column in zip(*counts)]
+        share = [n / sum(single) for n in single]
+        # what a character follows is drawn towards how often it occurs at all
+        logs.append(
+            [math.log((n + weight * share[i]) / (sum(own) + weight)) for own in counts for i, n in enumerate(own)]
+        )
+    return [random - written for random, written in zip(*logs)]
 
 
 def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
