@@ -76,7 +76,7 @@ def customer_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the month's customers into the stored table and publish the merged table."""
     merged = customers.upsert_customers(order_landing(spark, root), read_table(spark, root, "customer_snapshot"))
     business = new_run_folder(spark, "business-customers")
-    db = catalog.create_database(spark)
+    db = catalog.new_database(spark)
     return zones.publish_table(spark, merged, business, f"{db}.business_customers_merged")
 
 
@@ -159,13 +159,13 @@ def schema_evolve(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_folder(spark, "raw-evolved")
     # the raw bodies are read once: records land as compact JSON lines, and the found
     # schema is taken from those lines (one object per line, broken bodies already gone)
-    documents.record_lines(files).write.mode("errorifexists").partitionBy("day").text(f"{base}/raw/orders")
+    zones.land_json(documents.record_lines(files).withColumnRenamed("value", "document"), f"{base}/raw/orders")
     lines = spark.read.text(f"{base}/raw/orders").select(F.col("value").alias("body"))
     merged = catalog.merged_fields(documents.found_schema(lines), registered)
     merged.write.mode("errorifexists").parquet(f"{base}/merged_fields")
     merged = spark.read.parquet(f"{base}/merged_fields")
     schema = catalog.evolved_schema(merged, registered)
-    db = catalog.create_database(spark)
+    db = catalog.new_database(spark)
     catalog.register_json_table(spark, db, "raw_orders", f"{base}/raw/orders", schema, partition_column="day")
     return merged
 
@@ -425,7 +425,7 @@ def query_registered_tables(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_folder(spark, "zones")
     path = f"{base}/trusted/orders"
     staged = zones.write_trusted(order_landing(spark, root), path)
-    db = catalog.create_database(spark)
+    db = catalog.new_database(spark)
     name = catalog.register_parquet_table(spark, db, "trusted_orders", path, staged.schema, ["date_partition"])
     return spark.sql(
         f"SELECT order_id, customer_info.customer_id AS customer_id, order_total, order_created_at "
@@ -444,7 +444,7 @@ def register_zone_tables(spark: SparkSession, root: str) -> DataFrame:
     zones.land_json(raw_docs, raw_root)
     staged = zones.write_trusted(landing, trusted_path)
     customers.distinct_customers(landing).write.mode("overwrite").parquet(business_path)
-    db = catalog.create_database(spark)
+    db = catalog.new_database(spark)
     raw = catalog.register_json_table(spark, db, "raw_orders", raw_root, partition_column="day")
     trusted = catalog.register_parquet_table(spark, db, "trusted_orders", trusted_path, staged.schema, ["date_partition"])
     business = catalog.register_parquet_table(spark, db, "business_customers", business_path)

@@ -27,14 +27,18 @@ def approx_distinct(c, lg_k: int = HLL_LG_K):
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("double")
 
 
-def distinct_customers_by_day(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Per creation day: exact rows with a customer id, and an estimate of distinct customer ids."""
+def distinct_customers_by_day(orders: DataFrame, error: float = 0.01) -> DataFrame:
+    """Per creation day: exact rows with a customer id, and an estimate of distinct customer ids.
+
+    ``error`` is the relative standard deviation. The registers behind this
+    estimate keep maxima, so it is the same for any order and layout of the rows.
+    """
     rows = orders.select(
         creation_date("order_created_at").alias("day"), F.col("customer_info.customer_id").alias("customer_id")
     ).filter(F.col("day").isNotNull() & F.col("customer_id").isNotNull())
     return rows.groupBy("day").agg(
         F.count("*").alias("rows"),
-        approx_distinct(F.col("customer_id"), lg_k).alias("approx_customers"),
+        F.approx_count_distinct("customer_id", error).cast("double").alias("approx_customers"),
     )
 
 

@@ -1,21 +1,17 @@
 """Connected clusters of customer ids that share a phone or a card.
 
 The links form a bipartite graph of customer ids and link keys (normalized
-phone, exact card number). Components are found by min-label propagation on
-that graph: every key takes the smallest label of its ids, every id the
-smallest label of its keys, until no label changes. Each round is two
-aggregations over the distinct edges, so a phone shared by very many ids is
-combined map-side rather than collected in one place. Labels are written to
-shared storage every round, keeping the plan (and recovery after a lost
-executor) short.
+phone, exact card number), so a phone shared by very many ids costs one link per
+id, not one per pair. Its connected components are the clusters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.keys import phone_key
+from orderlake.operators.components import connected_components
 from orderlake.sources.tables import materialize, new_run_folder
 
 
@@ -37,41 +33,21 @@ def link_edges(orders: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """(customer_id, label) where label is the smallest id of the id's component.
 
-    Ids are compared as strings, i.e. in code-point order. Each round joins
-    the edges with the current labels once, takes the smallest label per link,
-    then the smallest label per id over its links; a round that lowers no
-    label ends the loop. The edges and every round's labels are written to a
-    run folder in shared storage, so each round starts from files.
+    Ids are compared as strings, i.e. in code-point order. A leading digit puts
+    all ids before all link keys, so that the smallest node is an id.
     """
-    spark = edges.sparkSession
-    run = new_run_folder(spark, "clusters")
-    edges = materialize(edges, f"{run}/edges")
-    labels = edges.groupBy("customer_id").agg(F.min("customer_id").alias("label"))
-    for i in range(max_rounds):
-        tagged = edges.join(labels, "customer_id")
-        per_link = tagged.groupBy("link").agg(F.min("label").alias("link_label"))
-        proposed = (
-            tagged.join(per_link, "link")
-            .groupBy("customer_id")
-            .agg(F.min("link_label").alias("label"), F.max("label").alias("old_label"))
-        )
-        # the number of lowered labels is observed while the round is written, not by another job
-        lowered = Observation(f"lowered-{i}")
-        counted = proposed.observe(lowered, F.count_if(F.col("label") < F.col("old_label")).alias("n"))
-        updated = materialize(counted, f"{run}/labels-{i}")
-        changed = lowered.get["n"]
-        labels = updated.select("customer_id", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"customer clusters did not converge in {max_rounds} rounds")
+    nodes = edges.select(F.concat(F.lit("0"), "customer_id").alias("src"), F.concat(F.lit("1"), "link").alias("dst"))
+    components = connected_components(nodes).filter(F.col("node").startswith("0"))
+    return components.select(F.expr("substring(node, 2)").alias("customer_id"), F.expr("substring(component, 2)").alias("label"))
 
 
-def identity_clusters(orders: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(orders: DataFrame) -> DataFrame:
     """Customer ids in clusters of two or more: (customer_id, cluster_id, cluster_size)."""
-    labels = connected_labels(link_edges(orders), max_rounds)
+    run = new_run_folder(orders.sparkSession, "clusters")
+    labels = materialize(connected_labels(link_edges(orders)), f"{run}/labels")
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
     return (
         labels.join(sizes.filter(F.col("cluster_size") >= 2), "label")

@@ -10,6 +10,8 @@ pass over the documents (see :func:`orderlake.sources.documents.found_schema`).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from orderlake.functions.keys import duckdb_folder_day, folder_day
 from orderlake.functions.timeparse import creation_day, duckdb_creation_day
 from orderlake.sources.documents import FOUND_SCHEMA_SQL
+from orderlake.sources.tables import list_folders
 
 
 DEFAULT_DATABASE = "order_zones"
@@ -26,6 +29,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def new_database(spark: SparkSession) -> str:
+    """A fresh database for one run, so that runs over different data never share a table."""
+    return create_database(spark, f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}")
+
+
 def create_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
     """Create the zones' database; names use underscores (hyphens are not valid identifiers)."""
     if "-" in database:
@@ -61,12 +69,9 @@ def register_json_table(
     """Register a JSON zone with one partition per day folder.
 
     Without a schema, one distributed inference pass over every file gives
-    the table schema. Day folders are found from the files' own paths (a
-    small list, one entry per folder) and added with explicit locations, so
-    both ``day=<day>`` and bare ``<day>`` folders work.
+    the table schema. Day folders are listed by the file system and added in
+    one statement with explicit locations, so both ``day=<day>`` and bare ``<day>`` folders work.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(root).select(F.col("_metadata.file_path").alias("p"))
-    folders = files.select(F.regexp_extract("p", r"^(.*)/[^/]+$", 1).alias("folder")).distinct()
     if schema is None:
         schema = spark.read.option("recursiveFileLookup", "true").json(root).schema
     schema = T.StructType([f for f in schema.fields if f.name != partition_column])
@@ -77,14 +82,12 @@ def register_json_table(
         f"CREATE TABLE {name} ({cols}, {_quote(partition_column)} string) USING json "
         f"PARTITIONED BY ({_quote(partition_column)}) LOCATION '{root}'"
     )
-    # one row per day folder: bounded by the number of days, not by the data
-    for row in folders.collect():
-        folder = row["folder"]
-        leaf = folder.rstrip("/").rsplit("/", 1)[-1]
-        day = leaf.split("=", 1)[1] if "=" in leaf else leaf
-        spark.sql(
-            f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({_quote(partition_column)}='{day}') LOCATION '{folder}'"
-        )
+    parts = []
+    for folder in list_folders(spark, root):
+        day = folder.rpartition("/")[2].rpartition("=")[2]
+        parts.append(f"PARTITION ({_quote(partition_column)}='{day}') LOCATION '{folder}'")
+    if parts:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(parts)}")
     return f"{database}.{table}"
 
 

@@ -28,7 +28,7 @@ from orderlake.operators.quality import (
     validate,
 )
 from orderlake.schemas import RECORD_FIELDS
-from orderlake.sources.tables import read_parquet, write_parquet
+from orderlake.sources.tables import name_bare_folders, read_parquet, write_parquet
 
 
 @dataclass
@@ -112,7 +112,8 @@ def reprocess_days(orders: DataFrame, trusted_path: str, days: list[str]) -> Dat
 
     Rows are chosen by creation day, whatever folder or landing time they came
     from. The partition filter is a literal list, and the overwrite is
-    dynamic, so every other existing day folder is left as it is.
+    dynamic, so every other existing day folder is left as it is. A day that
+    has no rows any more is overwritten by an empty partition.
     """
     staged = with_date_partition(orders).filter(F.col("date_partition").isin(*days))
     (
@@ -122,6 +123,10 @@ def reprocess_days(orders: DataFrame, trusted_path: str, days: list[str]) -> Dat
         .partitionBy("date_partition")
         .parquet(trusted_path)
     )
+    held = {row["date_partition"] for row in staged.select("date_partition").distinct().collect()}
+    for day in sorted(set(days) - held):
+        empty = staged.drop("date_partition").limit(0)
+        empty.write.mode("overwrite").parquet(f"{trusted_path.rstrip('/')}/date_partition={day}")
     return staged
 
 
@@ -191,10 +196,11 @@ def landing_manifest(orders: DataFrame) -> DataFrame:
 
 
 def land_json(docs: DataFrame, raw_root: str, day_col: str = "day", max_records_per_file: int = 100_000) -> None:
-    """Write documents as UTF-8 JSON lines, one folder per day, under ``raw_root``.
+    """Write documents as UTF-8 JSON lines, one bare folder ``<day>`` per day, under ``raw_root``.
 
     The data is rebalanced on the day first, so a busy day is split over
-    several tasks and files instead of one.
+    several tasks and files instead of one. Spark names the folders
+    ``<column>=<day>``; they are renamed once all files are complete.
     """
     (
         docs.select(day_col, "document")
@@ -204,6 +210,7 @@ def land_json(docs: DataFrame, raw_root: str, day_col: str = "day", max_records_
         .partitionBy(day_col)
         .text(raw_root)
     )
+    name_bare_folders(docs.sparkSession, raw_root, day_col)
 
 
 def compact_raw_zone(orders: DataFrame, compacted_root: str, max_records_per_file: int = 100_000) -> DataFrame:
@@ -220,6 +227,7 @@ def compact_raw_zone(orders: DataFrame, compacted_root: str, max_records_per_fil
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .option("ignoreNullFields", "false")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")  # the default drops microseconds
         .partitionBy("folder_day")
         .json(compacted_root)
     )

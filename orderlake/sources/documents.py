@@ -1,8 +1,8 @@
 """Raw JSON documents held as text, one row per landed file.
 
 A landed file may hold one order object, a pretty-printed object, a top-level
-array of orders, or broken text. Each body is parsed once with
-``try_parse_json`` into a VARIANT, which never fails: broken text gives NULL.
+array of orders, or broken text. Bodies are parsed with ``try_parse_json`` into
+a VARIANT, which never fails: broken text gives NULL.
 Records are then taken out of the variant with strict JSON types, so a quoted
 number stays out of the integer ``order_total`` and a number never becomes
 text. All of it runs as JVM expressions, row by row, with no shuffle.
@@ -64,10 +64,17 @@ def record_columns(element: Column, schema: T.StructType = ORDER_SCHEMA) -> list
 def parse_bodies(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (VARIANT, NULL when the text is not valid JSON) and ``layout``.
 
-    ``layout`` is 'object', 'array', 'scalar' or 'invalid'.
+    ``layout`` is 'object', 'array', 'scalar' or 'invalid'. The parser stops
+    after the first JSON value, so a body counts as valid only if it can stand
+    both in an array and in an object: text after the value breaks one of them.
+    Of a key that an object repeats, the last value counts.
     """
-    doc = F.try_parse_json(F.col(body))
-    parsed = files.withColumn("doc", doc)
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(body)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    single = F.get(F.try_variant_get(in_array, "$", "array<variant>"), F.lit(0))
+    parsed = files.withColumn("doc", F.when(in_object.isNotNull(), single))
     layout = (
         F.when(F.col("doc").isNull(), F.lit("invalid"))
         .when(is_object(F.col("doc")), F.lit("object"))
@@ -152,14 +159,23 @@ def _members(v: Column) -> Column:
     return F.coalesce(entries, empty)
 
 
-def member_types(files: DataFrame, max_depth: int = 3) -> DataFrame:
+def _levels(records: DataFrame) -> int:
+    """How deep objects are nested in the records: the deepest brackets of their merged schema."""
+    merged = records.agg(F.schema_of_variant_agg("element")).first()[0] or ""
+    depth = deepest = 0
+    for char in merged:
+        depth += (char == "<") - (char == ">")
+        deepest = max(deepest, depth)
+    return max(1, deepest)
+
+
+def member_types(files: DataFrame) -> DataFrame:
     """Every member path found in the records of readable bodies, with the JSON type of each value.
 
     Returns (field_path, value_type) rows, one per occurrence, where
     ``value_type`` is 'object', 'integer', 'string', 'null' or 'other'. Objects
-    are walked ``max_depth`` levels deep, all levels built as one array per
-    record with higher-order functions, so the files are scanned once. Broken
-    bodies contribute nothing.
+    are walked as deep as they go: one pass finds the depth, and another builds
+    all levels as one array per record. Broken bodies contribute nothing.
     """
     parsed = parse_bodies(files).filter(F.col("layout").isin("object", "array"))
     records = explode_records(parsed, []).filter(is_object(F.col("element")))
@@ -167,7 +183,7 @@ def member_types(files: DataFrame, max_depth: int = 3) -> DataFrame:
         _members(F.col("element")), lambda e: F.struct(e["key"].alias("path"), e["value"].alias("value"))
     )
     levels = [level]
-    for _ in range(max_depth - 1):
+    for _ in range(_levels(records) - 1):
         level = F.flatten(
             F.transform(
                 level,
@@ -195,7 +211,8 @@ def found_schema(files: DataFrame) -> DataFrame:
 
     A leaf is 'bigint' when every non-null value is a JSON integer, and 'string'
     when values are text, mixed, or only nulls. A path that holds an object in
-    some record is a struct, not a leaf, so a null struct adds no leaf. The
+    some records is a leaf only if others hold a value there, which mixes it; a
+    null struct adds no leaf. The
     per-path counters are combined map-side, so only one small row per path
     and task is shuffled.
     """
@@ -204,8 +221,8 @@ def found_schema(files: DataFrame) -> DataFrame:
         F.count_if(~F.col("value_type").isin("null", "object")).alias("values"),
         F.count_if(F.col("value_type") == "integer").alias("integers"),
     )
-    leaves = per_path.filter(F.col("objects") == 0)
-    found_type = F.when((F.col("values") > 0) & (F.col("values") == F.col("integers")), "bigint").otherwise("string")
+    leaves = per_path.filter((F.col("objects") == 0) | (F.col("values") > 0))
+    found_type = F.when((F.col("objects") == 0) & (F.col("values") > 0) & (F.col("values") == F.col("integers")), "bigint").otherwise("string")
     return leaves.select("field_path", found_type.alias("found_type"))
 
 

@@ -25,32 +25,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's parallelism when the scan yields fewer splits.
-
-    A single unsplittable file (one Parquet row group, one compressed JSON
-    file) scans in one task, and every map-side step after it would run in that
-    one task too. Large inputs already have many more splits than cores, and
-    are returned unchanged.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)
-
-
 def order_landing(spark: SparkSession, root: str) -> DataFrame:
     """Landed raw order records with their landing file and time."""
-    return spread_small_input(read_table(spark, root, "order_landing"))
+    return read_table(spark, root, "order_landing")
 
 
 def order_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed raw documents, one row per file."""
-    return spread_small_input(read_table(spark, root, "order_files"))
+    return read_table(spark, root, "order_files")
 
 
 def read_parquet(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
@@ -111,10 +93,32 @@ def write_parquet(
     writer.parquet(path)
 
 
+def _folders(spark: SparkSession, root: str):
+    """The file system of ``root`` and the folders in it, without hidden ones."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in system.listStatus(path) if status.isDirectory()]
+    return system, [folder for folder in found if not folder.getName().startswith(("_", "."))]
+
+
+def list_folders(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the folders right under ``root``, from the file system alone."""
+    return sorted(folder.toString() for folder in _folders(spark, root)[1])
+
+
+def name_bare_folders(spark: SparkSession, root: str, column: str) -> None:
+    """Rename the partition folders ``<column>=<value>`` just written under ``root`` to ``<value>``."""
+    system, folders = _folders(spark, root)
+    for folder in folders:
+        name = folder.getName()
+        if name.startswith(f"{column}="):
+            system.rename(folder, spark._jvm.org.apache.hadoop.fs.Path(folder.getParent(), name.partition("=")[2]))
+
+
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: the cluster's ``spark.checkpoint.dir``.
+    """Shared folder for job outputs: the cluster's ``spark.checkpoint.dir``, or else its warehouse.
 
-    On a cluster this names storage every executor can reach; a machine-local
+    On a cluster both name storage every executor can reach; a machine-local
     folder would lose data with its executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
@@ -123,9 +127,7 @@ def work_root(spark: SparkSession) -> str:
             base = spark.sparkContext.getCheckpointDir()
         except Exception:  # sessions without a SparkContext (Spark Connect) rely on the setting
             base = None
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return base.rstrip("/")
+    return (base or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

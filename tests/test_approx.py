@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from builders import landing_df, order
 from orderlake.functions import creation_date
 from orderlake.operators import approx
 from orderlake.sources.tables import order_landing
@@ -58,3 +59,12 @@ def test_column_cardinality_within_five_percent(spark, sf01):
     for path in ("order_id", "customer_info.customer_id", "delivery_address.street", "order_total"):
         exact = orders.select(F.count_distinct(F.col(path))).first()[0]
         assert abs(got[path] - exact) <= 0.05 * exact, path
+
+
+def test_distinct_customers_do_not_depend_on_row_order(spark):
+    rows = [order(customer=(f"c-{i}", None, None)) for i in range(20_000)]
+    found = {
+        approx.distinct_customers_by_day(landing_df(spark, some).coalesce(tasks)).first()["approx_customers"]
+        for some, tasks in ((rows, 1), (rows[::-1], 1), (rows, 7))
+    }
+    assert len(found) == 1

@@ -109,3 +109,15 @@ def test_registered_ddl_nests_struct_fields(spark):
     spark.sql("DROP TABLE IF EXISTS ddl_check.trusted_orders")
     spark.sql(ddl)
     assert [f.name for f in spark.table("ddl_check.trusted_orders").schema.fields] == ["order_id", "customer_info", "date_partition"]
+
+
+def test_registrations_of_two_folders_do_not_mix(spark, sf001, sf01):
+    from orderlake import jobs
+
+    small, large = jobs.query_registered_tables(spark, sf001), jobs.query_registered_tables(spark, sf01)
+    assert 0 < small.count() < large.count()
+    counts = jobs.register_zone_tables(spark, sf001)
+    jobs.register_zone_tables(spark, sf01)
+    total = spark.read.parquet(f"{sf001}/order_landing.parquet").count()
+    per_table = {r["table_name"]: r["n"] for r in counts.groupBy("table_name").agg({"row_count": "sum"}).toDF("table_name", "n").collect()}
+    assert per_table["raw_orders"] == per_table["trusted_orders"] == total

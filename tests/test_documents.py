@@ -90,3 +90,20 @@ def test_found_schema_and_drift(spark):
     merged = {r["field_path"]: (r["data_type"], r["origin"]) for r in merged_fields(documents.found_schema(files), registered).collect()}
     assert merged["order_total"] == ("string", "both") and merged["payment_info.installments"] == ("bigint", "registered")
     assert merged["channel"] == ("string", "found")
+
+
+def test_text_after_the_first_value_makes_a_body_unreadable(spark):
+    """Made-up bodies: text after the value breaks a file, a repeated key does not."""
+    bad = ['{"order_id":"a"}{"order_id":"b"}', '{"order_id":"a"}\n{"order_id":"b"}', '[{"order_id":"a"}] x', '1],[2', '1}{"a":1']
+    good = ['{"order_id":"a","order_id":"b"}', ' [{"order_id":"c"}]\n']
+    files = _files(spark, bad + good)
+    rows = documents.scan_documents(files).orderBy("file_path").collect()
+    assert [(r["order_id"], r["corrupt"]) for r in rows] == [(None, True)] * len(bad) + [("b", False), ("c", False)]
+    reasons = {r["body"]: r["reason"] for r in documents.classify_bodies(files).collect()}
+    assert all(reasons[body] == "invalid_json" for body in bad) and all(reasons[body] is None for body in good)
+
+
+def test_leaves_are_found_at_any_depth(spark):
+    files = _files(spark, ['{"a":{"b":{"c":{"d":{"e":{"f":1}}}}},"m":"text"}', '{"a":null,"m":{"n":2}}'])
+    found = {r["field_path"]: r["found_type"] for r in documents.found_schema(files).collect()}
+    assert found == {"a.b.c.d.e.f": "bigint", "m": "string", "m.n": "bigint"}

@@ -37,18 +37,6 @@ def test_batch_jobs_stay_on_the_jvm(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
 
 
-def test_spreading_only_touches_scans_with_few_splits(spark):
-    from orderlake.sources.tables import spread_small_input
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_small_input(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_small_input(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-
-
 def test_command_line_runs_a_job(spark, sf001, work, capsys):
     from orderlake.__main__ import available_jobs, main
 

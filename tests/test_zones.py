@@ -190,3 +190,18 @@ def test_compaction_caps_records_per_file(spark, work):
     files = glob.glob(_local(f"{work}/raw") + "/folder_day=2023-05-01/*.json")
     sizes = sorted(sum(1 for _ in open(p, encoding="utf-8")) for p in files)
     assert sum(sizes) == 7 and max(sizes) <= 2
+
+
+def test_compaction_keeps_microseconds(spark, work):
+    landed = dt.datetime(2023, 5, 2, 1, 2, 3, 123456, tzinfo=dt.timezone.utc)
+    zones.compact_raw_zone(landing_df(spark, [order("o-1", landed=landed)]), f"{work}/raw")
+    assert spark.read.json(f"{work}/raw").selectExpr("cast(landed_at as timestamp)").first()[0].microsecond == 123456
+
+
+def test_reprocessing_empties_a_day_that_lost_its_rows(spark, work):
+    days = ["2023-05-01", "2023-05-02", "2023-05-03"]
+    rows = [order(f"o-{day}", created=f"{day} 10:00:00") for day in days]
+    zones.write_trusted(landing_df(spark, rows), f"{work}/orders")
+    zones.reprocess_days(landing_df(spark, rows[:1]), f"{work}/orders", days[:2])
+    left = spark.read.parquet(f"{work}/orders").select("order_id").collect()
+    assert sorted(r[0] for r in left) == ["o-2023-05-01", "o-2023-05-03"]
