@@ -16,13 +16,9 @@ replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlake.functions.timeparse import creation_day, creation_micros, utc_date
 from orderlake.schemas import LANDING_SCHEMA
@@ -90,56 +86,37 @@ def trusted_day_summary(spark: SparkSession, trusted_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- first arrivals
 
 
-FIRST_ARRIVAL_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-    ]
-)
-SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Pass on only the first copy of each non-null order id, across batches and restarts.
+    """The earliest landed copy of each non-null order id, kept per id in the state store."""
+    keyed = stream.filter(F.col("order_id").isNotNull())
+    return keyed.groupBy("order_id").agg(F.min(F.struct("landed_at", "source_file")).alias("first"))
 
-    The seen ids live in the keyed state store, spread over the shuffle
-    partitions by order id; each micro-batch looks up only its own ids. Within
-    a batch the earliest landed copy of an id wins, so the result does not
-    depend on how files are grouped into batches.
-    """
 
-    # defined here so that it is shipped to the Python workers by value
-    def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if state.exists:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            # most ids arrive once; only repeated ones need ordering
-            rows = rows.sort_values(["landed_at", "source_file"], kind="stable")
-        state.update((True,))
-        yield rows.iloc[:1][["order_id", "source_file", "landed_at"]]
-
-    keyed = stream.filter(F.col("order_id").isNotNull()).select("order_id", "source_file", "landed_at")
-    return keyed.groupBy("order_id").applyInPandasWithState(
-        first_copy, FIRST_ARRIVAL_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def dedupe_to_sink(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Write each micro-batch's ids with their first arrival to ``out_dir/batch_id=<n>`` (idempotent per batch)."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("order_id", "first").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-def dedupe_to_sink(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Write the first arrivals of every order id to a Parquet file sink."""
     writer = (
         first_arrivals(stream)
-        .writeStream.format("parquet")
-        .option("path", out_dir)
+        .writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def deduped_orders(spark: SparkSession, first_dir: str) -> DataFrame:
+    """(order_id, source_file, landed_at) of the first copy of every id seen so far.
+
+    A file that reaches the stream late with an earlier landing time still counts as the first.
+    """
+    seen = spark.read.parquet(first_dir).groupBy("order_id").agg(F.min("first").alias("first"))
+    return seen.select("order_id", "first.source_file", "first.landed_at")
+
+
 # ---------------------------------------------------------------- customer upsert
 
 
@@ -225,8 +202,10 @@ def merged_customers(spark: SparkSession, snapshot: DataFrame, changes_dir: str)
 def _latest_state(spark: SparkSession, state_dir: str, before: int) -> DataFrame | None:
     try:
         states = spark.read.parquet(state_dir)
-    except Exception:  # no batch committed yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no batch committed yet
     prior = states.filter(F.col("batch_id") < before)
     last = prior.agg(F.max("batch_id")).first()[0]
     if last is None:
@@ -245,7 +224,7 @@ def daily_counts_batch(
     one small row per file takes part in that running max. A row is late when
     its creation day ends at or before its file's watermark. The new state
     (cumulative counts per day and the max creation time) is written under
-    ``batch_id``; days the watermark has passed are emitted to ``closed_dir``.
+    ``batch_id``; each day is emitted to ``closed_dir`` once, when the watermark has passed it.
     """
     rows = batch.select(
         "source_file", "landed_at", creation_micros("order_created_at").alias("t")
@@ -255,11 +234,15 @@ def daily_counts_batch(
     if prev is not None:
         prev_max = prev.agg(F.max("max_t")).first()[0]
     per_file = rows.groupBy("landed_at", "source_file").agg(F.max("t").alias("file_max"))
-    # one row per landed file of this batch: a running max in arrival order
-    order = Window.orderBy("landed_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    # a running max over the files in arrival order: within each landing hour, after the max of all earlier hours
+    per_file = per_file.withColumn("hour", F.date_trunc("hour", "landed_at"))
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = per_file.groupBy("hour").agg(F.max("file_max").alias("hour_max"))
+    hours = hours.select("hour", F.max("hour_max").over(before).alias("hours_max"))
+    order = Window.partitionBy("hour").orderBy("landed_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
     seed = F.lit(prev_max).cast("long")
-    earlier = F.max("file_max").over(order)
-    wm = per_file.select(
+    earlier = F.greatest(F.max("file_max").over(order), F.col("hours_max"))
+    wm = per_file.join(hours, "hour").select(
         "landed_at",
         "source_file",
         (F.greatest(earlier, seed) - F.lit(delay_hours * 3_600_000_000)).alias("wm"),
@@ -285,9 +268,13 @@ def daily_counts_batch(
     state = merged.select("d", F.col("counted").cast("long"), F.col("late").cast("long"), F.lit(new_max).cast("long").alias("max_t"))
     state.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
     if new_max is not None:
-        closed = spark.read.parquet(f"{state_dir}/batch_id={batch_id}").filter(
-            (F.col("d") + 1) * DAY_MICROS <= F.lit(new_max - delay_hours * 3_600_000_000)
-        )
+        delay = delay_hours * 3_600_000_000
+        day_end = (F.col("d") + 1) * DAY_MICROS
+        closed = spark.read.parquet(f"{state_dir}/batch_id={batch_id}").filter(day_end <= F.lit(new_max - delay))
+        if prev is not None:
+            # a day that an earlier batch closed was emitted then; one first seen afterwards is emitted now
+            emitted = prev.filter(day_end <= F.lit(prev_max - delay)) if prev_max is not None else prev.limit(0)
+            closed = closed.join(emitted.select("d"), "d", "left_anti")
         closed.select(F.date_from_unix_date(F.col("d").cast("int")).alias("day"), "counted", "late").write.mode(
             "overwrite"
         ).parquet(f"{closed_dir}/batch_id={batch_id}")
@@ -340,7 +327,7 @@ def quality_metrics_result(spark: SparkSession, counters_dir: str, first_arrival
         F.sum("id_rows").alias("id_rows"),
     )
     firsts = (
-        spark.read.schema(FIRST_ARRIVAL_SCHEMA).parquet(first_arrivals_dir)
+        deduped_orders(spark, first_arrivals_dir)
         .groupBy(utc_date("landed_at").alias("landing_day"))
         .agg(F.count("*").alias("first_ids"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from builders import UTC, landing_df, order
 from orderlake.streaming import jobs as sj
 
@@ -31,7 +32,7 @@ def _land(spark, landing, rows):
 
 
 def _results(spark, base, snapshot):
-    first = {r["order_id"]: r["source_file"] for r in spark.read.schema(sj.FIRST_ARRIVAL_SCHEMA).parquet(f"{base}/first").collect()}
+    first = {r["order_id"]: r["source_file"] for r in sj.deduped_orders(spark, f"{base}/first").collect()}
     counts = {str(r["day"]): (r["counted"], r["late"]) for r in sj.daily_counts_result(spark, f"{base}/state").collect()}
     merged = {r["customer_id"]: (r["customer_name"], r["customer_phone_number"]) for r in sj.merged_customers(spark, snapshot, f"{base}/changes").collect()}
     trusted = {r["date_partition"]: (r["rows"], r["files"]) for r in sj.trusted_day_summary(spark, f"{base}/trusted").collect()}
@@ -68,3 +69,11 @@ def test_restart_gives_the_same_result(spark, work):
     assert counts == {"2023-05-01": (1, 2), "2023-05-04": (2, 0), "2023-05-05": (1, 0)}
     assert merged == {"c-1": ("Ana Maria", "9"), "c-2": ("Bia", "2"), "c-3": ("Caio", "3")}
     assert trusted == {"2023-05-01": (3, 3), "2023-05-04": (2, 2), "2023-05-05": (1, 1)}
+    closed = [str(r["day"]) for r in spark.read.parquet(f"{work}/again/closed").collect()]
+    assert closed == ["2023-05-01"]  # emitted once, although later batches see it closed too
+
+
+def test_unreadable_state_is_an_error(spark, work):
+    spark.createDataFrame([("not a table",)], "value string").write.text(f"{work}/state/batch_id=0")
+    with pytest.raises(Exception):
+        sj.daily_counts_batch(spark, landing_df(spark, _arrivals()[0]), 1, f"{work}/state", f"{work}/closed")
