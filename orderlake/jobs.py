@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.timeparse import creation_day
-from orderlake.operators import approx, customers, orders, records, reports
+from orderlake.operators import approx, customers, landing, orders, records, reports
 from orderlake.operators.clusters import identity_clusters
 from orderlake.operators.generate import generate_orders
 from orderlake.operators.quality import (
@@ -30,7 +30,7 @@ from orderlake.operators.quality import (
 )
 from orderlake.plans import catalog, zones
 from orderlake.sources import documents
-from orderlake.sources.tables import new_run_folder, order_files, order_landing, read_table
+from orderlake.sources.tables import materialize, new_run_folder, order_files, order_landing, read_table
 
 # ---------------------------------------------------------------- customers
 
@@ -182,10 +182,13 @@ def derive_date_partition(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_resent_orders(spark: SparkSession, root: str) -> DataFrame:
     """The earliest landed copy of each order id; kept rows are written to the trusted zone."""
-    landing = order_landing(spark, root)
-    trusted = new_run_folder(spark, "trusted-dedupe")
-    zones.write_dedupe(orders.earliest_copies(landing), trusted)
-    return orders.dedupe_orders(landing)
+    base = new_run_folder(spark, "dedupe")
+    kept = materialize(orders.dedupe_orders(order_landing(spark, root)), f"{base}/kept")
+    zones.write_trusted(kept.drop("copies"), f"{base}/trusted/orders")
+    customer, product = F.col("customer_info.customer_id"), F.col("product_info.product_id")
+    return kept.select(
+        "order_id", "source_file", "landed_at", "order_created_at", "order_total", customer, product, "copies"
+    )
 
 
 def repeated_order_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -193,6 +196,21 @@ def repeated_order_ids(spark: SparkSession, root: str) -> DataFrame:
     return orders.repeated_order_ids(order_landing(spark, root))
 
 
+def double_checkout_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders probably placed twice: same customer and product within ten minutes under another id."""
+    return landing.double_checkouts(order_landing(spark, root))
+
+
+def reconcile_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed file against the sender's account of it."""
+    return landing.reconcile_files(order_landing(spark, root), read_table(spark, root, "landing_manifest"))
+
+
+def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The totals paid for each catalog product, with the first day of each."""
+    return reports.price_changes(order_landing(spark, root), read_table(spark, root, "product_catalog"))
+
+
 def misfiled_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders in a raw folder of another day than their creation day."""
     return orders.misfiled_orders(order_landing(spark, root))
@@ -225,7 +243,7 @@ REPROCESS_DAYS = ["2023-05-10", "2023-05-11", "2023-05-12"]
 
 def reprocess_days(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild three day partitions of a trusted zone from all landed rows."""
-    landing = order_landing(spark, root)
+    landed = order_landing(spark, root)
     trusted = f"{new_run_folder(spark, 'trusted-reprocess')}/orders"
     zones.write_trusted(landing, trusted)
     zones.reprocess_days(landing, trusted, REPROCESS_DAYS)
@@ -435,15 +453,15 @@ def query_registered_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def register_zone_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register raw, trusted and business zones and count rows per table and partition by name."""
-    landing = order_landing(spark, root)
+    landed = order_landing(spark, root)
     base = new_run_folder(spark, "zones")
     raw_root, trusted_path, business_path = f"{base}/raw/orders", f"{base}/trusted/orders", f"{base}/business/customers"
     from orderlake.functions.keys import folder_day
 
-    raw_docs = zones.order_documents(landing).withColumn("day", folder_day("source_file"))
+    raw_docs = zones.order_documents(landed).withColumn("day", folder_day("source_file"))
     zones.land_json(raw_docs, raw_root)
-    staged = zones.write_trusted(landing, trusted_path)
-    customers.distinct_customers(landing).write.mode("overwrite").parquet(business_path)
+    staged = zones.write_trusted(landed, trusted_path)
+    customers.distinct_customers(landed).write.mode("overwrite").parquet(business_path)
     db = catalog.new_database(spark)
     raw = catalog.register_json_table(spark, db, "raw_orders", raw_root, partition_column="day")
     trusted = catalog.register_parquet_table(spark, db, "trusted_orders", trusted_path, staged.schema, ["date_partition"])

@@ -35,11 +35,12 @@ def distinct_records(orders: DataFrame) -> DataFrame:
 
 
 def dedupe_orders(orders: DataFrame) -> DataFrame:
-    """One row per non-null order id: the earliest landed copy, with the number of copies.
+    """The earliest landed copy of each non-null order id, with every column and the number of ``copies``.
 
     Earliest is by landing time, then file, then creation text and total (NULL
-    last). It is a min over a struct, a plain aggregate, so repeated ids never
-    gather their rows in one task.
+    last), then customer and product id (NULL first). It is a min over a
+    struct, a plain aggregate, so repeated ids never gather their rows in one
+    task.
     """
     keyed = orders.filter(F.col("order_id").isNotNull()).select(
         "order_id",
@@ -52,38 +53,11 @@ def dedupe_orders(orders: DataFrame) -> DataFrame:
             F.col("order_total"),
             F.col("customer_info.customer_id").alias("customer_id"),
             F.col("product_info.product_id").alias("product_id"),
+            F.struct(*orders.columns).alias("row"),
         ).alias("s"),
     )
     best = keyed.groupBy("order_id").agg(F.min("s").alias("s"), F.count("*").alias("copies"))
-    return best.select(
-        "order_id",
-        "s.source_file",
-        "s.landed_at",
-        "s.order_created_at",
-        "s.order_total",
-        "s.customer_id",
-        "s.product_id",
-        "copies",
-    )
-
-
-def earliest_copies(orders: DataFrame) -> DataFrame:
-    """Full rows of the earliest landed copy of each non-null order id (every column kept)."""
-    cols = orders.columns
-    keyed = orders.filter(F.col("order_id").isNotNull()).select(
-        "order_id",
-        F.struct(
-            F.col("landed_at").alias("_k1"),
-            F.col("source_file").alias("_k2"),
-            F.col("order_created_at").isNull().alias("_k3"),
-            F.col("order_created_at").alias("_k4"),
-            F.col("order_total").isNull().alias("_k5"),
-            F.col("order_total").alias("_k6"),
-            F.struct(*[F.col(c) for c in cols]).alias("row"),
-        ).alias("s"),
-    )
-    best = keyed.groupBy("order_id").agg(F.min("s").alias("s"))
-    return best.select("s.row.*")
+    return best.select("s.row.*", "copies")
 
 
 def repeated_order_ids(orders: DataFrame) -> DataFrame:

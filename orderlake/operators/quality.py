@@ -20,6 +20,7 @@ value checks pass and a row-count check with a positive minimum fails.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.formats import compile_strftime, duckdb_matches_strftime, matches_strftime
 from orderlake.functions.timeparse import duckdb_creation_day
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -251,6 +254,8 @@ def raise_on_failure(report: list[dict], checks: list[Check]) -> list[dict]:
         check = checks[idx - 1]
         if check.enforced and not row["success"]:
             raise QualityGateError(check, idx, row, report)
+        if row["success"]:
+            log.info("check %d passed: %s %s", idx, row["check_name"], row["column_name"] or "")
     return report
 
 

@@ -21,7 +21,7 @@ from orderlake.functions.timeparse import (
     duckdb_creation_micros,
 )
 from orderlake.operators.orders import distinct_records
-from orderlake.schemas import ORDER_LEAVES
+from orderlake.schemas import ORDER_LEAVES, RECORD_FIELDS
 
 
 def _readable_records(orders: DataFrame) -> DataFrame:
@@ -73,12 +73,32 @@ def payment_mix(orders: DataFrame) -> DataFrame:
 
 
 def total_mismatches(orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct records whose total differs from the catalog price of their product."""
-    recs = distinct_records(orders).filter(F.col("order_total").isNotNull())
-    keyed = recs.select("order_id", F.col("product_info.product_id").alias("product_id"), "order_total")
-    joined = keyed.join(catalog.select("product_id", "price"), "product_id", "inner")
-    return joined.filter(F.col("order_total") != F.col("price")).select(
-        "order_id", "product_id", "order_total", "price", (F.col("order_total") - F.col("price")).alias("diff")
+    """Distinct records whose total differs from the catalog price of their product.
+
+    Most totals match, so the price is compared before repeated records are removed.
+    """
+    prices = catalog.select("product_index", F.col("product_id").alias("sold_id"), "price")
+    differing = orders.select(*RECORD_FIELDS).join(
+        prices, (F.col("product_info.product_id") == F.col("sold_id")) & (F.col("order_total") != F.col("price"))
+    )
+    return differing.distinct().select(
+        "order_id", F.col("sold_id").alias("product_id"), "order_total", "price", (F.col("order_total") - F.col("price")).alias("diff")
+    )
+
+
+def price_changes(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every total seen for a catalog product, with its first creation day and its number of distinct records."""
+    sold = orders.filter(F.col("order_total").isNotNull()).join(
+        catalog.select(F.col("product_id").alias("sold_id")), F.col("product_info.product_id") == F.col("sold_id"), "left_semi"
+    )
+    totals = (
+        distinct_records(sold)
+        .groupBy(F.col("product_info.product_id").alias("product_id"), "order_total")
+        .agg(F.min(creation_date("order_created_at")).alias("first_day"), F.count("*").alias("orders"))
+    )
+    products = catalog.select("product_index", "product_id", F.col("price").alias("list_price"))
+    return products.join(totals, "product_id").select(
+        "product_index", "product_id", "list_price", "order_total", "first_day", "orders"
     )
 
 

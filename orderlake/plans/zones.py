@@ -28,7 +28,7 @@ from orderlake.operators.quality import (
     validate,
 )
 from orderlake.schemas import RECORD_FIELDS
-from orderlake.sources.tables import name_bare_folders, read_parquet, write_parquet
+from orderlake.sources.tables import name_bare_folders, read_json, read_parquet, write_parquet
 
 
 @dataclass
@@ -71,6 +71,20 @@ def refine_orders(
     return GateResult(report, True)
 
 
+def refine_folder(
+    spark: SparkSession, raw_path: str, trusted_path: str, business_path: str, min_rows: int = 200, max_rows: int = 7000
+) -> None:
+    """Raw JSON orders to the trusted zone, and from there to the business customer table.
+
+    Reads every JSON file in the day folders under ``raw_path`` and keeps the
+    file's name as ``source_file``. A failed check raises ``QualityGateError``
+    and leaves the data of its zone as it was.
+    """
+    raw = read_json(spark, raw_path, recursive=True).withColumn("source_file", F.col("_metadata.file_path"))
+    refine_orders(raw, trusted_path, min_rows, max_rows)
+    build_customers(spark, trusted_path, business_path)
+
+
 def read_trusted(spark: SparkSession, trusted_path: str) -> DataFrame:
     """Trusted orders with ``date_partition`` as ``yyyy-MM-dd`` text (partition discovery reads it as a date)."""
     df = read_parquet(spark, trusted_path)
@@ -147,11 +161,6 @@ def split_quarantine(orders: DataFrame, trusted_path: str, quarantine_path: str)
     return status
 
 
-def write_dedupe(kept: DataFrame, trusted_path: str) -> None:
-    """Write kept (deduplicated) rows with every column to the trusted zone by creation day."""
-    write_parquet(with_date_partition(kept), trusted_path, partition_by=["date_partition"])
-
-
 def order_documents(orders: DataFrame) -> DataFrame:
     """Each order as one JSON document: the seven record fields in record order, NULLs written out,
     accents and leading zeros as they are."""

@@ -205,3 +205,16 @@ def test_reprocessing_empties_a_day_that_lost_its_rows(spark, work):
     zones.reprocess_days(landing_df(spark, rows[:1]), f"{work}/orders", days[:2])
     left = spark.read.parquet(f"{work}/orders").select("order_id").collect()
     assert sorted(r[0] for r in left) == ["o-2023-05-01", "o-2023-05-03"]
+
+
+def test_raw_folder_is_refined_path_to_path(spark, work):
+    from orderlake.__main__ import main
+
+    rows = [order(f"o-{i}", customer=(f"c-{i}", "Ana", "1"), created=f"2023-05-0{1 + i % 3} 10:00:00") for i in range(210)]
+    docs = zones.order_documents(landing_df(spark, rows)).selectExpr("substring(order_created_at, 1, 10) as day", "document")
+    zones.land_json(docs, f"{work}/raw")
+    for _ in range(2):  # a second run leaves the same rows
+        assert main(["--refine", f"{work}/raw", f"{work}/trusted", f"{work}/business"], spark=spark) == 0
+        trusted = zones.read_trusted(spark, f"{work}/trusted")
+        assert trusted.count() == trusted.filter("source_file like concat('%/raw/', date_partition, '/%')").count() == 210
+        assert spark.read.parquet(f"{work}/business").count() == 210
