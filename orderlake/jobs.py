@@ -160,7 +160,7 @@ def schema_evolve(spark: SparkSession, root: str) -> DataFrame:
     # the raw bodies are read once: records land as compact JSON lines, and the found
     # schema is taken from those lines (one object per line, broken bodies already gone)
     zones.land_json(documents.record_lines(files).withColumnRenamed("value", "document"), f"{base}/raw/orders")
-    lines = spark.read.text(f"{base}/raw/orders").select(F.col("value").alias("body"))
+    lines = spark.read.text(f"{base}/raw/orders", recursiveFileLookup=True).select(F.col("value").alias("body"))
     merged = catalog.merged_fields(documents.found_schema(lines), registered)
     merged.write.mode("errorifexists").parquet(f"{base}/merged_fields")
     merged = spark.read.parquet(f"{base}/merged_fields")
@@ -245,8 +245,8 @@ def reprocess_days(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild three day partitions of a trusted zone from all landed rows."""
     landed = order_landing(spark, root)
     trusted = f"{new_run_folder(spark, 'trusted-reprocess')}/orders"
-    zones.write_trusted(landing, trusted)
-    zones.reprocess_days(landing, trusted, REPROCESS_DAYS)
+    zones.write_trusted(landed, trusted)
+    zones.reprocess_days(landed, trusted, REPROCESS_DAYS)
     return (
         zones.read_trusted(spark, trusted)
         .filter(F.col("date_partition").isin(*REPROCESS_DAYS))
