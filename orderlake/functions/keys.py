@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.schemas import RECORD_FIELDS
 
 
 def _col(c: Column | str) -> Column:
@@ -41,11 +40,6 @@ def folder_day(c: Column | str = "source_file") -> Column:
     return F.when(day != "", day)
 
 
-def record_content() -> list[Column]:
-    """The seven record fields: two rows have the same content when all of them are equal, nulls equal."""
-    return [F.col(f) for f in RECORD_FIELDS]
-
-
 def duckdb_name_key(c: str) -> str:
     return f"nullif(lower(regexp_replace(regexp_replace({c}, '\\s+', ' ', 'g'), '^ | $', '', 'g')), '')"
 

@@ -112,7 +112,3 @@ def duckdb_creation_date(col: str) -> str:
 
 def duckdb_creation_day(col: str) -> str:
     return f"strftime({duckdb_creation_date(col)}, '%Y-%m-%d')"
-
-
-def duckdb_creation_time(col: str) -> str:
-    return f"make_timestamp({duckdb_creation_micros(col)})"

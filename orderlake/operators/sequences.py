@@ -59,50 +59,6 @@ def previous_values(
     return out
 
 
-def running_count(df: DataFrame, key: list[str], bucket: str, order: list[Column], flag: str, out: str) -> DataFrame:
-    """Add ``out``: the number of rows with ``flag`` TRUE up to and including this row, per key in order."""
-    w = Window.partitionBy(*key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_local", F.sum(F.col(flag).cast("long")).over(w))
-    per_bucket = df.groupBy(*key, bucket).agg(F.sum(F.col(flag).cast("long")).alias("_bucket_total"))
-    wb = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*key, bucket, F.coalesce(F.sum("_bucket_total").over(wb), F.lit(0)).alias("_offset"))
-    return (
-        local.join(offsets, on=[*key, bucket], how="left")
-        .withColumn(out, F.col("_local") + F.col("_offset"))
-        .drop("_local", "_offset")
-    )
-
-
-def next_values(
-    df: DataFrame,
-    key: list[str],
-    bucket: str,
-    order: list[Column],
-    values: list[str],
-    prefix: str = "next_",
-) -> DataFrame:
-    """Add ``<prefix><value>``: each value of the next row of the same key in ``order`` (NULL for the last)."""
-    w = Window.partitionBy(*key, bucket).orderBy(*order)
-    with_lead = df.select(
-        "*",
-        *[F.lead(F.col(v)).over(w).alias(f"{prefix}{v}") for v in values],
-        F.row_number().over(w).alias("_pos"),
-        F.count("*").over(Window.partitionBy(*key, bucket)).alias("_n"),
-    )
-    firsts = with_lead.filter(F.col("_pos") == 1).select(*key, bucket, *[F.col(v).alias(f"_first_{v}") for v in values])
-    wb = Window.partitionBy(*key).orderBy(bucket)
-    carried = firsts.select(*key, bucket, *[F.lead(f"_first_{v}").over(wb).alias(f"_carry_{v}") for v in values])
-    joined = with_lead.join(carried, on=[*key, bucket], how="left")
-    last_in_bucket = F.col("_pos") == F.col("_n")
-    return joined.select(
-        *[c for c in with_lead.columns if not c.startswith(prefix) and c not in ("_pos", "_n")],
-        *[
-            F.when(last_in_bucket, F.col(f"_carry_{v}")).otherwise(F.col(f"{prefix}{v}")).alias(f"{prefix}{v}")
-            for v in values
-        ],
-    )
-
-
 def number_and_next(df: DataFrame, key: list[str], bucket: str, order: list[Column], value: str, out: str = "position") -> DataFrame:
     """Add ``out`` (1-based position of the row within its key in ``order``) and ``next_<value>``
     (``value`` of the following row, NULL for the last), from one window per (key, bucket) and one

@@ -83,8 +83,6 @@ ORDER_LEAVES = leaf_paths()
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "customer_phone_number"]
 
-CUSTOMER_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CUSTOMER_COLUMNS])
-
 # Landing metadata carried next to every raw record.
 LANDING_SCHEMA = T.StructType(
     ORDER_SCHEMA.fields

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.sequences import next_values, previous_values, ranked_within, running_count
+from orderlake.operators.sequences import previous_values, ranked_within
 
 
 def _frame(spark, seed=7, n=400):
@@ -16,24 +16,12 @@ def _frame(spark, seed=7, n=400):
     return spark.createDataFrame(rows, "k string, t int, i int, v string").withColumn("bucket", (F.col("t") / 50).cast("int"))
 
 
-def test_previous_next_and_running_count(spark):
+def test_previous_values_cross_buckets(spark):
     df = _frame(spark)
     order = [F.col("t"), F.col("i")]
     w = Window.partitionBy("k").orderBy(*order)
-    expected = {
-        r["i"]: (r["pv"], r["nv"], r["cnt"])
-        for r in df.select(
-            "i",
-            F.lag("v").over(w).alias("pv"),
-            F.lead("t").over(w).alias("nv"),
-            F.sum(F.col("v").isNotNull().cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cnt"),
-        ).collect()
-    }
-    prev = {r["i"]: r["prev_v"] for r in previous_values(df, ["k"], "bucket", order, ["v"]).collect()}
-    nxt = {r["i"]: r["next_t"] for r in next_values(df, ["k"], "bucket", order, ["t"]).collect()}
-    flagged = df.withColumn("f", F.col("v").isNotNull())
-    cnt = {r["i"]: r["c"] for r in running_count(flagged, ["k"], "bucket", order, "f", "c").collect()}
-    assert {i: (prev[i], nxt[i], cnt[i]) for i in prev} == expected
+    expected = {r["i"]: r["v"] for r in df.select("i", F.lag("v").over(w).alias("v")).collect()}
+    assert {r["i"]: r["prev_v"] for r in previous_values(df, ["k"], "bucket", order, ["v"]).collect()} == expected
 
 
 def test_ranked_within_matches_row_number(spark):
