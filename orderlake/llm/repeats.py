@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from orderlake.sources.tables import materialize, new_run_folder
 
 SEED = 16
-INDEXED = 4_000
-INDEX_BYTES = 1_500_000
+INDEXED = 8_000
+INDEX_BYTES = 200_000
 #: Longest part of a text whose anchors are sought at once; places take 24 bits.
 PART = 1 << 22
 
@@ -66,21 +66,47 @@ def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Places of the text's suffixes in order, by doubling the length they are compared by."""
-    padded = np.append(text.astype(np.int64), np.zeros(7, np.int64))
-    key = np.zeros(len(text), np.int64)
+    """Places of the text's suffixes in order.
+
+    The suffixes are sorted by their first seven characters, then again and
+    again by as many of the ranks so found as fit into one number.
+    """
+    size = len(text)
+    padded = np.append(text, np.zeros(7, text.dtype)).astype(np.int64)
+    key = np.zeros(size, np.int64)
     for i in range(7):
-        key = key << 9 | padded[i : i + len(text)]
-    compared = 7
+        key = key << 9 | padded[i : i + size]
+    compared, bits = 7, int(size).bit_length()
     while True:
         order = np.argsort(key)
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.append(1, np.diff(key[order]) != 0))
-        if rank[order[-1]] == len(text) or compared >= len(text):
-            return order
-        key = rank << 32
-        key[:-compared] |= rank[compared:]
-        compared *= 2
+        ordered = key[order]
+        rank = np.empty(size, np.int64)
+        rank[order] = np.cumsum(np.append(1, ordered[1:] != ordered[:-1]))
+        if rank[order[-1]] == size or compared >= size:
+            return order.astype(np.int32)
+        key = rank.copy()
+        for part in range(1, 63 // bits):
+            key <<= bits
+            key[: max(0, size - part * compared)] |= rank[part * compared :]
+        compared *= 63 // bits
+
+
+def shared_lengths(text: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many characters the suffixes at ``own`` and ``other`` have in common."""
+    size = len(text)
+    padded = np.append(text, np.zeros(1, text.dtype))
+    shared = np.zeros(len(own), np.int32)
+    live, width = np.arange(len(own)), 1
+    while len(live):
+        steps = np.arange(width)
+        a = (own[live] + shared[live])[:, None] + steps
+        b = (other[live] + shared[live])[:, None] + steps
+        differs = (padded[np.minimum(a, size)] != padded[np.minimum(b, size)]) | (np.maximum(a, b) >= size)
+        ended = differs.any(axis=1)
+        shared[live] += np.where(ended, differs.argmax(axis=1), width).astype(np.int32)
+        live = live[~ended]
+        width = min(64, width + 1 if width < 8 else 2 * width)  # most end soon, and few go on for long
+    return shared
 
 
 def matching_lengths(text: np.ndarray) -> np.ndarray:
@@ -88,37 +114,30 @@ def matching_lengths(text: np.ndarray) -> np.ndarray:
 
     Built from the ends of the runs of the text's Burrows-Wheeler transform.
     """
+    size = len(text)
     order = suffix_order(text)
     before = np.where(order > 0, text[order - 1], -1)  # nothing stands before the first
-    ends = np.append(np.flatnonzero(before[1:] != before[:-1]) + 1, 0)  # where a run begins, another ends
-    padded = np.append(text, np.zeros(8, text.dtype))
-    longest = np.zeros(len(text), np.int64)
-    places = np.arange(len(text))
+    begins = np.flatnonzero(before[1:] != before[:-1]) + 1  # where a run begins, another ends
+    first, last = order[begins], order[begins - 1]
+    shared = shared_lengths(text, first, last)
+    places = np.arange(size, dtype=np.int32)
+    longest = np.zeros(size, np.int32)
     # the neighbour before a run's first suffix, and the one after a run's last
-    for own, other in ((order[ends], order[ends - 1]), (order[ends - 1], order[ends])):
-        shared = np.zeros(len(own), np.int64)
-        live = np.flatnonzero(ends > 0)
-        while len(live):
-            a, b = own[live] + shared[live], other[live] + shared[live]
-            inside = np.maximum(a, b) < len(text)
-            same = inside & (padded[np.minimum(a, len(text))] == padded[np.minimum(b, len(text))])
-            live = live[same]
-            shared[live] += 1
-        sampled = np.zeros(len(text), np.int64)
-        sampled[own] = own + shared  # where the match ends; it stays the same until the next sample
-        has_sample = np.zeros(len(text), bool)
-        has_sample[own] = True
-        latest = np.maximum.accumulate(np.where(has_sample, places, -1))
-        longest = np.maximum(longest, np.where(latest >= 0, sampled[latest] - places, 0))
+    for sampled, outermost in ((first, order[0]), (last, order[-1])):
+        ends = np.full(size, -1, np.int32)
+        ends[sampled] = sampled + shared  # where the match ends, up to the next sample
+        ends[outermost] = outermost  # no neighbour on this side
+        latest = np.maximum.accumulate(np.where(ends >= 0, places, 0))
+        longest = np.maximum(longest, ends[latest] - places)
     return longest
 
 
 def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, which of its windows occur more than once among all of them."""
-    joined = np.zeros(sum(map(len, texts)) + len(texts), np.int64)
+    joined = np.zeros(sum(map(len, texts)) + len(texts), np.int16)
     begins = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
     for text, begin in zip(texts, begins):
-        joined[begin : begin + len(text)] = np.frombuffer(text, np.uint8).astype(np.int64) + 1  # 0 ends a text
+        joined[begin : begin + len(text)] = np.frombuffer(text, np.uint8).astype(np.int16) + 1  # 0 ends a text
     matched = matching_lengths(joined) >= length
     return [matched[begin : begin + len(text) - length + 1] for text, begin in zip(texts, begins)]
 
