@@ -9,8 +9,13 @@ key, and with ``WALKS * KEYS`` keys per window even passages at the largest
 distance meet their benchmark item with high probability. Candidates are then
 verified by their exact edit distance.
 
-Items are put into classes by length, and the windows of a class have the length
-of its items. Two bitmaps of fixed size keep the work small without losing a
+The longer a window, the further two walks drift apart, so long items are cut into
+short pieces of equal length: one of them has no more than the average share of
+edits and meets its place in the text as a short item would. The exact distance is
+that of the whole item.
+
+Pieces are put into classes by length, and the windows of a class have the length
+of its pieces. Two bitmaps of fixed size keep the work small without losing a
 match: windows that hold too few pairs of neighbouring words from any item to be
 within the distance are not embedded, and keys that no item has are not sent on.
 """
@@ -29,14 +34,16 @@ from orderlake.sources.tables import materialize, new_run_folder
 
 LEAST_WORDS = 5
 WALKS, KEYS, SAMPLED = 12, 5, 3
+#: Items of twice as many words or more are cut into pieces of at least this length.
+PIECE_WORDS = 14
 #: Bits of each bitmap.
 BITMAP = 1 << 22
-_WINDOWS = "id long, at long, size long, keys array<long>, words string"
-_ITEMS = "id long, length long, size long, keys array<long>, words string, pairs array<long>"
+_TEXTS = "text long, id long, words string, hits array<struct<at:long,size:long,key:long>>"
+_ITEMS = "id long, edits long, step long, size long, keys array<long>, words string, pairs array<long>"
 
 
 def class_size(words: int) -> int:
-    """Length of the windows for items of this many words: the next lower step of a scale that grows by a fifth."""
+    """Length of the windows for pieces of this many words: the next lower step of a scale that grows by a fifth."""
     size = LEAST_WORDS
     while max(size + 1, size * 6 // 5) <= words:
         size = max(size + 1, size * 6 // 5)
@@ -109,8 +116,8 @@ def edit_distance_within(item: list[str], text: list[str]) -> tuple[int, int]:
     return best
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """Each item as one window of its class."""
+def _item_pieces(items: DataFrame, similarity: float) -> DataFrame:
+    """Each item with the keys of its pieces one after another; ``edits`` is what the least edited piece may have."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,21 +125,19 @@ def _item_windows(items: DataFrame) -> DataFrame:
             for item, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = (text or "").lower().encode().split()
                 if len(words) >= LEAST_WORDS:
-                    size, tokens = class_size(len(words)), tokens_of(words)
-                    keys = embedding_keys(tokens, np.zeros(1, np.int64), size)[0]
-                    rows.append((item, len(words), size, keys, b" ".join(words).decode(), pair_slots(tokens)))
-            yield _batch(rows, _ITEMS)
+                    pieces = max(1, len(words) // PIECE_WORDS)
+                    step, edits = len(words) // pieces, allowed_edits(len(words), similarity) // pieces
+                    size, tokens = class_size(step), tokens_of(words)
+                    keys = embedding_keys(tokens, np.arange(pieces) * step, size).ravel()
+                    rows.append((item, edits, step, size, keys, b" ".join(words).decode(), pair_slots(tokens)))
+            kinds = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "string": pa.string()}
+            names, types = zip(*(column.split() for column in _ITEMS.split(", ")))
+            columns = zip(*rows) if rows else [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, kind in zip(columns, types)], names=list(names))
 
     return items.mapInArrow(read, _ITEMS)
 
 
-def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "string": pa.string()}
-    names, types = zip(*(column.split() for column in schema.split(", ")))
-    columns = zip(*rows) if rows else [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, kind in zip(columns, types)], names=list(names))
-
-
 def _bitmap(values: DataFrame) -> np.ndarray:
     """The lowest bits of all ``value`` rows as a bitmap; 64 bits come back in a row."""
     slots = values.select(F.col("value").bitwiseAND(BITMAP - 1).alias("slot"))
@@ -147,8 +152,11 @@ def _unpacked(bitmap: np.ndarray) -> np.ndarray:
     return np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
 
 
-def _text_windows(texts: DataFrame, pairs: np.ndarray, keys: np.ndarray, edits: dict[int, int]) -> DataFrame:
-    """The windows of every text that share a key with an item; ``edits`` is by window length."""
+def _marked_texts(texts: DataFrame, pairs: np.ndarray, keys: np.ndarray, edits: dict[int, int]) -> DataFrame:
+    """The texts with windows that share a key with an item, and these keys; ``edits`` is by window length.
+
+    ``text`` numbers the rows at random, as ids may repeat.
+    """
     gap = max(edits, default=0)
     mask = np.int64(BITMAP - 1)
 
@@ -169,6 +177,7 @@ def _text_windows(texts: DataFrame, pairs: np.ndarray, keys: np.ndarray, edits:
             tokens[begin : begin + len(words)] = tokens_of(words)
         held = np.append(0, np.cumsum(known_pairs[pair_slots(tokens)]))
         alikes = np.append(0, np.cumsum(tokens[1:] == tokens[:-1]))
+        hits = []
         for size, most in edits.items():
             # an edit takes two pairs at most
             enough = held[size - 1 :] - held[: 1 - size] >= size - 1 - 2 * most
@@ -180,17 +189,39 @@ def _text_windows(texts: DataFrame, pairs: np.ndarray, keys: np.ndarray, edits:
             for some in np.array_split(starts, len(starts) // 20_000 + 1):
                 found = embedding_keys(tokens, some, size)
                 shared = known_keys[found & mask] & (found != 0)
-                rows = []
-                for i in np.flatnonzero(shared.any(axis=1)):
-                    owner = int(np.searchsorted(begins, some[i], "right")) - 1
-                    at = int(some[i] - begins[owner])
-                    # what an item of this class may cover, with edits on either side
-                    words = split[owner][max(0, at - most) : at + size * 6 // 5 + 1 + 2 * most]
-                    rows.append((ids[owner], at, size, found[i][shared[i]], b" ".join(words).decode()))
-                if rows:
-                    yield _batch(rows, _WINDOWS)
-
-    return texts.mapInArrow(read, _WINDOWS)
+                window, key = np.nonzero(shared)
+                hits.append((some[window], np.full(len(window), size), found[window, key]))
+        if not hits:
+            return
+        at, sizes, found = map(np.concatenate, zip(*hits))
+        owners = np.searchsorted(begins, at, "right") - 1
+        order = np.argsort(owners, kind="stable")
+        marked, firsts = np.unique(owners[order], return_index=True)
+        columns = [pa.array(column[order]) for column in (at - begins[owners], sizes, found)]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.random.default_rng().integers(1 << 63, size=len(marked), dtype=np.int64)),
+                pa.array([ids[owner] for owner in marked], pa.int64()),
+                pa.array([b" ".join(split[owner]).decode() for owner in marked], pa.string()),
+                pa.ListArray.from_arrays(
+                    pa.array(np.append(firsts, len(order)), pa.int32()), pa.StructArray.from_arrays(columns, ["at", "size", "key"])
+                ),
+            ],
+            names=["text", "id", "words", "hits"],
+        )
+
+    return texts.mapInArrow(read, _TEXTS)
+
+
+def covered_stretches(starts: list[int], length: int, edits: int) -> list[tuple[int, int]]:
+    """Where passages of an item may stand, given about where they start; stretches that touch are joined."""
+    stretches: list[tuple[int, int]] = []
+    for start in sorted(starts):
+        first, end = max(0, start - 2 * edits), start + length + 2 * edits
+        if stretches and first <= stretches[-1][1]:
+            first = stretches.pop()[0]
+        stretches.append((first, end))
+    return stretches
 
 
 def benchmark_passages(
@@ -215,32 +246,38 @@ def benchmark_passages(
     """
     run = new_run_folder(docs.sparkSession, "passages")
     items = benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).cast("string").alias("text"))
-    items = materialize(_item_windows(items.filter("id is not null").distinct()), f"{run}/items")
+    items = materialize(_item_pieces(items.filter("id is not null").distinct(), similarity), f"{run}/items")
     pairs, keys = (_bitmap(items.select(F.explode(name).alias("value")).filter("value != 0")) for name in ("pairs", "keys"))
-    longest = items.groupBy("size").agg(F.max("length").alias("words")).collect()
-    edits = {row["size"]: allowed_edits(row["words"], similarity) for row in sorted(longest)}
+    edits = dict(sorted(items.groupBy("size").agg(F.max("edits")).collect()))
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    windows = materialize(_text_windows(texts.filter("id is not null"), pairs, keys, edits), f"{run}/windows")
-    left = windows.select("id", "at", "size", F.explode("keys").alias("key"))
-    right = items.select(F.col("id").alias("item_id"), "size", F.explode("keys").alias("key")).filter("key != 0")
-    met = left.join(right, ["size", "key"]).select("id", "at", "size", "item_id").distinct()
+    texts = materialize(_marked_texts(texts.filter("id is not null"), pairs, keys, edits), f"{run}/texts")
+    pieces = items.select(F.col("id").alias("item_id"), "size", "step", F.posexplode("keys").alias("place", "key")).filter("key != 0")
+    begin = F.col("at") - F.expr(f"place div {WALKS * KEYS}") * F.col("step")
     candidates = (
-        windows.select("id", "at", "size", "words")
-        .join(met, ["id", "at", "size"])
+        texts.select("text", F.inline("hits"))
+        .join(pieces, ["size", "key"])
+        .groupBy("text", "item_id")
+        .agg(F.collect_set(begin).alias("starts"))
         .join(items.select(F.col("id").alias("item_id"), F.col("words").alias("item")), "item_id")
-        .select("id", "item_id", "item", "words")
-        .distinct()
+        .groupBy("text")
+        .agg(F.collect_list(F.struct("item_id", "item", "starts")).alias("items"))
+        .join(texts.select("text", "id", "words"), "text")
+        .select("id", "words", "items")
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, item_id, item, text in zip(*(column.to_pylist() for column in batch.columns)):
-                sought = item.split(" ")
-                distance, _ = edit_distance_within(sought, text.split(" "))
-                if distance <= allowed_edits(len(sought), similarity):
-                    rows.append((doc, item_id, distance, len(sought)))
+            for doc, text, sought in zip(*(column.to_pylist() for column in batch.columns)):
+                words = text.split(" ")
+                for near in sought:
+                    item = near["item"].split(" ")
+                    most = allowed_edits(len(item), similarity)
+                    stretches = covered_stretches(near["starts"], len(item), most)
+                    distance = min(edit_distance_within(item, words[first:end])[0] for first, end in stretches)
+                    if distance <= most:
+                        rows.append((doc, near["item_id"], distance, len(item)))
             columns = zip(*rows) if rows else [()] * 4
             names = ["doc_id", "item_id", "edits", "item_words"]
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names=names)
