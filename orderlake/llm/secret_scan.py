@@ -27,7 +27,8 @@ LEAST_ASSIGNED = 6
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 #: What could be a key or an identifier.
-TOKEN = "[A-Za-z0-9+/_=-]{12,}"
+LEAST_TOKEN = 12
+TOKEN = f"[A-Za-z0-9+/_=-]{{{LEAST_TOKEN},}}"
 
 #: Character codes of a token's characters, with "^" for its start, lie in this range.
 _FIRST, _SPAN = ord("+"), ord("z") - ord("+") + 1
@@ -53,6 +54,23 @@ def _located(text: Column, found: Column, kind: int) -> Column:
     )
 
 
+def _outside(token: Column, spans: Column) -> Column:
+    """The pieces of a token that no span covers, if long enough; ``spans`` are sorted by start."""
+
+    def piece(start: Column, end: Column) -> Column:
+        value = F.substring(token["value"], start - token["start"] + 1, end - start)
+        return F.array(F.struct(start.alias("start"), F.lit(3).alias("kind"), end.alias("end"), value.alias("value")))
+
+    def cut(state: Column, span: Column) -> Column:
+        pieces = F.concat(state["pieces"], piece(state["next"], span["start"]))
+        return F.struct(F.greatest(state["next"], span["end"]).alias("next"), pieces.alias("pieces"))
+
+    touching = F.filter(spans, lambda span: (span["start"] < token["end"]) & (token["start"] < span["end"]))
+    start = F.struct(token["start"].alias("next"), F.array().cast(_SPANS).alias("pieces"))
+    pieces = F.aggregate(touching, start, cut, lambda state: F.concat(state["pieces"], piece(state["next"], token["end"])))
+    return F.filter(pieces, lambda x: x["end"] - x["start"] >= LEAST_TOKEN)
+
+
 def find_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """(row, base, tokens): all columns of ``docs``, spans of the three patterns, and possible keys outside them."""
 
@@ -70,9 +88,7 @@ def find_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
     )
     base = F.array_sort(F.concat(assigned, _located(text, F.col("access"), 1), _located(text, F.col("hex"), 2)))
     placed = found.select("row", base.alias("base"), _located(text, F.col("token"), 3).alias("tokens"))
-    outside = F.filter(
-        "tokens", lambda t: ~F.exists("base", lambda span: (span["start"] < t["end"]) & (t["start"] < span["end"]))
-    )
+    outside = F.flatten(F.transform("tokens", lambda token: _outside(token, F.col("base"))))
     return placed.select("row", "base", F.when(F.size("base") > 0, outside).otherwise(F.col("tokens")).alias("tokens"))
 
 
@@ -137,7 +153,7 @@ def scan_secrets(
 
     Returns (doc_id, spans), spans being an array of (start, kind, end, value)
     sorted by start, then kind: a position in ``KINDS``. Positions count code
-    points; ends are exclusive. Spans of kind ``random`` never touch the others.
+    points; ends are exclusive. Spans of kind ``random`` never overlap the others.
 
     ``samples`` (value, secret) trains the character models. By default the
     strings that the patterns found in ``docs`` are the random ones, and all
