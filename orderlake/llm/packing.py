@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
+#: Texts of more characters are left to ``tokenizers``: ``tiktoken`` fails on white space of a million characters.
+LONG_TEXT = 500_000
 #: How byte-level BPE cuts a text before it merges bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -32,21 +34,31 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-def load_vocabulary(path: str):
+def load_encoder(path: str) -> Callable[[str], list[int]]:
     """A byte-level BPE encoder for a vocabulary file in the JSON format of the ``tokenizers`` library.
 
-    The file's ids must follow its merge order. The ids equal those of that
-    library, with the strings of special tokens read as ordinary text; the
-    merging itself runs in ``tiktoken``, which is some three times faster.
+    The file's ids must follow its merge order. The ids are those of that
+    library without tokens put around a text. Most texts are merged by
+    ``tiktoken``, which is some four times faster; very long ones and those that
+    hold an added token, such as ``<|endoftext|>``, by the library itself.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    added = {token["content"] for token in content["added_tokens"]}
     byte = _byte_of_char()
-    ranks = {bytes(map(byte.get, word)): i for word, i in content["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(map(byte.get, word)): i for word, i in content["model"]["vocab"].items() if word not in added}
+    fast = tiktoken.Encoding("bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = Tokenizer.from_file(path)
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_TEXT or any(token in text for token in added):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -79,13 +91,13 @@ def pack_documents(
         raise ValueError("sequence_length must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encode = _encoder(tokenizer_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):  # bounds the ids held at once
                 part = batch.slice(at, 500)
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4").tobytes()
+                    ids = np.array([*encode(text or ""), end_id], "<u4").tobytes()
                     tokens, start = len(ids) // 4, 0
                     for length in piece_lengths(tokens, sequence_length):
                         rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], tokens))
@@ -99,9 +111,9 @@ def pack_documents(
 
 
 @functools.cache
-def _encoder(path: str):
+def _encoder(path: str) -> Callable[[str], list[int]]:
     """One encoder per worker process; tasks that follow reuse it."""
-    return load_vocabulary(path)
+    return load_encoder(path)
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
