@@ -6,83 +6,100 @@ each vector falls into one. Windows grow in steps, as if all lines were hashed
 anew with wider buckets; a vector that has been met often enough is compared with
 the query exactly. The search ends when enough near vectors are confirmed.
 
-Inner products become distances by scaling all vectors to length 1 at most and
-adding a coordinate that fills them up to length 1.
-
-All vectors are indexed, in blocks of ``block_rows``; every query visits every
-block, and the best of each block are merged. One task holds one block and one
-group of queries.
+Inner products become distances by scaling the vectors of a block to length 1 at
+most and adding a coordinate that fills them up to length 1. Blocks hold vectors of
+similar length, so a few long ones do not push all others together.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm import vectors as stored_vectors
+from orderlake.llm.vectors import Best, Rows
+from orderlake.sources.tables import new_run_folder
+
+#: Sorted values are cut into so many runs of equal size; a window reaches to the borders of its runs.
+_RUNS = 256
+
 
 class CollisionIndex:
-    """Sorted projections of a block of up to 65,536 vectors of length 1 at most."""
+    """Sorted projections of a block of vectors."""
 
     def __init__(self, vectors: np.ndarray, lines: int, width: float, seed: int):
+        lengths = np.sqrt((vectors**2).sum(axis=1))
+        self.longest = lengths.max()
         self.vectors = vectors
-        fill = np.sqrt(np.maximum(0, 1 - (vectors**2).sum(axis=1)))
-        points = np.column_stack([vectors, fill])
+        fill = np.sqrt(np.maximum(0, 1 - (lengths / self.longest) ** 2))
+        points = np.column_stack([vectors / self.longest, fill])
         self.lines = np.random.default_rng(seed).standard_normal((points.shape[1], lines))
         values = (points @ self.lines).T
         order = np.argsort(values, axis=1)
         self.values = np.take_along_axis(values, order, axis=1)
-        # each vector's place in every sorted array: a window is a range of places
-        self.places = np.empty(values.shape, np.uint16)
-        np.put_along_axis(self.places, order, np.arange(len(vectors), dtype=np.uint16)[None, :], axis=1)
+        # each vector's run in every sorted array: a window is a range of runs
+        runs = (np.arange(len(vectors)) * _RUNS // len(vectors)).astype(np.uint8)
+        self.runs = np.empty(values.shape, np.uint8)
+        np.put_along_axis(self.runs, order, runs[None, :], axis=1)
         self.half = width / 2
         # a vector at distance r falls into a window of half width * r on this share of the lines, less some spread
         share = 2 * NormalDist().cdf(self.half) - 1
-        self.threshold = max(1, math.floor(lines * share - 1.3 * math.sqrt(lines * share * (1 - share))))
-
-    def windows(self, queries: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """First place and size of every query's window on each line."""
-        at = (np.column_stack([queries, np.zeros(len(queries))]) @ self.lines).T
-        low = [np.searchsorted(own, x - self.half * radius) for own, x in zip(self.values, at)]
-        high = [np.searchsorted(own, x + self.half * radius, "right") for own, x in zip(self.values, at)]
-        return np.array(low).T, (np.array(high) - np.array(low)).T
-
-    def search(self, queries: np.ndarray, k: int, spare: float, radius: float = 0.9, growth: float = 1.2) -> list[np.ndarray]:
-        """Rows confirmed as candidates of each query of length 1; its ``k`` nearest are very likely among them.
-
-        A query is done when ``k`` candidates lie within the radius that the
-        windows stand for, or when ``spare`` times the block's rows were
-        compared beyond ``k``.
-        """
-        rows = len(self.vectors)
-        found = [np.zeros(0, np.int64)] * len(queries)
-        open_queries = np.arange(len(queries))
-        shifted, met = np.empty_like(self.places), np.empty(self.places.shape, bool)
-        while len(open_queries):
-            low, size = self.windows(queries[open_queries], radius)
-            still = []
-            for number, first, length in zip(open_queries, low, size):
-                # places before the window wrap around to large numbers; a window of all rows leaves none out
-                np.subtract(self.places, first.astype(np.uint16)[:, None], out=shifted)
-                np.less_equal(shifted, (np.maximum(length, 1) - 1).astype(np.uint16)[:, None], out=met)
-                met[length == 0] = False
-                near = np.flatnonzero(np.add.reduce(met.view(np.uint8), axis=0, dtype=np.uint8) >= self.threshold)
-                found[number] = near
-                within = 2 - 2 * (self.vectors[near] @ queries[number]) <= radius**2
-                if within.sum() < k and len(near) < min(rows, k + spare * rows):
-                    still.append(number)
-            open_queries, radius = np.array(still, np.int64), radius * growth
-        return found
-
-
-def _usable(vector: Column, dimension: int) -> Column:
-    """No null or non-finite component, not all zero, and as long as the others."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce((F.size(vector) == dimension) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+        self.threshold = max(1, math.floor(lines * share - math.sqrt(lines * share * (1 - share))))
+
+    def projected(self, queries: np.ndarray) -> np.ndarray:
+        return (np.column_stack([queries, np.zeros(len(queries))]) @ self.lines).T
+
+    def windows(self, places: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First run and number of further runs of every query's window on each line."""
+        rows, reach = len(self.vectors), self.half * radius
+        low = np.array([own.searchsorted(at - reach) for own, at in zip(self.values, places)])
+        high = np.array([own.searchsorted(at + reach, "right") for own, at in zip(self.values, places)])
+        low = np.minimum(low, rows - 1) * _RUNS // rows
+        high = np.maximum(high - 1, 0) * _RUNS // rows
+        return low.T.astype(np.uint8)[:, :, None], np.maximum(high - low, 0).T.astype(np.uint8)[:, :, None]
+
+    def met(self, low: np.ndarray, further: np.ndarray) -> np.ndarray:
+        """Rows that share enough windows with a query."""
+        # runs before the window wrap around to large numbers
+        inside = (self.runs - low) <= further
+        return np.flatnonzero(np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8) >= self.threshold)
+
+
+def _search_block(index: CollisionIndex, block: Rows, queries: Rows, best: Best, growth: float) -> None:
+    """Offer each query the rows of a block that are near enough to be among its best."""
+    lengths = np.sqrt((queries.vectors**2).sum(axis=1))
+    units = queries.vectors / lengths[:, None]
+    places = index.projected(units)
+    ids, own_ids = block.columns["id"], queries.columns["query"]
+    # no row beyond this distance can get in; 2 is the largest distance there is
+    least = np.array([best.least(number) for number in range(len(queries))]) / lengths / index.longest
+    farthest = np.sqrt(np.maximum(2 - 2 * np.maximum(least, -1), 0)) * (1 + 1e-9)
+    # the first windows reach about as far as the second-nearest of some sampled rows: the nearest may be the query
+    sample = index.vectors[:: max(1, len(block) // 256)] / index.longest
+    second = np.partition(units @ sample.T, -min(2, len(sample)), axis=1)[:, -min(2, len(sample))]
+    radius = np.sqrt(np.maximum(2 - 2 * second, 0.01))
+    still = np.flatnonzero(least <= 1)
+    while len(still):
+        radius = np.minimum(radius, farthest)
+        unconfirmed = []
+        for number, low, further in zip(still, *index.windows(places[:, still], radius[still])):
+            near = index.met(low, further) if radius[number] < 2 else np.arange(len(block))
+            near = near[ids[near] != own_ids[number]]
+            scores = index.vectors[near] @ units[number]
+            within = np.count_nonzero(2 - 2 * scores / index.longest <= radius[number] ** 2)
+            if within < best.k and radius[number] < farthest[number]:
+                unconfirmed.append(number)
+                continue
+            if len(near) > best.k:
+                near = near[scores >= np.partition(scores, -best.k)[-best.k] - 1e-9 * index.longest]
+            # summed in one order for all blocks, so that equal vectors score the same
+            best.add(number, ids[near], (index.vectors[near] * queries.vectors[number]).sum(axis=1))
+        still, radius = np.array(unconfirmed, np.int64), radius * growth
 
 
 def largest_inner_products(
@@ -91,9 +108,9 @@ def largest_inner_products(
     k: int = 20,
     lines: int = 96,
     width: float = 2.0,
-    spare: float = 0.2,
+    growth: float = 1.1,
     block_rows: int = 16_384,
-    query_rows: int = 2_048,
+    group_rows: int = 50_000,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -101,56 +118,33 @@ def largest_inner_products(
 
     Returns (query_id, rank, vec_id, score), ranks from 1, ties going to the
     smaller id; scores are exact, in double precision. Fewer candidates than
-    ``k`` are all returned. With the default settings some 99% of the true
-    nearest are found among 50,000 unstructured vectors of 64 dimensions, and
-    94% among 2,000.
+    ``k`` are all returned.
+
+    All vectors are indexed, in blocks of ``block_rows``, which are read once for
+    every ``group_rows`` queries. A search ends only when ``k`` rows within the
+    radius that its windows stand for are confirmed, or none can be left.
 
     Vectors that are null, all zero, or hold null or non-finite components take
     no part, nor do vectors shorter than the longest, nor rows with a null id.
     Of rows repeating an id each counts as a candidate, and one as a query.
     Empty tables give no rows. Other columns are ignored.
     """
+    if not 0 < lines < 256:
+        raise ValueError("at most 255 lines")
 
-    def columns(table: DataFrame) -> DataFrame:
+    def columns(table: DataFrame, name: str) -> DataFrame:
         vector = F.col(vector_column).cast("array<double>")
-        return table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).filter("id is not null")
-
-    if not 0 < lines < 256 or not 0 < block_rows <= 1 << 16:
-        raise ValueError("at most 255 lines and blocks of 65,536 rows")
-    size = columns(vectors).agg(F.max(F.size("vector")).alias("n")).first()["n"] or 0
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    indexed = columns(vectors).filter(_usable(F.col("vector"), size))
-    asked = columns(queries).filter(_usable(F.col("vector"), size)).dropDuplicates(["id"])
-    facts = indexed.agg(F.count("*").alias("rows"), F.max(F.sqrt(squares)).alias("longest")).first()
-    longest = facts["longest"] or 1.0
-    blocks = max(1, math.ceil(facts["rows"] / block_rows))
-    groups = max(1, math.ceil(asked.count() / query_rows))
-
-    def spread(table: DataFrame, own: str, number: int, other: str, copies: int) -> DataFrame:
-        """Give each row a place along one side of the grid and a copy for every place along the other."""
-        return table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(number))).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)).cast("array<long>"))
-        )
-
-    def search(block: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        if len(block) and len(group):
-            ids = block["id"].to_numpy()
-            original = np.stack(block["vector"].to_numpy())
-            index = CollisionIndex(original / longest, lines, width, seed=7)
-            asked = np.stack(group["vector"].to_numpy())
-            candidates = index.search(asked / np.sqrt((asked**2).sum(axis=1))[:, None], k + 1, spare)
-            for query_id, query, near in zip(group["id"], asked, candidates):
-                near = near[ids[near] != query_id]
-                scores = (original[near] * query).sum(axis=1)
-                best = np.lexsort((ids[near], -scores))[:k]
-                parts.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
-        return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    cells = spread(indexed, "block", blocks, "part", groups).groupBy("block", "part")
-    found = cells.cogroup(spread(asked, "part", groups, "block", blocks).groupBy("block", "part")).applyInPandas(
-        search, "query_id long, vec_id long, score double"
-    )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        return table.select(F.col(id_column).cast("long").alias(name), vector.alias("vector")).filter(f"{name} is not null")
+
+    size = stored_vectors.dimension(columns(vectors, "id"))
+    takes_part = stored_vectors.usable(F.col("vector"), size) & F.exists("vector", lambda x: x != 0)
+    folder = new_run_folder(vectors.sparkSession, "neighbours")
+    stored = stored_vectors.store_by_length(columns(vectors, "id").filter(takes_part), f"{folder}/vectors")
+
+    def find(asked: Rows, blocks: Iterator[Rows], best: Best) -> None:
+        for block in blocks:
+            _search_block(CollisionIndex(block.vectors, lines, width, seed=7), block, asked, best, growth)
+
+    asked = columns(queries, "query").filter(takes_part).dropDuplicates(["query"])
+    found = stored_vectors.search(stored, asked, find, k, folder, group_rows=group_rows, block_rows=block_rows)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")

@@ -27,7 +27,7 @@ LONG_TEXT = 500_000
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_of_char() -> dict[str, int]:
+def byte_of_char() -> dict[str, int]:
     """The vocabulary file writes each byte as one printable character: itself, or the next from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in printable]
@@ -48,7 +48,7 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     added = {token["content"] for token in content["added_tokens"]}
-    byte = _byte_of_char()
+    byte = byte_of_char()
     ranks = {bytes(map(byte.get, word)): i for word, i in content["model"]["vocab"].items() if word not in added}
     fast = tiktoken.Encoding("bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
     whole = Tokenizer.from_file(path)

@@ -16,6 +16,7 @@ from orderlake.llm import (
     repeats,
     secret_scan,
     simhash,
+    token_files,
     toxicity,
     warc,
 )
@@ -24,9 +25,9 @@ from orderlake.sources.tables import new_run_folder, read_table
 TOXIC_FROM = 0.3
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names; by default the byte-level BPE one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -124,3 +125,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written as flat token files and read back, with a checksum of each one's ids."""
+    folder = new_run_folder(spark, "token-files")
+    token_files.write_tokens(read_table(spark, root, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    found = token_files.read_tokens(spark, folder)
+    return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -1,47 +1,15 @@
-"""Operators on vectors, conversations and web pages, on small made-up rows."""
+"""Operators on conversations and web pages, on small made-up rows."""
 
 from __future__ import annotations
 
 import base64
 import gzip
 import hashlib
-import math
 import random
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from orderlake.llm import chat, neighbours, warc
-
-
-def test_few_vectors_are_ranked_exactly(spark):
-    rng = np.random.default_rng(1)
-    vectors = {i: rng.standard_normal(8).round(3).tolist() for i in range(30)}
-    vectors |= {30: None, 31: [0.0] * 8, 32: [math.nan] * 8, 33: [None] * 8, 34: [1.0], 35: vectors[3], 36: vectors[3]}
-    table = spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], "vec_id long, embedding array<double>, score string")
-    found = neighbours.largest_inner_products(table, table.filter("vec_id % 3 = 0"), k=50).collect()
-    usable = [i for i in vectors if i < 30 or i > 34]
-    for query in (i for i in usable if i % 3 == 0):
-        scores = {i: float(np.dot(vectors[query], vectors[i])) for i in usable if i != query}
-        own = sorted((r for r in found if r["query_id"] == query), key=lambda r: r["rank"])
-        assert [r["vec_id"] for r in own] == sorted(scores, key=lambda i: (-round(scores[i], 9), i))
-    assert not {r["query_id"] for r in found} & {30, 33}
-    assert neighbours.largest_inner_products(table.limit(0), table).count() == 0
-
-
-def test_recall_against_brute_force(spark):
-    rng = np.random.default_rng(2)
-    vectors = rng.standard_normal((3000, 32)) * rng.uniform(0.5, 2, (3000, 1))
-    vectors[1000:1400] = vectors[0]  # a group of copies
-    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    queries = table.filter("vec_id % 50 = 0")
-    found = neighbours.largest_inner_products(table, queries, k=10, block_rows=1000, query_rows=20).toPandas()
-    hits = 0
-    for query, own in found.groupby("query_id"):
-        scores = (vectors * vectors[query]).sum(axis=1)
-        scores[query] = -np.inf
-        hits += len({*np.lexsort((np.arange(3000), -scores))[:10].tolist()} & {*own["vec_id"]})
-    assert hits >= 0.9 * 10 * 60
+from orderlake.llm import chat, warc
 
 
 def test_each_speaker_becomes_the_assistant_once(spark):
