@@ -13,6 +13,7 @@ from orderlake.llm import (
     licenses,
     neighbours,
     packing,
+    phrases,
     repeats,
     secret_scan,
     simhash,
@@ -133,3 +134,8 @@ def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
     token_files.write_tokens(read_table(spark, root, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
     found = token_files.read_tokens(spark, folder)
     return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stand together most strongly."""
+    return phrases.collocations(read_table(spark, root, "documents"))
