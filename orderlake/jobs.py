@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.timeparse import creation_day
-from orderlake.operators import approx, customers, landing, orders, records, reports
+from orderlake.functions.keys import folder_day
+from orderlake.operators import approx, baskets, customers, landing, masking, orders, records, reports
 from orderlake.operators.clusters import identity_clusters
 from orderlake.operators.generate import generate_orders
 from orderlake.operators.quality import (
@@ -28,9 +29,9 @@ from orderlake.operators.quality import (
     with_outcome,
     suite_counts,
 )
-from orderlake.plans import catalog, zones
+from orderlake.plans import catalog, upkeep, zones
 from orderlake.sources import documents
-from orderlake.sources.tables import materialize, new_run_folder, order_files, order_landing, read_table
+from orderlake.sources.tables import materialize, new_run_folder, order_files, order_landing, read_table, write_parquet
 
 # ---------------------------------------------------------------- customers
 
@@ -456,8 +457,6 @@ def register_zone_tables(spark: SparkSession, root: str) -> DataFrame:
     landed = order_landing(spark, root)
     base = new_run_folder(spark, "zones")
     raw_root, trusted_path, business_path = f"{base}/raw/orders", f"{base}/trusted/orders", f"{base}/business/customers"
-    from orderlake.functions.keys import folder_day
-
     raw_docs = zones.order_documents(landed).withColumn("day", folder_day("source_file"))
     zones.land_json(raw_docs, raw_root)
     staged = zones.write_trusted(landed, trusted_path)
@@ -486,6 +485,52 @@ def export_table_ddl(spark: SparkSession, root: str) -> DataFrame:
     return catalog.registered_ddl(read_table(spark, root, "registered_fields"))
 
 
+# ---------------------------------------------------------------- changes to filled zones
+
+
+#: The reseller account behind a tenth of all orders.
+RESELLER = "5f0c9a7e-3b21-4d6e-8a44-c0ffee5a1e00"
+
+
+def erase_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the three zones, erase one customer from them and report the changed partitions."""
+    landed = order_landing(spark, root)
+    base = new_run_folder(spark, "erasure")
+    documents_by_day = zones.whole_documents(landed).select(folder_day("source_file").alias("day"), "value")
+    documents_by_day.hint("rebalance", "day").write.partitionBy("day").text(f"{base}/raw/orders")
+    zones.write_trusted(landed, f"{base}/trusted/orders")
+    read_table(spark, root, "customer_snapshot").write.parquet(f"{base}/business/customers")
+    return upkeep.erase_customer(spark, RESELLER, f"{base}/raw/orders", f"{base}/trusted/orders", f"{base}/business/customers")
+
+
+def quarantine_release(spark: SparkSession, root: str) -> DataFrame:
+    """Split the landed orders into trusted and quarantined ones, then admit those that a resend settled."""
+    base = new_run_folder(spark, "release")
+    trusted, quarantine = f"{base}/trusted/orders", f"{base}/quarantine/orders"
+    zones.split_quarantine(order_landing(spark, root), trusted, quarantine)
+    released = upkeep.release_quarantined(spark, read_table(spark, root, "order_resends"), trusted, quarantine, base)
+    return released.select("order_id", "reason", "held_rows", "source_file", "landed_at", "record.order_total", "date_partition")
+
+
+def publish_masked_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders without personal data, written to a zone of their own by creation day.
+
+    The key behind the customer tokens is the setting ``spark.orderlake.secret.masking``
+    (Spark hides settings with "secret" in their name from its logs). Without it
+    a key that everybody knows is used, which is fit for trials only.
+    """
+    key = spark.conf.get("spark.orderlake.secret.masking", "for trials only")
+    published = f"{new_run_folder(spark, 'published')}/orders"
+    masked = masking.masked_orders(order_landing(spark, root), key)
+    write_parquet(masked, published, partition_by=["date_partition"])
+    return zones.read_trusted(spark, published).select(masked.columns)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers bought both products of every pair."""
+    return baskets.bought_together(baskets.purchases(order_landing(spark, root), read_table(spark, root, "product_catalog")))
+
+
 # ---------------------------------------------------------------- generation and landing
 
 

@@ -168,6 +168,12 @@ def order_documents(orders: DataFrame) -> DataFrame:
     return orders.withColumn("document", doc)
 
 
+def whole_documents(orders: DataFrame) -> DataFrame:
+    """Each landed row with all its columns as one JSON document ``value``, NULLs written out, to the microsecond."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return orders.withColumn("value", F.to_json(F.struct(*orders.columns), options))
+
+
 def landing_manifest(orders: DataFrame) -> DataFrame:
     """Raw-zone key and document of every order with a readable creation day.
 

@@ -106,6 +106,18 @@ def list_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(folder.toString() for folder in _folders(spark, root)[1])
 
 
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all files in it; only for folders that the caller has written itself."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def name_bare_folders(spark: SparkSession, root: str, column: str) -> None:
     """Rename the partition folders ``<column>=<value>`` just written under ``root`` to ``<value>``."""
     system, folders = _folders(spark, root)

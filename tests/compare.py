@@ -16,6 +16,7 @@ TABLES = [
     "product_catalog",
     "registered_fields",
     "registered_partitions",
+    "order_resends",
 ]
 
 

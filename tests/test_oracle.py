@@ -8,8 +8,8 @@ import pytest
 
 from compare import diff
 from orderlake import jobs
-from orderlake.operators import customers, orders, quality, reports
-from orderlake.plans import catalog, zones
+from orderlake.operators import baskets, customers, orders, quality, reports
+from orderlake.plans import catalog, upkeep, zones
 from orderlake.sources import documents
 
 PAIRS = {
@@ -54,6 +54,9 @@ PAIRS = {
     "gate_each_landing_batch": (jobs.gate_each_landing_batch, quality.GATE_EACH_BATCH_SQL),
     "raw_to_trusted": (jobs.raw_to_trusted, quality.RAW_TO_TRUSTED_REPORT_SQL),
     "trusted_to_business": (jobs.trusted_to_business, quality.TRUSTED_TO_BUSINESS_REPORT_SQL),
+    "products_bought_together": (jobs.products_bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    "quarantine_release": (jobs.quarantine_release, upkeep.RELEASED_ORDERS_SQL),
+    "erase_customer": (jobs.erase_customer, upkeep.erasure_sql(jobs.RESELLER)),
     "json_scan": (jobs.json_scan, documents.SCAN_DOCUMENTS_SQL),
     "json_array_scan": (jobs.json_array_scan, documents.SCAN_ARRAYS_SQL),
     "malformed_documents": (jobs.malformed_documents, documents.MALFORMED_DOCUMENTS_SQL),
