@@ -29,7 +29,7 @@ from orderlake.operators.quality import (
     with_outcome,
     suite_counts,
 )
-from orderlake.plans import catalog, upkeep, zones
+from orderlake.plans import catalog, merging, upkeep, zones
 from orderlake.sources import documents
 from orderlake.sources.tables import materialize, new_run_folder, order_files, order_landing, read_table, write_parquet
 
@@ -142,6 +142,15 @@ def repeated_documents(spark: SparkSession, root: str) -> DataFrame:
     return documents.repeated_bodies(order_files(spark, root))
 
 
+def merge_landing_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Both landing areas, parsed orders and raw documents, as one trusted table under the evolved schema."""
+    base = new_run_folder(spark, "merged")
+    merging.merge_areas(order_landing(spark, root), order_files(spark, root), f"{base}/trusted/orders", f"{base}/quarantine/files")
+    return zones.read_trusted(spark, f"{base}/trusted/orders").select(
+        "source_file", "order_id", "date_partition", "order_total", "channel", "customer_info.email"
+    )
+
+
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Fields added, removed or retyped in landed documents against the registered raw schema."""
     found = documents.found_schema(order_files(spark, root))
@@ -263,9 +272,13 @@ def trusted_partition_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_raw_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the raw zone as few large JSON files per folder day."""
-    out = new_run_folder(spark, "raw-compacted")
-    return zones.compact_raw_zone(order_landing(spark, root), out)
+    """Fill a raw zone with small JSON files, compact each day folder, and report what the folders hold."""
+    raw = f"{new_run_folder(spark, 'raw')}/orders"
+    landed = order_landing(spark, root).withColumn("folder_day", folder_day("source_file"))
+    documents_by_day = zones.whole_documents(landed.drop("folder_day")).select(folder_day("source_file").alias("day"), "value", "source_file")
+    documents_by_day.repartition("source_file").drop("source_file").write.partitionBy("day").text(raw)
+    zones.compact_raw_zone(spark, raw)
+    return landed.groupBy("folder_day").agg(F.count_distinct("source_file").alias("source_files"), F.count("*").alias("row_count"))
 
 
 def flatten_orders(spark: SparkSession, root: str) -> DataFrame:

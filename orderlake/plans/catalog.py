@@ -74,7 +74,7 @@ def register_json_table(
     """
     if schema is None:
         schema = spark.read.option("recursiveFileLookup", "true").json(root).schema
-    schema = T.StructType([f for f in schema.fields if f.name != partition_column])
+    schema = T.StructType([f for f in schema.fields if f.name.lower() != partition_column.lower()])
     name = f"{_quote(database)}.{_quote(table)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
@@ -152,14 +152,25 @@ def merged_fields(found: DataFrame, registered: DataFrame, table: str = "raw_ord
 
 
 def fields_to_schema(fields: list[tuple[str, str]]) -> T.StructType:
-    """Nest dotted (path, type) pairs into a StructType, keeping first-seen order."""
+    """Nest dotted (path, type) pairs into a StructType, keeping first-seen order.
+
+    Of a path that is both a value and an object, the first seen is kept. Read as
+    text, objects stay readable; read as an object, other values are NULL. Table
+    columns do not differ by case alone, so of several spellings the first is kept.
+    """
     root: dict = {}
     for path, dtype in fields:
-        node = root
-        parts = path.split(".")
-        for p in parts[:-1]:
-            node = node.setdefault(p, {})
-        node[parts[-1]] = dtype
+        node, parts = root, path.split(".")
+        for part in parts[:-1]:
+            if any(name != part and name.lower() == part.lower() for name in node):
+                node = None
+            else:
+                node = node.setdefault(part, {})
+            if not isinstance(node, dict):
+                break
+        else:
+            if not any(name.lower() == parts[-1].lower() for name in node):
+                node[parts[-1]] = dtype
 
     def build(node: dict) -> T.StructType:
         return T.StructType(

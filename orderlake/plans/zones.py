@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.keys import folder_day
 from orderlake.functions.timeparse import creation_day, duckdb_creation_day
 from orderlake.operators.customers import distinct_customers
 from orderlake.operators.orders import quarantine_status, with_date_partition
@@ -27,8 +26,9 @@ from orderlake.operators.quality import (
     raise_on_failure,
     validate,
 )
+from orderlake.plans.replacement import finish_replacements, replace_partitions
 from orderlake.schemas import RECORD_FIELDS
-from orderlake.sources.tables import name_bare_folders, read_json, read_parquet, write_parquet
+from orderlake.sources.tables import materialize, name_bare_folders, new_run_folder, read_json, read_parquet, write_parquet
 
 
 @dataclass
@@ -180,22 +180,19 @@ def landing_manifest(orders: DataFrame) -> DataFrame:
     Keys are ``raw/orders/<day>/<day>-<n>.json`` with ``n`` numbering the
     day's orders from 0 by id (NULL last), then document, written with at
     least two digits. Identical documents are counted as one group first, so
-    many copies of one order cost one row in the numbering; the numbering runs
-    per (day, id prefix) bucket, and each group is expanded back into its
-    copies afterwards.
+    many copies of one order cost one row in the numbering. They are dealt to
+    ranges of (day, id, document) of about equal size, which are numbered on their
+    own and moved by the sizes of those before; ids may share a prefix. Each group
+    is expanded back into its copies afterwards.
     """
     docs = order_documents(orders).withColumn("day", creation_day(F.col("order_created_at"))).filter(
         F.col("day").isNotNull()
     )
     groups = docs.groupBy("day", "order_id", "document").agg(F.count("*").alias("copies"))
-    numbered = ranked_within(
-        groups,
-        ["day"],
-        F.substring("order_id", 1, 4),
-        [F.col("order_id").asc_nulls_last(), F.col("document").asc()],
-        "first",
-        weight="copies",
-    )
+    order = [F.col("order_id").asc_nulls_last(), F.col("document").asc()]
+    ranges = groups.repartitionByRange("day", *order).withColumn("range", F.spark_partition_id())
+    ranges = materialize(ranges, f"{new_run_folder(orders.sparkSession, 'landing-ranges')}/orders")
+    numbered = ranked_within(ranges, ["day"], F.col("range"), order, "first", weight="copies")
     copies = numbered.select(
         "order_id",
         "day",
@@ -215,10 +212,12 @@ def land_json(docs: DataFrame, raw_root: str, day_col: str = "day", max_records_
 
     The data is rebalanced on the day first, so a busy day is split over
     several tasks and files instead of one. Spark names the folders
-    ``<column>=<day>``; they are renamed once all files are complete.
+    ``<column>=<day>``; they are renamed once all files are complete. Documents
+    without a day, or with one that Spark would take for a hidden folder, go to
+    the folder ``undated``.
     """
     (
-        docs.select(day_col, "document")
+        docs.select(F.when(F.col(day_col).rlike("^[^_.]"), F.col(day_col)).otherwise("undated").alias(day_col), "document")
         .hint("rebalance", day_col)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -228,27 +227,17 @@ def land_json(docs: DataFrame, raw_root: str, day_col: str = "day", max_records_
     name_bare_folders(docs.sparkSession, raw_root, day_col)
 
 
-def compact_raw_zone(orders: DataFrame, compacted_root: str, max_records_per_file: int = 100_000) -> DataFrame:
-    """Rewrite the raw zone's small files as few large JSON files per folder day.
+def compact_raw_zone(spark: SparkSession, raw_path: str, day_col: str = "day", max_records_per_file: int = 100_000) -> None:
+    """Rewrite the many small JSON files of each day folder as few large ones.
 
-    Records keep every field value; each stays in its folder day. The new zone
-    is written to its own folder, so the old one can be swapped out only once
-    the new files are complete. Returns the per-folder file and row counts of
-    the input.
+    Every line stays as it is, to the byte, and in its folder. A folder's files are
+    replaced once all new ones are complete; a run that stops in between is
+    finished by the next.
     """
-    with_day = orders.withColumn("folder_day", folder_day("source_file"))
-    (
-        with_day.hint("rebalance", "folder_day")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .option("ignoreNullFields", "false")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")  # the default drops microseconds
-        .partitionBy("folder_day")
-        .json(compacted_root)
-    )
-    return with_day.groupBy("folder_day").agg(
-        F.count_distinct("source_file").alias("source_files"), F.count("*").alias("row_count")
-    )
+    finish_replacements(spark, raw_path)
+    lines = spark.read.text(raw_path)
+    days = [row[0] for row in lines.select(F.col(day_col).cast("string")).distinct().collect()]
+    replace_partitions(lines, raw_path, day_col, days, "text", max_records_per_file)
 
 
 def publish_table(spark: SparkSession, df: DataFrame, table_root: str, table_name: str | None = None) -> DataFrame:

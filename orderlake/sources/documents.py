@@ -20,7 +20,8 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def _member(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "variant")
+    quote = '"' if "'" in key else "'"
+    return F.try_variant_get(v, f"$[{quote}{key}{quote}]", "variant")
 
 
 def _json_type(v: Column) -> Column:
@@ -45,20 +46,20 @@ def integer_value(v: Column) -> Column:
     return F.when(_json_type(v).isin(*INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
 
 
-def typed_value(v: Column, data_type: T.DataType) -> Column:
+def typed_value(v: Column, data_type: T.DataType, quoted_numbers: bool = False) -> Column:
+    """A JSON value as the declared type, else NULL; ``quoted_numbers`` lets text of only digits pass as an integer."""
     if isinstance(data_type, T.StructType):
-        return F.when(
-            is_object(v),
-            F.struct(*[typed_value(_member(v, f.name), f.dataType).alias(f.name) for f in data_type.fields]),
-        )
+        members = [typed_value(_member(v, f.name), f.dataType, quoted_numbers).alias(f.name) for f in data_type.fields]
+        return F.when(is_object(v), F.struct(*members))
     if isinstance(data_type, T.LongType):
-        return integer_value(v)
+        digits = text_value(v)
+        return F.coalesce(integer_value(v), F.when(digits.rlike("^[0-9]+\\z"), digits.try_cast("long"))) if quoted_numbers else integer_value(v)
     return text_value(v)
 
 
-def record_columns(element: Column, schema: T.StructType = ORDER_SCHEMA) -> list[Column]:
+def record_columns(element: Column, schema: T.StructType = ORDER_SCHEMA, quoted_numbers: bool = False) -> list[Column]:
     """The declared record fields of one JSON object, strictly typed; unknown fields are ignored."""
-    return [typed_value(_member(element, f.name), f.dataType).alias(f.name) for f in schema.fields]
+    return [typed_value(_member(element, f.name), f.dataType, quoted_numbers).alias(f.name) for f in schema.fields]
 
 
 def parse_bodies(files: DataFrame, body: str = "body") -> DataFrame:
@@ -160,13 +161,19 @@ def _members(v: Column) -> Column:
 
 
 def _levels(records: DataFrame) -> int:
-    """How deep objects are nested in the records: the deepest brackets of their merged schema."""
-    merged = records.agg(F.schema_of_variant_agg("element")).first()[0] or ""
-    depth = deepest = 0
-    for char in merged:
-        depth += (char == "<") - (char == ">")
-        deepest = max(deepest, depth)
-    return max(1, deepest)
+    """How deep objects are nested in the records: the most brackets open at once in a record's own schema.
+
+    A schema merged over all records would not do, as it drops what lies below a
+    path that is an object in some records and text in others.
+    """
+    brackets = F.split(F.regexp_replace(_json_type(F.col("element")), "`(?:[^`]|``)*`|[^<>]", ""), "")
+    start = F.struct(F.lit(0).alias("open"), F.lit(1).alias("most"))
+
+    def step(state: Column, bracket: Column) -> Column:
+        now = state["open"] + F.when(bracket == "<", 1).when(bracket == ">", -1).otherwise(0)
+        return F.struct(now.alias("open"), F.greatest(state["most"], now).alias("most"))
+
+    return records.agg(F.max(F.aggregate(brackets, start, step, lambda state: state["most"]))).first()[0] or 1
 
 
 def member_types(files: DataFrame) -> DataFrame:

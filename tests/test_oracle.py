@@ -9,7 +9,7 @@ import pytest
 from compare import diff
 from orderlake import jobs
 from orderlake.operators import baskets, customers, orders, quality, reports
-from orderlake.plans import catalog, upkeep, zones
+from orderlake.plans import catalog, merging, upkeep, zones
 from orderlake.sources import documents
 
 PAIRS = {
@@ -57,6 +57,7 @@ PAIRS = {
     "products_bought_together": (jobs.products_bought_together, baskets.BOUGHT_TOGETHER_SQL),
     "quarantine_release": (jobs.quarantine_release, upkeep.RELEASED_ORDERS_SQL),
     "erase_customer": (jobs.erase_customer, upkeep.erasure_sql(jobs.RESELLER)),
+    "merge_landing_areas": (jobs.merge_landing_areas, merging.MERGED_AREAS_SQL),
     "json_scan": (jobs.json_scan, documents.SCAN_DOCUMENTS_SQL),
     "json_array_scan": (jobs.json_array_scan, documents.SCAN_ARRAYS_SQL),
     "malformed_documents": (jobs.malformed_documents, documents.MALFORMED_DOCUMENTS_SQL),

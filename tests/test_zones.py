@@ -134,15 +134,24 @@ def test_compaction_keeps_records(spark, work):
         order("o-3", source="raw/orders/2023-05-02/y.json"),
     ]
     df = landing_df(spark, rows)
-    counts = {r["folder_day"]: (r["source_files"], r["row_count"]) for r in zones.compact_raw_zone(df, f"{work}/raw").collect()}
-    assert counts == {"2023-05-01": (1, 3), "2023-05-02": (1, 1)}
-
-    texts = [json.loads(line) for p in glob.glob(_local(f"{work}/raw") + "/folder_day=*/*.json") for line in open(p, encoding="utf-8")]
+    _write_small_files(df, f"{work}/raw")
+    before = sorted(spark.read.text(f"{work}/raw").collect())
+    zones.compact_raw_zone(spark, f"{work}/raw")
+    assert sorted(spark.read.text(f"{work}/raw").collect()) == before
+
+    files = glob.glob(_local(f"{work}/raw") + "/day=*/part-*")
+    assert len(files) == 2
+    texts = [json.loads(line) for p in files for line in open(p, encoding="utf-8")]
     assert len(texts) == 4
     assert any(t["delivery_address"]["street"] == "Rua Ç" and t["delivery_address"]["zip_code"] == "01234567" for t in texts)
     assert sum(1 for t in texts if t["customer_info"] is None and t["order_created_at"] is None) == 2
 
 
+def _write_small_files(orders, path):
+    documents = zones.whole_documents(orders).selectExpr("regexp_extract(source_file, 'orders/([^/]+)', 1) as day", "value")
+    documents.repartition(4).write.partitionBy("day").text(path)
+
+
 def test_order_documents_round_trip(spark):
     df = landing_df(spark, [order("o-1", customer=("c-1", "Zélia", None))])
     doc = json.loads(zones.order_documents(df).first()["document"])
@@ -186,16 +195,17 @@ def test_publish_switches_the_table_to_the_new_version(spark, work):
 
 def test_compaction_caps_records_per_file(spark, work):
     rows = [order(f"o-{i}") for i in range(7)]
-    zones.compact_raw_zone(landing_df(spark, rows), f"{work}/raw", max_records_per_file=2)
-    files = glob.glob(_local(f"{work}/raw") + "/folder_day=2023-05-01/*.json")
+    _write_small_files(landing_df(spark, rows), f"{work}/raw")
+    zones.compact_raw_zone(spark, f"{work}/raw", max_records_per_file=2)
+    files = glob.glob(_local(f"{work}/raw") + "/day=2023-05-01/part-*")
     sizes = sorted(sum(1 for _ in open(p, encoding="utf-8")) for p in files)
     assert sum(sizes) == 7 and max(sizes) <= 2
 
 
-def test_compaction_keeps_microseconds(spark, work):
+def test_documents_keep_microseconds(spark):
     landed = dt.datetime(2023, 5, 2, 1, 2, 3, 123456, tzinfo=dt.timezone.utc)
-    zones.compact_raw_zone(landing_df(spark, [order("o-1", landed=landed)]), f"{work}/raw")
-    assert spark.read.json(f"{work}/raw").selectExpr("cast(landed_at as timestamp)").first()[0].microsecond == 123456
+    document = json.loads(zones.whole_documents(landing_df(spark, [order("o-1", landed=landed)])).first()["value"])
+    assert dt.datetime.fromisoformat(document["landed_at"]) == landed
 
 
 def test_reprocessing_empties_a_day_that_lost_its_rows(spark, work):
