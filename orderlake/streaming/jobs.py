@@ -17,10 +17,11 @@ replaces its own output instead of adding to it.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.timeparse import creation_day, creation_micros, utc_date
+from orderlake.plans.replacement import finish_replacements, replace_partitions
 from orderlake.schemas import LANDING_SCHEMA
 
 DAY_MICROS = 86_400_000_000
@@ -151,51 +152,58 @@ def customer_changes(stream: DataFrame) -> DataFrame:
     )
 
 
-def upsert_changelog(stream: DataFrame, changes_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Write each micro-batch's changed customers to ``changes_dir/batch_id=<n>`` (idempotent per batch)."""
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
+
+def write_customer_table(customers: DataFrame, path: str, buckets: int = 16) -> None:
+    """Write (customer_id, customer_name, customer_phone_number, updated_at) as a table that a stream can keep current.
+
+    Customers are dealt to ``buckets`` folders by id; a merge rewrites only those
+    with changes.
+    """
+    customers.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+
+
+def merge_customers(changes: DataFrame, path: str, buckets: int = 16) -> None:
+    """Apply the customers' latest state to the table at ``path``; a NULL name or phone keeps the stored one.
+
+    Applying the same changes again leaves the table as it is, and a merge that was
+    stopped half-way is finished first.
+    """
+    spark = changes.sparkSession
+    finish_replacements(spark, path)
+    changes = changes.withColumn("bucket", _bucket(buckets)).persist()
+    changed = [row[0] for row in changes.select("bucket").distinct().collect()]
+    if changed:
+        stored = spark.read.parquet(path).filter(F.col("bucket").isin(changed))
+        merged = stored.alias("old").join(changes.alias("new"), ["customer_id", "bucket"], "full")
+        newest = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in ("customer_name", "customer_phone_number", "updated_at")]
+        replace_partitions(merged.select("customer_id", *newest, "bucket"), path, "bucket", [str(bucket) for bucket in changed])
+    changes.unpersist()
+
+
+def upsert_customers(stream: DataFrame, path: str, checkpoint_dir: str, buckets: int = 16, available_now: bool = True):
+    """Merge each micro-batch's customers into the table that ``write_customer_table`` started.
+
+    The checkpoint remembers the files read and each customer's state, so a batch
+    that is replayed after a failure brings the same changes again.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.select(
             "customer_id",
             F.col("last_name.name").alias("customer_name"),
             F.col("last_phone.phone").alias("customer_phone_number"),
             "updated_at",
-            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        out.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
+        merge_customers(changes, path, buckets)
 
-    writer = (
-        customer_changes(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = customer_changes(stream).writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def merged_customers(spark: SparkSession, snapshot: DataFrame, changes_dir: str) -> DataFrame:
-    """The business table now: the stored snapshot with every customer's latest change applied.
-
-    A change row carries the customer's cumulative state, so only the latest
-    batch's row per customer counts; a NULL name or phone keeps the stored value.
-    """
-    changes = spark.read.parquet(changes_dir)
-    latest = changes.groupBy("customer_id").agg(F.max(F.struct("batch_id", "customer_name", "customer_phone_number", "updated_at")).alias("c"))
-    j = snapshot.select(
-        "customer_id",
-        F.col("customer_name").alias("s_name"),
-        F.col("customer_phone_number").alias("s_phone"),
-        F.col("updated_at").alias("s_updated"),
-    ).join(latest, "customer_id", "full")
-    return j.select(
-        "customer_id",
-        F.coalesce(F.col("c.customer_name"), F.col("s_name")).alias("customer_name"),
-        F.coalesce(F.col("c.customer_phone_number"), F.col("s_phone")).alias("customer_phone_number"),
-        F.coalesce(F.col("c.updated_at"), F.col("s_updated")).alias("updated_at"),
-    )
-
-
 # ---------------------------------------------------------------- daily counts with a watermark
 
 

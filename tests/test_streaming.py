@@ -31,10 +31,10 @@ def _land(spark, landing, rows):
     landing_df(spark, rows).coalesce(1).write.mode("append").parquet(landing)
 
 
-def _results(spark, base, snapshot):
+def _results(spark, base):
     first = {r["order_id"]: r["source_file"] for r in sj.deduped_orders(spark, f"{base}/first").collect()}
     counts = {str(r["day"]): (r["counted"], r["late"]) for r in sj.daily_counts_result(spark, f"{base}/state").collect()}
-    merged = {r["customer_id"]: (r["customer_name"], r["customer_phone_number"]) for r in sj.merged_customers(spark, snapshot, f"{base}/changes").collect()}
+    merged = {r["customer_id"]: (r["customer_name"], r["customer_phone_number"]) for r in spark.read.parquet(f"{base}/customers").collect()}
     trusted = {r["date_partition"]: (r["rows"], r["files"]) for r in sj.trusted_day_summary(spark, f"{base}/trusted").collect()}
     return first, counts, merged, trusted
 
@@ -43,7 +43,7 @@ def _run_all(spark, base):
     stream = sj.landing_stream(spark, f"{base}/landing", max_files_per_trigger=1)
     sj._run(sj.dedupe_to_sink(stream, f"{base}/first", f"{base}/ck/first"))
     sj._run(sj.daily_counts_stream(spark, stream, f"{base}/state", f"{base}/closed", f"{base}/ck/counts"))
-    sj._run(sj.upsert_changelog(stream, f"{base}/changes", f"{base}/ck/changes"))
+    sj._run(sj.upsert_customers(stream, f"{base}/customers", f"{base}/ck/customers", buckets=2))
     for q in sj.ingest_to_trusted(stream, f"{base}/trusted", f"{base}/quarantine", f"{base}/ck/ingest"):
         sj._run(q)
 
@@ -51,6 +51,8 @@ def _run_all(spark, base):
 def test_restart_gives_the_same_result(spark, work):
     snapshot = spark.createDataFrame([("c-2", "Bia", "0", dt.datetime(2023, 4, 1))], "customer_id string, customer_name string, customer_phone_number string, updated_at timestamp")
     files = _arrivals()
+    for run in ("once", "again"):
+        sj.write_customer_table(snapshot, f"{work}/{run}/customers", buckets=2)
     # one run over all files at once
     for rows in files:
         _land(spark, f"{work}/once/landing", rows)
@@ -59,8 +61,8 @@ def test_restart_gives_the_same_result(spark, work):
     for rows in files:
         _land(spark, f"{work}/again/landing", rows)
         _run_all(spark, f"{work}/again")
-    once = _results(spark, f"{work}/once", snapshot)
-    again = _results(spark, f"{work}/again", snapshot)
+    once = _results(spark, f"{work}/once")
+    again = _results(spark, f"{work}/again")
     assert once == again
     first, counts, merged, trusted = once
     assert first == {"o-1": "f1", "o-2": "f1", "o-3": "f2", "o-4": "f3"}
