@@ -4,92 +4,97 @@ The patterns find assignments of passwords and keys, access key ids and long
 hexadecimal strings. Everything else that could be a key is judged by two
 Markov models over characters: one of random strings, one of ordinary
 identifiers. A string whose log-likelihood ratio between them is high enough is
-reported as ``random``. Both models are trained from labelled samples, such as
-the strings that the patterns found and the identifiers that they left.
+reported as ``random``. Both models are trained from labelled samples: by default
+random strings drawn from the alphabets that keys are written in, and the
+identifiers of a sample of the texts.
 
-All work is done by built-in functions. Every text is read once; what is found
-in it is written to shared storage, from where both training and scoring read.
+All work is done by built-in functions, in one pass over the texts. A pattern cuts a
+text into matches and gaps, whose lengths add up to positions, so that the work
+grows with a text's length and not with its square.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.sources.tables import materialize, new_run_folder
 
 #: Kinds of spans in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
-ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_NAMED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
+_VALUE = "[A-Za-z0-9+/_.=-]"
 LEAST_ASSIGNED = 6
+ASSIGN = f"{_NAMED}({_VALUE}+)"
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
+#: All that the patterns cover. The end of a hexadecimal string or access key can be the start of an assignment.
+COVERED = (
+    f"(?:{HEX}|[0-9a-f]{{23}}(?=a)|AKIA[A-Z0-9]{{8,}})?{_NAMED}{_VALUE}{{{LEAST_ASSIGNED},}}|{ACCESS}|{HEX}"
+)
 #: What could be a key or an identifier.
 LEAST_TOKEN = 12
 TOKEN = f"[A-Za-z0-9+/_=-]{{{LEAST_TOKEN},}}"
 
+#: The alphabets in which keys are written.
+_DIGITS, _UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ALPHABETS = (
+    _UPPER + _UPPER.lower() + _DIGITS,
+    _UPPER + _UPPER.lower() + _DIGITS + "+/",
+    _UPPER + _UPPER.lower() + _DIGITS + "-_",
+    _UPPER + _DIGITS,
+    _UPPER.lower() + _DIGITS,
+    _DIGITS + "ABCDEF",
+)
+
 #: Character codes of a token's characters, with "^" for its start, lie in this range.
 _FIRST, _SPAN = ord("+"), ord("z") - ord("+") + 1
-_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
-def _located(text: Column, found: Column, kind: int) -> Column:
-    """Where the matches of a pattern stand, given the matched strings in order.
+def _running_sums(numbers: Column, block: int = 400) -> Column:
+    """The sums of an array's first, first two, ... numbers.
 
-    A match is the first occurrence of its string after the previous match: an
-    earlier one would have been matched itself.
+    Spark copies an array to append to it. Sums are therefore built in blocks, and
+    then moved by the sums of the blocks before.
     """
 
-    def place(state: Column, value: Column) -> Column:
-        start = F.call_function("locate", value, text, state["next"] + 1) - 1
-        end = start + F.length(value)
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("next"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def append(sums: Column, number: Column) -> Column:
+        return F.concat(sums, F.array(F.element_at(sums, -1) + number))
 
-    empty = F.struct(F.lit(0).alias("next"), F.array().cast(_SPANS).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(found, empty, place, lambda state: state["spans"])).otherwise(
-        F.array().cast(_SPANS)
+    firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(block))
+    totals = F.transform(firsts, lambda first: F.aggregate(F.slice(numbers, first, block), F.lit(0), lambda total, x: total + x))
+    before = F.aggregate(totals, F.array(F.lit(0)), append)
+    sums = F.zip_with(
+        firsts,
+        F.slice(before, 1, F.size(firsts)),
+        lambda first, start: F.slice(F.aggregate(F.slice(numbers, first, block), F.array(start), append), 2, block),
     )
+    return F.when(F.size(numbers) > 0, F.flatten(sums)).otherwise(F.array().cast("array<int>"))
 
 
-def _outside(token: Column, spans: Column) -> Column:
-    """The pieces of a token that no span covers, if long enough; ``spans`` are sorted by start."""
-
-    def piece(start: Column, end: Column) -> Column:
-        value = F.substring(token["value"], start - token["start"] + 1, end - start)
-        return F.array(F.struct(start.alias("start"), F.lit(3).alias("kind"), end.alias("end"), value.alias("value")))
-
-    def cut(state: Column, span: Column) -> Column:
-        pieces = F.concat(state["pieces"], piece(state["next"], span["start"]))
-        return F.struct(F.greatest(state["next"], span["end"]).alias("next"), pieces.alias("pieces"))
+def _with_spans(rows: DataFrame, name: str, pattern: str, kind: int, text: str = "text") -> DataFrame:
+    """Add a column of the spans that a pattern matches in a text, in order."""
+    matches, widths = F.col("_matches"), F.col("_widths")
+    rows = rows.withColumn("_matches", F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    gaps = F.split(text, pattern, -1)
+    found = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, value: F.length(gap) + F.length(value))
+    rows = rows.withColumn("_widths", F.when(F.size(matches) > 0, found).otherwise(F.array().cast("array<int>")))
 
-    touching = F.filter(spans, lambda span: (span["start"] < token["end"]) & (token["start"] < span["end"]))
-    start = F.struct(token["start"].alias("next"), F.array().cast(_SPANS).alias("pieces"))
-    pieces = F.aggregate(touching, start, cut, lambda state: F.concat(state["pieces"], piece(state["next"], token["end"])))
-    return F.filter(pieces, lambda x: x["end"] - x["start"] >= LEAST_TOKEN)
+    def span(end: Column, value: Column) -> Column:
+        return F.struct((end - F.length(value)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"))
 
+    return rows.withColumn(name, F.zip_with(_running_sums(widths), matches, span)).drop("_matches", "_widths")
 
-def find_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """(row, base, tokens): all columns of ``docs``, spans of the three patterns, and possible keys outside them."""
 
-    def all_of(pattern: str) -> Column:
-        return F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-
-    found = docs.select(
-        F.struct(*docs.columns).alias("row"),
-        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")
-    ).select("*", *(all_of(p).alias(k) for p, k in ((ASSIGN, "assign"), (ACCESS, "access"), (HEX, "hex"), (TOKEN, "token"))))
-    text = F.col("text")
-    assigned = F.filter(
-        _located(text, F.col("assign"), 0),
-        lambda span: F.length(F.regexp_extract(span["value"], ASSIGN, 2)) >= LEAST_ASSIGNED,
-    )
-    base = F.array_sort(F.concat(assigned, _located(text, F.col("access"), 1), _located(text, F.col("hex"), 2)))
-    placed = found.select("row", base.alias("base"), _located(text, F.col("token"), 3).alias("tokens"))
-    outside = F.flatten(F.transform("tokens", lambda token: _outside(token, F.col("base"))))
-    return placed.select("row", "base", F.when(F.size("base") > 0, outside).otherwise(F.col("tokens")).alias("tokens"))
+def _blanked(text: Column) -> Column:
+    """The text with spaces in place of all that the patterns cover."""
+    covered = F.regexp_extract_all(text, F.lit(COVERED), F.lit(0))
+    gaps = F.split(text, COVERED, -1)
+    spaces = F.transform(covered, lambda value: F.repeat(F.lit(" "), F.length(value)))
+    parts = F.zip_with(gaps, spaces, lambda gap, space: F.concat(gap, F.coalesce(space, F.lit(""))))
+    return F.when(text.rlike(COVERED), F.array_join(parts, "")).otherwise(text)
 
 
 def _codes(value: Column) -> Column:
@@ -142,6 +147,23 @@ def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(F.split(value, ""), start, add, lambda state: state["total"])
 
 
+def random_strings(spark: SparkSession, number: int = 6_000) -> DataFrame:
+    """(value, secret) samples of random strings of 16 to 64 characters, in equal parts from all ``ALPHABETS``."""
+    alphabet = F.get(F.array(*map(F.lit, ALPHABETS)), (F.col("id") % len(ALPHABETS)).cast("int"))
+    place = lambda i: F.pmod(F.xxhash64("id", i), F.length(alphabet)).cast("int") + 1
+    size = (F.pmod(F.xxhash64("id"), F.lit(49)) + 16).cast("int")
+    value = F.array_join(F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(alphabet, place(i), F.lit(1))), "")
+    return spark.range(number).select(value.alias("value"), F.lit(True).alias("secret"))
+
+
+def default_samples(docs: DataFrame, sample_rows: int = 20_000, text_column: str = "text") -> DataFrame:
+    """Random strings, and as ordinary identifiers the tokens of some ``sample_rows`` texts outside the patterns."""
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    texts = docs.select(_blanked(F.col(text_column).cast("string")).alias("text")).sample(share, seed=5)
+    written = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("value"))
+    return random_strings(docs.sparkSession).union(written.select("value", F.lit(False)))
+
+
 def scan_secrets(
     docs: DataFrame,
     samples: DataFrame | None = None,
@@ -155,40 +177,36 @@ def scan_secrets(
     sorted by start, then kind: a position in ``KINDS``. Positions count code
     points; ends are exclusive. Spans of kind ``random`` never overlap the others.
 
-    ``samples`` (value, secret) trains the character models. By default the
-    strings that the patterns found in ``docs`` are the random ones, and all
-    tokens outside them the ordinary ones.
+    ``samples`` (value, secret) trains the character models, by default those of
+    ``default_samples``.
 
     Null and empty texts have no spans. Repeated rows and rows with a null id
     each get their row. An empty table gives no rows. Other columns are ignored.
     """
-    found = find_spans(docs, text_column).withColumn("row", F.struct(F.col("row")[id_column].cast("long").alias("doc_id")))
-    return _with_random(found, samples, least_ratio).select("row.doc_id", "spans")
-
-
-def _with_random(found: DataFrame, samples: DataFrame | None, least_ratio: float) -> DataFrame:
-    """Store what was found, train the models and add ``spans``."""
-    found = materialize(found, f"{new_run_folder(found.sparkSession, 'secrets')}/spans")
-    if samples is None:
-        secret = F.regexp_extract(F.col("span.value"), r"([A-Za-z0-9+/_=-]+)\z", 1)
-        samples = (
-            found.select(F.explode("base").alias("span"))
-            .select(secret.alias("value"), F.lit(True).alias("secret"))
-            .union(found.select(F.explode("tokens").alias("span")).select("span.value", F.lit(False)))
-        )
-    ratios = train(samples)
-    random = F.filter("tokens", lambda token: likelihood_ratio(token["value"], ratios) >= least_ratio)
-    return found.withColumn("spans", F.array_sort(F.concat("base", random)))
-
-
-def redact_secrets(docs: DataFrame, least_ratio: float = 10.0, text_column: str = "text") -> DataFrame:
-    """All rows and columns of ``docs``, with every secret in the texts replaced by ``[secret]``.
+    ratios = train(samples if samples is not None else default_samples(docs, text_column=text_column))
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"))
+    for name, pattern, kind in (("assign", ASSIGN, 0), ("access", ACCESS, 1), ("hex", HEX, 2)):
+        rows = _with_spans(rows, name, pattern, kind)
+    rows = _with_spans(rows.withColumn("rest", _blanked(F.col("text"))), "token", TOKEN, 3, "rest")
+    assigned = F.filter("assign", lambda span: F.length(F.regexp_extract(span["value"], ASSIGN, 2)) >= LEAST_ASSIGNED)
+    random = F.filter("token", lambda token: likelihood_ratio(token["value"], ratios) >= least_ratio)
+    found = rows.select("doc_id", F.array_sort(F.concat(assigned, "access", "hex", random)).alias("spans"))
+    # written down, as Spark would scan the texts again for every filter on the spans
+    return materialize(found, f"{new_run_folder(docs.sparkSession, 'secrets')}/spans")
+
+
+def redact_secrets(docs: DataFrame, least_ratio: float = 10.0, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
+    """All rows and columns of ``docs``, with every secret in the texts replaced by ``mask``.
 
     Finds what ``scan_secrets`` finds. Null texts stay null.
     """
-    rows = _with_random(find_spans(docs, text_column), None, least_ratio)
-    text = masked(F.col("row")[text_column], F.col("spans"))
-    return rows.select(*((text if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns))
+    ratios = train(default_samples(docs, text_column=text_column))
+    text = F.regexp_replace(F.col(text_column).cast("string"), COVERED, mask)
+    tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
+    shown = F.transform(tokens, lambda token: F.when(likelihood_ratio(token, ratios) >= least_ratio, F.lit(mask)).otherwise(token))
+    parts = F.zip_with(F.split(text, TOKEN, -1), shown, lambda gap, token: F.concat(gap, F.coalesce(token, F.lit(""))))
+    return docs.withColumn(text_column, F.array_join(parts, "")).select(docs.columns)
 
 
 def span_list(spans: Column) -> Column:
@@ -198,20 +216,3 @@ def span_list(spans: Column) -> Column:
         F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))),
         ",",
     )
-
-
-def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every stretch covered by spans replaced by ``mask``; ``spans`` are sorted by start."""
-    start = F.struct(F.lit(0).alias("done"), F.array().cast("array<string>").alias("parts"))
-
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["done"] + 1, span["start"] - state["done"])
-        parts = F.when(span["start"] >= state["done"], F.concat(state["parts"], F.array(before, F.lit(mask)))).otherwise(
-            state["parts"]
-        )
-        return F.struct(F.greatest(state["done"], span["end"]).alias("done"), parts.alias("parts"))
-
-    def join(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["done"] + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, join)).otherwise(text)
