@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
+def _unmarked(text: Column) -> Column:
+    """A text in which no mark can stand."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def speaker_views(
     messages: DataFrame,
     conversation: str = "conv_id",
@@ -32,7 +37,11 @@ def speaker_views(
     ``prompt`` and ``reply``: the rendered message, cut where learning starts.
     An assistant's content and closing mark are the reply; everything else is
     prompt. ``learn_from`` is the number of characters before the reply, and
-    null where nothing is learnt.
+    null where nothing is learnt. Messages that share a turn follow each other in
+    the order of ``tie``, which is the same in every perspective.
+
+    Texts and names cannot open or close a message: ``<|`` in them is written
+    ``< |``, and line ends in names become spaces.
 
     Speakers in ``instructions`` set the scene: they are no participants, and
     their messages are system messages in every perspective. A null speaker is
@@ -43,7 +52,7 @@ def speaker_views(
     """
     rows = messages.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.col(speaker).alias("speaker"),
-        F.coalesce(F.col(text), F.lit("")).alias("text"),
+        F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(speaker, text).alias("tie"),
     ).filter("conversation is not null")
     sets_scene = F.col("speaker").isin(*instructions) if instructions else F.lit(False)
     participants = (
@@ -54,16 +63,17 @@ def speaker_views(
     own = F.coalesce(F.col("speaker") == F.col("perspective"), F.lit(False))
     role = F.when(own, "assistant").when(F.coalesce(sets_scene, F.lit(False)), "system").otherwise("user")
     views = rows.join(participants, "conversation").select(
-        "conversation", "perspective", "turn", role.alias("role"), "speaker", "text"
+        "conversation", "perspective", "turn", role.alias("role"), "speaker", "text", "tie"
     )
     name = F.when(F.col("role") == "user", F.col("speaker"))
-    header = F.concat(F.lit(OPEN), "role", F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("\n"))
-    content = F.concat("text", F.lit(CLOSE))
+    header = F.concat(F.lit(OPEN), "role", F.coalesce(F.concat(F.lit(" name="), _unmarked(F.regexp_replace(name, r"\R", " "))), F.lit("")), F.lit("\n"))
+    content = F.concat(_unmarked(F.col("text")), F.lit(CLOSE))
     learnt = F.col("role") == "assistant"
     return views.select(
         F.col("conversation").alias(conversation),
         "perspective",
         F.col("turn").alias(turn),
+        "tie",
         "role",
         name.alias("name"),
         F.when(learnt, header).otherwise(F.concat(header, content)).alias("prompt"),

@@ -21,7 +21,7 @@ from orderlake.llm import (
     toxicity,
     warc,
 )
-from orderlake.sources.tables import new_run_folder, read_table
+from orderlake.sources.tables import materialize, new_run_folder, read_table
 
 TOXIC_FROM = 0.3
 
@@ -52,7 +52,9 @@ def held_out(doc_id: Column) -> Column:
 def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> toxicity.ToxicityModel:
     """A model fitted on the labelled documents that are not held out."""
     labels = read_table(spark, root, "labels").filter(~held_out(F.col("doc_id")))
-    return toxicity.train(toxicity.labelled_sample(docs, labels))
+    # training reads its sample several times; the documents are read for it once
+    sample = materialize(toxicity.labelled_sample(docs, labels), f"{new_run_folder(spark, 'toxicity')}/sample")
+    return toxicity.train(sample)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
