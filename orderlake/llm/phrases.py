@@ -28,7 +28,7 @@ from orderlake.sources.tables import materialize, new_run_folder
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes(ord(" ") if c == 9 else ord(".") if c in _ENDS else c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: A task counts so many bytes of text at a time.
-_CHUNK = 16_000_000
+_CHUNK = 4_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,6 +59,17 @@ def _joined_hash(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * _MIX
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A place of each distinct value, the number of each place's value, and how often each occurs."""
+    order = np.argsort(values)
+    ordered = values[order]
+    begins = np.append(True, ordered[1:] != ordered[:-1])[: len(values)]
+    number = np.empty(len(values), np.int32)
+    number[order] = np.cumsum(begins) - 1
+    begins = np.flatnonzero(begins)
+    return order[begins], number, np.diff(np.append(begins, len(values)))
+
+
 def count_phrases(
     text: bytes, seed: int, longest: int, wanted: Proposal | None = None, counted: Proposal | None = None
 ) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
@@ -71,11 +82,12 @@ def count_phrases(
     numbers = {word: i for i, word in enumerate(dict.fromkeys([b".", *tokens]))}
     vocabulary = pa.array(list(numbers), pa.binary())
     word_hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in numbers), np.uint64, len(numbers))
-    words = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
+    words = np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens))
+    del tokens, numbers
     # where phrases of the current size start, and for each start the phrase's number
     starts = np.flatnonzero(words)
-    at = np.append(np.where(words > 0, words, -1), -1)
-    hashes, counts = word_hashes, np.bincount(words, minlength=len(numbers))
+    at = np.append(np.where(words > 0, words, np.int32(-1)), np.int32(-1))
+    hashes, counts = word_hashes, np.bincount(words, minlength=len(word_hashes))
     old = np.full(len(hashes), counted is not None)
     if counted is None:
         yield 0, pa.array([b""], pa.binary()), np.array([seed], np.uint64), np.array([len(starts)])
@@ -87,11 +99,11 @@ def count_phrases(
         first, rest = at[starts], at[starts + 1]
         both = (rest >= 0) & fits[first] & fits[rest]
         starts, first, rest = starts[both], first[both], rest[both]
-        _, example, number, counts = np.unique(first * len(hashes) + rest, return_index=True, return_inverse=True, return_counts=True)
+        example, number, counts = _distinct(first.astype(np.int64) * len(hashes) + rest)
         places = starts[example]
         hashes = _joined_hash(hashes[first[example]], word_hashes[words[places + size - 1]])
         old = old[first[example]] & old[rest[example]]
-        at = np.full(len(at), -1)
+        at = np.full(len(at), np.int32(-1))
         at[starts] = number
         spelled = [vocabulary.take(pa.array(words[places[~old] + i])) for i in range(size)]
         yield size, pc.binary_join_element_wise(*spelled, b" "), hashes[~old], counts[~old]
@@ -103,7 +115,8 @@ def _counts(texts: DataFrame, longest: int, wanted: Proposal | None = None, coun
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
         volume = 0
-        for batch in chain(batches, [None]):  # the end counts what is still held
+        parts = (batch.slice(at, 200) for batch in batches for at in range(0, batch.num_rows, 200))
+        for batch in chain(parts, [None]):  # the end counts what is still held
             if batch is not None:
                 for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                     held.setdefault(lang, []).append(text)
