@@ -16,32 +16,20 @@ that occur in templates are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.license_notices import NOTICES, Notice
+
 SHINGLE_WORDS = 5
 BANDS = 24
 #: Bits of the bitmap of template shingles.
-BITMAP = 1 << 16
-
-#: Short license notices by SPDX identifier.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-)
-
-
-def notice_templates(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """(license, text) of the built-in notices."""
-    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in notices))
+BITMAP = 1 << 20
+
+
+def notice_templates(spark: SparkSession, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
+    """(license, text, telling) of the built-in notices."""
+    rows = F.array(*(F.struct(*(F.lit(value).cast("string").alias(name) for name, value in x._asdict().items())) for x in notices))
     return spark.range(1).select(F.inline(rows))
 
 
@@ -64,6 +52,17 @@ def _band_keys() -> Column:
     return F.array(*(F.struct(F.lit(i).alias("band"), F.min(F.xxhash64("shingle", F.lit(i))).alias("key")) for i in range(BANDS)))
 
 
+def _follow_each_other(phrase: Column, held: Column) -> Column:
+    """Whether a phrase's shingles stand one after the other among those of a text; both are arrays of (shingle, at)."""
+
+    def begins(x: Column) -> Column:
+        return (x["shingle"] == phrase[0]["shingle"]) & F.forall(
+            phrase, lambda y: F.array_contains(held, F.struct(y["shingle"].alias("shingle"), (x["at"] + y["at"]).alias("at")))
+        )
+
+    return F.exists(held, begins)
+
+
 def find_licenses(
     docs: DataFrame,
     templates: DataFrame | None = None,
@@ -73,12 +72,17 @@ def find_licenses(
 ) -> DataFrame:
     """Licenses named in each text.
 
-    ``templates`` (license, text) defaults to short notices of common licenses;
-    a license may have several. Returns one row per document and license found:
-    ``doc_id``, ``license``, ``containment`` (the largest share of a template's
-    shingles in one window, at least ``containment``) and ``first_word`` (where
-    the first of them starts, in words from 0). Words are runs of letters and
-    digits in any case.
+    ``templates`` (license, text) defaults to the notices of common licenses; a
+    license may have several. A column ``telling`` may name a phrase of a template,
+    of five words or more, that must stand in the text word for word, such as the
+    license's name and version. Returns one row per document and license found: ``doc_id``,
+    ``license``, ``containment`` (the largest share of a template's shingles in one
+    window, at least ``containment``) and ``first_word`` (where the first of them
+    starts, in words from 0). Words are runs of letters and digits in any case.
+
+    Licenses share much of their wording. Where several templates match the same
+    words, the one with the most shingles there is reported, and another one only
+    if it also matches words that no better template does.
 
     Texts and templates that are null or shorter than five words match nothing.
     Repeated documents count once; rows with a null id are left out. An empty
@@ -86,7 +90,11 @@ def find_licenses(
     """
     if templates is None:
         templates = notice_templates(docs.sparkSession)
-    numbered = templates.select("license", "text").distinct().select("license", F.xxhash64("license", "text").alias("template"), "text")
+    if "telling" not in templates.columns:
+        templates = templates.withColumn("telling", F.lit(None).cast("string"))
+    numbered = templates.select("license", F.xxhash64("license", "text", "telling").alias("template"), "text", "telling").distinct()
+    phrases = _shingles(numbered.select("template", F.col("telling").alias("text")), ["template"])
+    telling = phrases.groupBy("template").agg(F.sort_array(F.collect_list(F.struct("at", F.concat_ws(" ", *_words_at()).alias("shingle")))).alias("telling"))
     known = (
         _shingles(numbered, ["license", "template"])
         .select("license", "template", F.concat_ws(" ", *_words_at()).alias("shingle"), F.xxhash64(*_words_at()).alias("hash"))
@@ -103,7 +111,7 @@ def find_licenses(
         F.collect_set("shingle").alias("shingles"), _band_keys().alias("bands")
     )
     step = F.call_function("shiftleft", F.lit(1), F.ceil(F.log2(F.size("shingles"))).cast("int"))
-    by_template = by_template.withColumn("step", step)
+    by_template = by_template.withColumn("step", step).join(telling, "template", "left")
     steps = sorted(row["step"] for row in by_template.select("step").distinct().collect())
     if not steps:
         return docs.select(F.col(id_column).cast("long").alias("doc_id")).limit(0).select(
@@ -127,21 +135,20 @@ def find_licenses(
         .groupBy("doc_id", "step", "window")
         .agg(F.collect_set(F.struct("shingle", "at")).alias("held"), _band_keys().alias("bands"))
     )
+    common = F.filter("held", lambda x: F.array_contains("shingles", x["shingle"]))
     met = (
-        grouped.select("doc_id", "step", "held", F.inline("bands"))
-        .join(by_template.select("license", "shingles", "step", F.inline("bands")), ["step", "band", "key"])
-        .select(
-            "doc_id",
-            "license",
-            F.size("shingles").alias("all"),
-            F.filter("held", lambda x: F.array_contains("shingles", x["shingle"])).alias("common"),
-        )
-        .select(
-            "doc_id",
-            "license",
-            (F.size(F.array_distinct("common.shingle")) / F.col("all")).alias("containment"),
-            F.array_min("common.at").alias("first_word"),
-        )
-        .filter(F.col("containment") >= containment)
+        grouped.select("doc_id", "step", "window", "held", F.inline("bands"))
+        .join(by_template.select("license", "template", "shingles", "telling", "step", F.inline("bands")), ["step", "band", "key"])
+        .select("doc_id", "license", "template", "window", "telling", F.size("shingles").alias("all"), common.alias("common"))
+        .withColumn("found", F.array_distinct("common.shingle"))
+        .filter(F.size("found") >= F.col("all") * containment)
+        .filter(F.col("telling").isNull() | _follow_each_other(F.col("telling"), F.col("common")))
+        .withColumn("containment", F.size("found") / F.col("all"))
+        .withColumn("match", F.struct(F.size("found").alias("size"), "containment", "license", "template", "window"))
+    )
+    # every shingle of a text belongs to the best match that holds it; a match without any is dropped
+    places = met.select("doc_id", "match", F.array_min("common.at").alias("first_word"), F.explode("common.at").alias("at"))
+    best = places.groupBy("doc_id", "at").agg(F.max(F.struct("match", "first_word")).alias("best"))
+    return best.groupBy("doc_id", F.col("best.match.license").alias("license")).agg(
+        F.max("best.match.containment").alias("containment"), F.min("best.first_word").alias("first_word")
     )
-    return met.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
