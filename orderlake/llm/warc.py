@@ -1,7 +1,7 @@
 """Web captures written as WARC archives, read back, and merged into capture histories.
 
-Archives are gzipped WARC 1.1 files written by Spark, of ``FILE_RECORDS``
-records at most. A payload that another capture already holds becomes a revisit
+Archives are WARC 1.1 files of some ``ARCHIVE_BYTES``, in which every record is
+gzipped by itself, so that a reader can start at any record's offset. A payload that another capture already holds becomes a revisit
 record that refers to it. Reading an archive gives its captures in order of URL
 key and time: a run. The runs are merged as an external sort merges them: the
 keys are divided into ranges, and each range merges its slices of all runs with
@@ -15,6 +15,7 @@ import base64
 import gzip
 import hashlib
 import math
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from orderlake.sources.tables import materialize
 
-FILE_RECORDS = 5_000
+#: An archive is closed once it holds so many compressed bytes.
+ARCHIVE_BYTES = 32 * 2**20
 RANGE_ROWS = 100_000
 END = "\r\n"
 CAPTURES = (
@@ -104,9 +106,35 @@ def write_archives(
             ("Content-Length", F.octet_length("block").cast("string")),
         ]
     )
-    records = rows.withColumn("block", block).select(F.concat(F.lit(f"WARC/1.1{END}"), header, F.lit(END), "block"))
-    # two line ends close a record
-    records.write.option("lineSep", END * 2).option("maxRecordsPerFile", FILE_RECORDS).text(path, compression="gzip")
+    record = F.concat(F.lit(f"WARC/1.1{END}"), header, F.lit(END), "block", F.lit(END * 2))
+    records = rows.withColumn("block", block).select(record.cast("binary").alias("record"))
+    # the text writer puts its separator, a zero, after each row; it stands for the last byte of the record's member
+    members = records.mapInArrow(_compress, "archive int, value binary").withColumn("value", F.col("value").cast("string"))
+    members.write.partitionBy("archive").option("encoding", "ISO-8859-1").option("lineSep", "\0").text(path)
+
+
+def gzip_member(record: bytes) -> bytes:
+    """The record gzipped, with a zero as last byte.
+
+    A gzip member ends with its content's size, whose highest byte is zero below
+    16 MB. The line ends that close a larger record are a member of their own.
+    """
+    if len(record) < 2**24:
+        return gzip.compress(record, 6, mtime=0)
+    return gzip.compress(record[:-4], 6, mtime=0) + gzip.compress(record[-4:], 6, mtime=0)
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(archive, value): each record's member without its last byte, and the number of its archive in this task."""
+    written = 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 100):  # bounds what is held beside the batch
+            archives, members = [], []
+            for record in batch.column(0).slice(at, 100):
+                members.append(gzip_member(record.as_py())[:-1])
+                archives.append(written // ARCHIVE_BYTES)
+                written += len(members[-1]) + 1
+            yield pa.RecordBatch.from_arrays([pa.array(archives, pa.int32()), pa.array(members, pa.binary())], names=["archive", "value"])
 
 
 def url_key(url: str | None) -> str:
@@ -119,16 +147,30 @@ def url_key(url: str | None) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{'?' if parts.query else ''}{parts.query}"
 
 
-def records_of(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """(offset, headers, block) of each record of an uncompressed archive."""
-    at = 0
+def members_of(archive: bytes) -> Iterator[tuple[int, bytes]]:
+    """(offset, content) of each member of a gzip file, one at a time."""
+    view, at = memoryview(archive), 0
     while at < len(archive):
-        body = archive.index(b"\r\n\r\n", at) + 4
-        lines = archive[at : body - 4].decode().split(END)[1:]
-        headers = dict(line.split(": ", 1) for line in lines)
+        start, content, member = at, [], zlib.decompressobj(wbits=31)
+        while not member.eof:
+            if at >= len(archive):
+                raise EOFError("the archive ends within a record")
+            content.append(member.decompress(view[at : at + 2**14]))
+            at += 2**14
+        at = min(at, len(archive)) - len(member.unused_data)
+        yield start, b"".join(content)
+
+
+def records_of(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """(offset, headers, block) of each record of an archive whose records are gzipped one by one."""
+    members = members_of(archive)
+    for offset, record in members:
+        body = record.index(b"\r\n\r\n") + 4
+        headers = dict(line.split(": ", 1) for line in record[: body - 4].decode().split(END)[1:])
         end = body + int(headers["Content-Length"])
-        yield at, headers, archive[body:end]
-        at = end + 4
+        if len(record) == end:  # a large record's closing line ends
+            next(members)
+        yield offset, headers, record[body:end]
 
 
 def _capture(offset: int, headers: dict[str, str], block: bytes) -> dict:
@@ -153,12 +195,12 @@ def _capture(offset: int, headers: dict[str, str], block: bytes) -> dict:
 
 def capture_runs(spark: SparkSession, path: str) -> DataFrame:
     """The captures of every archive under ``path``, each archive a run sorted by URL key, time and id."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*batch.columns):
-                found = [_capture(*record) for record in records_of(gzip.decompress(content.as_py()))]
+                found = [_capture(*record) for record in records_of(content.as_py())]
                 found.sort(key=lambda x: (x["url_key"], x["captured"], x["capture_id"]))
                 rows = [{"run": name.as_py(), "place": place} | x for place, x in enumerate(found)]
                 yield pa.RecordBatch.from_pylist(rows, schema)

@@ -6,7 +6,10 @@ import base64
 import gzip
 import hashlib
 import random
+from itertools import pairwise
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import chat, warc
@@ -64,8 +67,29 @@ def test_archives_hold_every_page_once(spark, work):
         assert rows[page]["payload_bytes"] == len(data)
         assert rows[page]["payload_digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert (rows[page]["record_type"], rows[page]["refers_to"]) == ("revisit" if first else "response", first)
-    archive = spark.read.format("binaryFile").load(f"{work}/archives/*.gz").first()
-    assert gzip.decompress(archive["content"]).startswith(b"WARC/1.1\r\nWARC-Type: ")
+    for archive in spark.read.format("binaryFile").load(f"{work}/archives").collect():
+        offsets = [r["offset"] for r in found if r["run"] == archive["path"]]
+        for start, end in pairwise([*sorted(offsets), archive["length"]]):
+            record = gzip.decompress(archive["content"][start:end])
+            assert record.startswith(b"WARC/1.1\r\nWARC-Type: ") and record.endswith(b"\r\n\r\n")
+
+
+def test_archives_are_bounded_by_bytes(monkeypatch):
+    """Records made up for the test; one is so large that its size fills four bytes."""
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 1000)
+    rng = random.Random(4)
+    blocks = [rng.randbytes(rng.randint(0, 900)) for _ in range(50)] + [bytes(2**24), b"", b"a"]
+    records = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block) for block in blocks]
+    archives = {}
+    for batch in warc._compress([pa.record_batch([pa.array(records, pa.binary())], names=["value"])]):
+        for row in batch.to_pylist():
+            archives.setdefault(row["archive"], []).append(row["value"] + b"\0")
+    assert all(sum(map(len, members[:-1])) <= 1000 for members in archives.values())
+    whole = [b"".join(members) for members in archives.values()]
+    assert [block for archive in whole for _, _, block in warc.records_of(archive)] == blocks
+    assert b"".join(map(gzip.decompress, whole)) == b"".join(records)
+    with pytest.raises((EOFError, ValueError)):
+        list(warc.records_of(whole[0][:-3]))
 
 
 def test_archives_of_no_pages(spark, work):
