@@ -16,6 +16,9 @@ that occur in templates are shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +50,11 @@ def _words_at() -> list[Column]:
     return [F.get("words", F.col("at") + i) for i in range(SHINGLE_WORDS)]
 
 
+def _slots(shingle_hash: Column) -> list[Column]:
+    """The two bits that stand for a shingle in the bitmap."""
+    return [F.pmod(bits, F.lit(BITMAP)) for bits in (shingle_hash, F.shiftright(shingle_hash, 32))]
+
+
 def _band_keys() -> Column:
     """The window's MinHash under each hash function, as (band, key) rows after a grouping."""
     return F.array(*(F.struct(F.lit(i).alias("band"), F.min(F.xxhash64("shingle", F.lit(i))).alias("key")) for i in range(BANDS)))
@@ -101,7 +109,7 @@ def find_licenses(
         .distinct()
     )
     # at most one number for each 64 bits of the bitmap
-    slots = known.select(F.pmod("hash", F.lit(BITMAP)).alias("slot"))
+    slots = known.select(F.explode(F.array(*_slots(F.col("hash")))).alias("slot"))
     filled = slots.groupBy(F.expr("slot div 64").alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
     bitmap = dict(filled.select("place", "bits").collect())
     table = F.split(F.lit(" ".join(str(bitmap.get(i, 0)) for i in range(BITMAP // 64))), " ").cast("array<long>")
@@ -119,11 +127,10 @@ def find_licenses(
         )
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    slot = F.pmod(F.xxhash64(*_words_at()), F.lit(BITMAP))
     shared = (
         _shingles(texts.filter("doc_id is not null"), ["doc_id"])
-        .withColumn("slot", slot)
-        .filter(F.getbit(F.get(table, F.expr("cast(slot div 64 as int)")), F.expr("cast(slot % 64 as int)")) == 1)
+        .withColumn("hash", F.xxhash64(*_words_at()))
+        .filter(reduce(and_, (F.getbit(F.get(table, (slot / 64).cast("int")), (slot % 64).cast("int")) == 1 for slot in _slots(F.col("hash")))))
         .select("doc_id", "at", F.concat_ws(" ", *_words_at()).alias("shingle"))
     )
     # a shingle lies in two windows of every class: the one its step opens, and the one before
