@@ -189,21 +189,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_00
     return docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
 
-def score_rows(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with a further column ``score``.
+def score_rows(docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
+    """All rows and columns of ``docs`` with a further column for the score.
 
     A column of that name that exists already is replaced. Null and empty texts
     get the score of a text without known words.
     """
-    kept = docs.drop("score")
+    kept = docs.drop(score_column)
     place = kept.columns.index(text_column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array([model.score(text.as_py()) for text in batch.column(place)], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, score_column])
 
-    return kept.mapInArrow(score, T.StructType([*kept.schema.fields, T.StructField("score", T.DoubleType())]))
+    return kept.mapInArrow(score, T.StructType([*kept.schema.fields, T.StructField(score_column, T.DoubleType())]))
 
 
 def score_documents(
