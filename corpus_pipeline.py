@@ -17,8 +17,9 @@ from orderlake.sources.tables import materialize, new_run_folder, read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold; the model learns from the labelled ones."""
-    scores = toxicity.score_rows(docs, queries.toxicity_model(spark, root, docs))
-    return scores.filter(F.col("score") < queries.TOXIC_FROM).drop("score")
+    unused = max(docs.columns, key=len) + "_score"
+    scores = toxicity.score_rows(docs, queries.toxicity_model(spark, root, docs), score_column=unused)
+    return scores.filter(F.col(unused) < queries.TOXIC_FROM).drop(unused)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
