@@ -112,7 +112,7 @@ NOTICES = (
     *_gnu_notices("LGPL", "GNU Lesser General Public License", "2.1"),
     *_gnu_notices("LGPL", "GNU Lesser General Public License", "3"),
     *_gnu_notices("AGPL", "GNU Affero General Public License", "3"),
-    Notice("ISC", f"{_ISC_GRANT}{_ISC_CONDITION} {_ISC_DISCLAIMER}", "provided that the above copyright notice"),
+    Notice("ISC", f"{_ISC_GRANT}{_ISC_CONDITION} {_ISC_DISCLAIMER}", _ISC_CONDITION),
     Notice("0BSD", f"{_ISC_GRANT}. {_ISC_DISCLAIMER}", "fee is hereby granted. THE SOFTWARE"),
     Notice("MIT", "Released under the MIT License."),
     Notice("MIT", "Licensed under the MIT License."),
