@@ -509,11 +509,14 @@ def erase_customer(spark: SparkSession, root: str) -> DataFrame:
     """Fill the three zones, erase one customer from them and report the changed partitions."""
     landed = order_landing(spark, root)
     base = new_run_folder(spark, "erasure")
+    # both zones are filled as the rows come, without a shuffle; the more files of a day are no burden to a rewrite
     documents_by_day = zones.whole_documents(landed).select(folder_day("source_file").alias("day"), "value")
-    documents_by_day.hint("rebalance", "day").write.partitionBy("day").text(f"{base}/raw/orders")
-    zones.write_trusted(landed, f"{base}/trusted/orders")
+    documents_by_day.write.partitionBy("day").text(f"{base}/raw/orders", compression="gzip")
+    zones.write_trusted(landed, f"{base}/trusted/orders", rebalance=False)
     read_table(spark, root, "customer_snapshot").write.parquet(f"{base}/business/customers")
-    return upkeep.erase_customer(spark, RESELLER, f"{base}/raw/orders", f"{base}/trusted/orders", f"{base}/business/customers")
+    return upkeep.erase_customer(
+        spark, RESELLER, f"{base}/raw/orders", f"{base}/trusted/orders", f"{base}/business/customers", raw_compression="gzip"
+    )
 
 
 def quarantine_release(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from orderlake.sources.tables import file_exists, list_folders, remove_folder
 
-_CHANGE = "zone string, partition_column string, partition_values array<string>, file_format string, max_records long"
+_CHANGE = "zone string, partition_column string, partition_values array<string>, file_format string, max_records long, compression string, grouped boolean"
+#: Lays out completed rows that are grouped by partition; not part of them.
+_GROUP = "_replaced_partition"
 
 
 def _journal(zone: str) -> str:
@@ -32,13 +34,15 @@ def has_value(column: str, values: list[str | None]) -> Column:
 
 def _apply(spark: SparkSession, folder: str) -> None:
     change = spark.read.schema(_CHANGE).json(f"{folder}/change").first()
-    rows, column = spark.read.parquet(f"{folder}/rows"), change["partition_column"]
+    rows, column = spark.read.parquet(f"{folder}/rows").drop(_GROUP), change["partition_column"]
+    options = {"compression": change["compression"]} if change["compression"] else {}
     if column is None:
-        rows.write.mode("overwrite").format(change["file_format"]).save(change["zone"])
+        rows.write.mode("overwrite").options(**options).format(change["file_format"]).save(change["zone"])
     else:
         rows = rows.withColumn(column, F.col(column).cast("string"))
         held = {row[0] for row in rows.select(column).distinct().collect()}
-        writer = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        spread = rows if change["grouped"] else rows.hint("rebalance", column)
+        writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
         writer = writer.option("maxRecordsPerFile", change["max_records"]).partitionBy(column)
         writer.format(change["file_format"]).save(change["zone"])
         for value in set(change["partition_values"]) - held:
@@ -67,16 +71,24 @@ def replace_partitions(
     values: list[str | None],
     file_format: str = "parquet",
     max_records: int = 1_000_000,
+    compression: str | None = None,
+    grouped: bool = False,
 ) -> None:
     """Make ``rows`` the whole contents of the given partitions of a zone; all others keep their files.
 
     ``rows`` may be read from the zone itself. A value without rows leaves an
     empty partition. Without a ``column`` the whole table is replaced. Only one
     run may change a zone at a time.
+
+    Rows are shuffled, so that a partition gets few files. ``grouped`` saves that
+    for rows that come straight from the zone: they lie together by partition
+    already, and a partition gets no more files than it was read in.
     """
     spark = rows.sparkSession
     folder = f"{_journal(zone)}/{uuid.uuid4().hex}"
-    rows.write.parquet(f"{folder}/rows")
-    spark.createDataFrame([(zone, column, values, file_format, max_records)], _CHANGE).write.json(f"{folder}/change")
+    grouped = grouped and column is not None
+    completed = (rows.withColumn(_GROUP, F.col(column)).write.partitionBy(_GROUP) if grouped else rows.write).option("compression", "zstd")
+    completed.parquet(f"{folder}/rows")
+    spark.createDataFrame([(zone, column, values, file_format, max_records, compression, grouped)], _CHANGE).write.json(f"{folder}/change")
     _apply(spark, folder)
     remove_folder(spark, f"{folder}/rows")

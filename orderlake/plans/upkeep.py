@@ -41,6 +41,7 @@ def erase_customer(
     business_path: str,
     raw_column: str = "day",
     trusted_column: str = "date_partition",
+    raw_compression: str | None = None,
 ) -> DataFrame:
     """Remove what the zones hold about one customer, keeping the orders.
 
@@ -51,7 +52,8 @@ def erase_customer(
     Returns one row per changed partition: zone, partition_value (null for the
     business table), rows_before and rows_changed. A second run returns no rows.
     Fields that the declared schema does not know are kept, and records of
-    other customers stay as they are, to the byte in the raw zone.
+    other customers stay as they are, to the byte in the raw zone. Changed raw
+    partitions are written with ``raw_compression`` ("gzip", or none).
     """
     for zone in (raw_path, trusted_path, business_path):
         finish_replacements(spark, zone)
@@ -60,7 +62,7 @@ def erase_customer(
     raw = spark.read.text(raw_path)
     matches = F.get_json_object("value", "$.customer_info.customer_id") == customer_id
     cleared = F.when(matches, _without_members("value", PERSONAL_FIELDS)).otherwise(F.col("value"))
-    report += _rewrite("raw", raw, raw_path, raw_column, matches, raw.withColumn("value", cleared), "text")
+    report += _rewrite("raw", raw, raw_path, raw_column, matches, raw.withColumn("value", cleared), "text", raw_compression)
 
     trusted = spark.read.parquet(trusted_path)
     matches = F.col("customer_info.customer_id") == customer_id
@@ -73,12 +75,13 @@ def erase_customer(
     return spark.createDataFrame(report, _REPORT)
 
 
-def _rewrite(zone: str, rows: DataFrame, path: str, column: str | None, matches: Column, new: DataFrame, file_format: str = "parquet") -> list[tuple]:
+def _rewrite(zone: str, rows: DataFrame, path: str, column: str | None, matches: Column, new: DataFrame, file_format: str = "parquet", compression: str | None = None) -> list[tuple]:
     """Replace the partitions that hold a match by their ``new`` rows; returns the report on them."""
     changed = _changed_partitions(rows, column, matches)
     if changed:
         values = [row["value"] for row in changed]
-        replace_partitions(new.filter(has_value(column, values)) if column else new, path, column, values, file_format)
+        rows = new.filter(has_value(column, values)) if column else new
+        replace_partitions(rows, path, column, values, file_format, compression=compression, grouped=True)
     return [(zone, row["value"], row["rows"], row["found"]) for row in changed]
 
 

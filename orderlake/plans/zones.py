@@ -114,10 +114,10 @@ def build_customers(
     return GateResult(report, True)
 
 
-def write_trusted(orders: DataFrame, trusted_path: str) -> DataFrame:
+def write_trusted(orders: DataFrame, trusted_path: str, rebalance: bool = True) -> DataFrame:
     """Write every row with its ``date_partition`` as the trusted zone, without a gate; returns the staged rows."""
     staged = with_date_partition(orders)
-    write_parquet(staged, trusted_path, partition_by=["date_partition"])
+    write_parquet(staged, trusted_path, partition_by=["date_partition"], rebalance=rebalance)
     return staged
 
 

@@ -10,6 +10,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from builders import UTC, landing_df, order
 from orderlake.operators import baskets, masking
@@ -73,6 +74,25 @@ def test_a_stopped_replacement_is_finished(spark, work, monkeypatch):
     assert replacement.finish_replacements(spark, zone) == 0
 
 
+def test_erasing_rewrites_a_gzipped_zone_without_a_shuffle(spark, work, monkeypatch):
+    raw, trusted, business = f"{work}/raw", f"{work}/trusted", f"{work}/business"
+    landed = landing_df(spark, ORDERS)
+    documents = zones.whole_documents(landed).selectExpr("regexp_extract(source_file, 'orders/([^/]+)', 1) as day", "value")
+    documents.coalesce(1).write.partitionBy("day").text(raw, compression="gzip")
+    zones.write_trusted(landed, trusted, rebalance=False)
+    landed.selectExpr("customer_info.customer_id").write.parquet(business)
+    hinted, hint = [], DataFrame.hint
+    monkeypatch.setattr(DataFrame, "hint", lambda df, *names: hinted.append(names) or hint(df, *names))
+    report = upkeep.erase_customer(spark, "c-1", raw, trusted, business, raw_compression="gzip").collect()
+    assert hinted == [] and len(report) == 4
+    files = [name for name in files_of(raw) if "day=2023-05-01" in name]
+    assert len(files) == 1 and files[0].endswith(".gz")
+    left = [json.loads(row[0]) for row in spark.read.text(raw).select("value").collect()]
+    assert sorted(row["order_id"] for row in left) == ["o-1", "o-2", "o-3", "o-4", "o-4", "o-5"]
+    assert {row["order_id"] for row in left if row["customer_info"]} == {"o-2", "o-3"}
+    assert spark.read.parquet(trusted).filter("customer_info is not null").count() == 2
+
+
 def later(hours):
     return dt.datetime(2023, 6, 16, hours, tzinfo=UTC)
 
