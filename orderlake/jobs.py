@@ -557,10 +557,6 @@ def generate_month(spark: SparkSession, root: str) -> DataFrame:
 
 def land_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Land readable orders as JSON by creation day; return each order's key and document."""
-    keyed = zones.landing_manifest(order_landing(spark, root))
-    # keys and documents are computed once; the landing write and the result both read them
-    base = new_run_folder(spark, "raw-landed")
-    keyed.write.mode("errorifexists").parquet(f"{base}/manifest")
-    manifest = spark.read.parquet(f"{base}/manifest")
-    zones.land_json(manifest, f"{base}/raw/orders")
+    manifest = zones.landing_manifest(order_landing(spark, root))
+    zones.land_json(manifest, f"{new_run_folder(spark, 'raw-landed')}/raw/orders", compression="gzip", grouped=True)
     return manifest

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.timeparse import creation_day, duckdb_creation_day
 from orderlake.operators.customers import distinct_customers
 from orderlake.operators.orders import quarantine_status, with_date_partition
-from orderlake.operators.sequences import ranked_within
 from orderlake.operators.quality import (
     Check,
     QualityGateError,
@@ -28,7 +27,7 @@ from orderlake.operators.quality import (
 )
 from orderlake.plans.replacement import finish_replacements, replace_partitions
 from orderlake.schemas import RECORD_FIELDS
-from orderlake.sources.tables import materialize, name_bare_folders, new_run_folder, read_json, read_parquet, write_parquet
+from orderlake.sources.tables import name_bare_folders, new_run_folder, read_json, read_parquet, write_parquet
 
 
 @dataclass
@@ -179,27 +178,26 @@ def landing_manifest(orders: DataFrame) -> DataFrame:
 
     Keys are ``raw/orders/<day>/<day>-<n>.json`` with ``n`` numbering the
     day's orders from 0 by id (NULL last), then document, written with at
-    least two digits. Identical documents are counted as one group first, so
-    many copies of one order cost one row in the numbering. They are dealt to
-    ranges of (day, id, document) of about equal size, which are numbered on their
-    own and moved by the sizes of those before; ids may share a prefix. Each group
-    is expanded back into its copies afterwards.
+    least two digits. The documents are moved once, to sorted ranges of about
+    equal size; many copies of one order may fill several ranges. They are stored
+    with their place in the range, from which the number follows by the sizes of
+    the day's ranges before. The result is read from there, grouped by day.
     """
     docs = order_documents(orders).withColumn("day", creation_day(F.col("order_created_at"))).filter(
         F.col("day").isNotNull()
     )
-    groups = docs.groupBy("day", "order_id", "document").agg(F.count("*").alias("copies"))
-    order = [F.col("order_id").asc_nulls_last(), F.col("document").asc()]
-    ranges = groups.repartitionByRange("day", *order).withColumn("range", F.spark_partition_id())
-    ranges = materialize(ranges, f"{new_run_folder(orders.sparkSession, 'landing-ranges')}/orders")
-    numbered = ranked_within(ranges, ["day"], F.col("range"), order, "first", weight="copies")
-    copies = numbered.select(
-        "order_id",
-        "day",
-        "document",
-        F.explode(F.sequence(F.col("first"), F.col("first") + F.col("copies") - 1)).alias("n"),
-    )
-    return copies.select(
+    order = [F.col("day").asc(), F.col("order_id").asc_nulls_last(), F.col("document").asc()]
+    ranges = docs.select("order_id", "day", "document", F.monotonically_increasing_id().alias("copy")).repartitionByRange(*order, "copy")
+    # counts up within a range; the range's number stands in the bits from 33 on
+    placed = ranges.drop("copy").sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+    stored = f"{new_run_folder(orders.sparkSession, 'landing-ranges')}/orders"
+    placed.write.mode("errorifexists").option("compression", "zstd").parquet(stored)
+    placed = orders.sparkSession.read.parquet(stored).withColumn("range", F.shiftright("place", 33))
+    sizes = placed.groupBy("day", "range").agg(F.min("place").alias("start"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("day").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("day", "range", (F.coalesce(before, F.lit(0)) - F.col("start")).alias("shift"))
+    numbered = placed.join(F.broadcast(starts), ["day", "range"]).withColumn("n", F.col("place") + F.col("shift"))
+    return numbered.select(
         "order_id",
         "day",
         F.format_string("raw/orders/%s/%s-%02d.json", F.col("day"), F.col("day"), F.col("n")).alias("object_key"),
@@ -207,20 +205,31 @@ def landing_manifest(orders: DataFrame) -> DataFrame:
     )
 
 
-def land_json(docs: DataFrame, raw_root: str, day_col: str = "day", max_records_per_file: int = 100_000) -> None:
+def land_json(
+    docs: DataFrame,
+    raw_root: str,
+    day_col: str = "day",
+    max_records_per_file: int = 100_000,
+    compression: str | None = None,
+    grouped: bool = False,
+) -> None:
     """Write documents as UTF-8 JSON lines, one bare folder ``<day>`` per day, under ``raw_root``.
 
     The data is rebalanced on the day first, so a busy day is split over
-    several tasks and files instead of one. Spark names the folders
+    several tasks and files instead of one. Documents read from files that are
+    ``grouped`` by about the same day are written as they come, without a shuffle.
+    With the ``compression`` "gzip" files take about a seventh of the space, and
+    Spark and other readers of JSON unpack them by themselves. Spark names the folders
     ``<column>=<day>``; they are renamed once all files are complete. Documents
     without a day, or with one that Spark would take for a hidden folder, go to
     the folder ``undated``.
     """
+    named = docs.select(F.when(F.col(day_col).rlike("^[^_.]"), F.col(day_col)).otherwise("undated").alias(day_col), "document")
     (
-        docs.select(F.when(F.col(day_col).rlike("^[^_.]"), F.col(day_col)).otherwise("undated").alias(day_col), "document")
-        .hint("rebalance", day_col)
+        (named if grouped else named.hint("rebalance", day_col))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
+        .option("compression", compression or "none")
         .partitionBy(day_col)
         .text(raw_root)
     )

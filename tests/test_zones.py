@@ -171,6 +171,20 @@ def test_landing_keys_are_padded(spark, sf001):
         assert f"raw/orders/{day}/{day}-{text}.json" in keys, n
 
 
+def test_landing_moves_documents_once(spark):
+    rows = [order(f"o-{i % 7}" if i % 5 else None, total=i % 3, created=f"2023-05-0{1 + i % 2} 10:00:00") for i in range(200)]
+    rows += [order("hot", created="2023-05-01 11:00:00")] * 300
+    manifest = zones.landing_manifest(landing_df(spark, rows))
+    plan = manifest._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "document" in line and ("Sort [" in line or "Window [" in line)]
+    found = sorted(manifest.collect(), key=lambda r: (r["day"], int(r["object_key"].rsplit("-", 1)[1][:-5])))
+    assert [(r["day"], r["order_id"], r["document"]) for r in found] == sorted(
+        ((r["day"], r["order_id"], r["document"]) for r in found), key=lambda r: (r[0], r[1] is None, r[1] or "", r[2])
+    )
+    for day, size in (("2023-05-01", 400), ("2023-05-02", 100)):
+        assert [r["object_key"] for r in found if r["day"] == day] == [f"raw/orders/{day}/{day}-{n:02d}.json" for n in range(size)]
+
+
 def test_partition_files_add_up(spark, work):
     rows = [order(f"o-{i}", created=f"2023-05-0{1 + i % 3} 10:00:00") for i in range(30)]
     trusted = f"{work}/orders"
