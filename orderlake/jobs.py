@@ -275,9 +275,9 @@ def compact_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """Fill a raw zone with small JSON files, compact each day folder, and report what the folders hold."""
     raw = f"{new_run_folder(spark, 'raw')}/orders"
     landed = order_landing(spark, root).withColumn("folder_day", folder_day("source_file"))
-    documents_by_day = zones.whole_documents(landed.drop("folder_day")).select(folder_day("source_file").alias("day"), "value", "source_file")
-    documents_by_day.repartition("source_file").drop("source_file").write.partitionBy("day").text(raw)
-    zones.compact_raw_zone(spark, raw)
+    documents_by_day = zones.whole_documents(landed.drop("folder_day")).select(folder_day("source_file").alias("day"), "value")
+    documents_by_day.write.partitionBy("day").text(raw, compression="gzip")
+    zones.compact_raw_zone(spark, raw, compression="gzip")
     return landed.groupBy("folder_day").agg(F.count_distinct("source_file").alias("source_files"), F.count("*").alias("row_count"))
 
 

@@ -236,17 +236,19 @@ def land_json(
     name_bare_folders(docs.sparkSession, raw_root, day_col)
 
 
-def compact_raw_zone(spark: SparkSession, raw_path: str, day_col: str = "day", max_records_per_file: int = 100_000) -> None:
+def compact_raw_zone(
+    spark: SparkSession, raw_path: str, day_col: str = "day", max_records_per_file: int = 100_000, compression: str | None = None
+) -> None:
     """Rewrite the many small JSON files of each day folder as few large ones.
 
     Every line stays as it is, to the byte, and in its folder. A folder's files are
     replaced once all new ones are complete; a run that stops in between is
-    finished by the next.
+    finished by the next. The new files are gzipped with the ``compression`` "gzip".
     """
     finish_replacements(spark, raw_path)
     lines = spark.read.text(raw_path)
     days = [row[0] for row in lines.select(F.col(day_col).cast("string")).distinct().collect()]
-    replace_partitions(lines, raw_path, day_col, days, "text", max_records_per_file)
+    replace_partitions(lines, raw_path, day_col, days, "text", max_records_per_file, compression)
 
 
 def publish_table(spark: SparkSession, df: DataFrame, table_root: str, table_name: str | None = None) -> DataFrame:

@@ -216,6 +216,15 @@ def test_compaction_caps_records_per_file(spark, work):
     assert sum(sizes) == 7 and max(sizes) <= 2
 
 
+def test_compaction_of_gzipped_files(spark, work):
+    _write_small_files(landing_df(spark, [order(f"o-{i}", customer=("c-1", "Zélia", None)) for i in range(7)]), f"{work}/raw")
+    before = sorted(spark.read.text(f"{work}/raw").collect())
+    zones.compact_raw_zone(spark, f"{work}/raw", max_records_per_file=4, compression="gzip")
+    files = glob.glob(_local(f"{work}/raw") + "/day=2023-05-01/part-*")
+    assert len(files) == 2 and all(name.endswith(".gz") for name in files)
+    assert sorted(spark.read.text(f"{work}/raw").collect()) == before
+
+
 def test_documents_keep_microseconds(spark):
     landed = dt.datetime(2023, 5, 2, 1, 2, 3, 123456, tzinfo=dt.timezone.utc)
     document = json.loads(zones.whole_documents(landing_df(spark, [order("o-1", landed=landed)])).first()["value"])
