@@ -34,6 +34,28 @@ def distinct_records(orders: DataFrame) -> DataFrame:
     return orders.select(*RECORD_FIELDS).distinct()
 
 
+def split_by_repeats(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose order id occurs once, or is NULL, and all others.
+
+    Ids are told apart by a hash, so some that occur once are among the others; all
+    rows of an id are on the same side. Only hashes are shuffled. Those that repeat
+    are marked in 2^24 bits, which every task gets as a table of 64-bit words: the
+    first rows can then go their way without a search for copies.
+    """
+    key = F.xxhash64("order_id")
+    slot = F.pmod(F.col("_key"), F.lit(1 << 24))
+    repeated = orders.filter(F.col("order_id").isNotNull()).groupBy(key.alias("_key")).count().filter("count > 1")
+    words = (
+        repeated.select(slot.alias("_slot"))
+        .groupBy(F.expr("_slot div 64").alias("_word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(_slot % 64)))").alias("_marks"))
+    )
+    slotted = orders.withColumn("_key", key).withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64"))
+    marked = slotted.join(F.broadcast(words), "_word", "left")
+    again = F.col("order_id").isNotNull() & F.expr("coalesce(shiftright(_marks, int(_slot % 64)) & 1L, 0L) = 1L")
+    return marked.filter(~again).select(orders.columns), marked.filter(again).select(orders.columns)
+
+
 def dedupe_orders(orders: DataFrame) -> DataFrame:
     """The earliest landed copy of each non-null order id, with every column and the number of ``copies``.
 
@@ -172,26 +194,31 @@ def quarantine_status(orders: DataFrame) -> DataFrame:
     """Every row with its ``date_partition`` and ``status``: the first of 'null_order_id',
     'conflicting_order_id', 'unreadable_created_at', 'repeated_row' and 'valid' that applies.
 
-    Rows are first grouped per exact row value (record, file and landing
+    Rows whose id occurs once, or is NULL, have their status by themselves. The
+    others are first grouped per exact row value (record, file and landing
     time) with a copy count, which collapses re-deliveries map-side. Per-id
     facts are an aggregate over those groups (an id conflicts when its
     smallest and largest content differ; its earliest (landing time, file)
     group yields the one 'valid' copy), joined back on the id. Aggregates are
     combined map-side and adaptive execution splits a skewed join key, so an id
-    with very many distinct copies is not one task; groups without an id get a
-    row hash as key, so they never form one NULL partition. Finally each group
+    with very many distinct copies is not one task. Finally each group
     is expanded back into its copies: one output row per input row.
     """
     cols = orders.columns
-    groups = orders.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    once, repeated = split_by_repeats(orders)
+    alone = (
+        F.when(F.col("order_id").isNull(), "null_order_id")
+        .when(F.col("date_partition").isNull(), "unreadable_created_at")
+        .otherwise("valid")
+    )
+    once = with_date_partition(once).withColumn("status", alone)
+    groups = repeated.groupBy(*cols).agg(F.count("*").alias("_copies"))
     content = F.struct(*[F.col(f) for f in RECORD_FIELDS])
-    spread = F.when(F.col("order_id").isNull(), F.xxhash64(*[F.col(c) for c in cols])).otherwise(F.lit(0))
-    keyed = groups.withColumn("_id", F.coalesce(F.col("order_id"), F.lit(""))).withColumn("_spread", spread)
-    per_id = keyed.groupBy("_id", "_spread").agg(
+    per_id = groups.groupBy("order_id").agg(
         (F.min(content) != F.max(content)).alias("_conflict"),
         F.min(F.struct("landed_at", "source_file")).alias("_first"),
     )
-    stats = keyed.join(per_id, ["_id", "_spread"], "inner")
+    stats = groups.join(per_id, "order_id")
     is_first_group = F.struct("landed_at", "source_file") == F.col("_first")
     expanded = stats.select(
         "*",
@@ -200,13 +227,12 @@ def quarantine_status(orders: DataFrame) -> DataFrame:
     )
     # with a single content per id, the earliest (landing time, file) names exactly one group
     status = (
-        F.when(F.col("order_id").isNull(), "null_order_id")
-        .when(F.col("_conflict"), "conflicting_order_id")
+        F.when(F.col("_conflict"), "conflicting_order_id")
         .when(F.col("date_partition").isNull(), "unreadable_created_at")
         .when(is_first_group & (F.col("_copy") == 1), "valid")
         .otherwise("repeated_row")
     )
-    return expanded.select(*cols, "date_partition", status.alias("status"))
+    return once.unionByName(expanded.select(*cols, "date_partition", status.alias("status")))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

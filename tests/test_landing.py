@@ -50,3 +50,10 @@ def test_deduped_rows_are_whole_rows(spark):
     rows = [order("a", customer=("c-2", "Bia", "2")), order("a", customer=None), order("a", customer=("c-1", "Ana", "1"))]
     kept = orders.dedupe_orders(landing_df(spark, rows)).collect()
     assert [(r["order_id"], r["customer_info"], r["copies"]) for r in kept] == [("a", None, 3)]
+
+
+def test_only_repeated_ids_are_searched_for_copies(spark):
+    rows = [order(f"o-{i}") for i in range(500)] + [order("o-7", total=2), order("o-8"), order(None), order(None), order("")]
+    once, repeated = orders.split_by_repeats(landing_df(spark, rows))
+    assert sorted(r["order_id"] for r in repeated.collect()) == ["o-7", "o-7", "o-8", "o-8"]
+    assert once.count() == 501 and once.columns == repeated.columns
