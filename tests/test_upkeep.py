@@ -160,3 +160,17 @@ def test_pairs_of_products_with_a_customer_who_bought_everything(spark):
     expected = {(a, b, len(buyers[a] & buyers[b]), len(buyers[a]), len(buyers[b])) for a in products for b in products if a < b}
     for block in (7, 1000):
         assert {tuple(row) for row in baskets.bought_together(rows, block).collect()} == {row for row in expected if row[2]}
+
+
+def test_orders_landed_once_are_quarantined_and_released(spark, work):
+    held = [order(f"o-{i}", created="NaN" if i % 2 else "2023-05-01 10:00:00") for i in range(20)] + [order("torn", total=1), order("torn", total=2)]
+    status = zones.quarantine_status(landing_df(spark, held))
+    assert "Union" in status._jdf.queryExecution().executedPlan().toString()  # only "torn" needs a search for conflicts
+    trusted, quarantine = f"{work}/trusted/orders", f"{work}/quarantine/orders"
+    zones.split_quarantine(landing_df(spark, held), trusted, quarantine)
+    resends = landing_df(spark, [order("o-1", landed=later(1)), order("o-2", landed=later(1)), order("torn", landed=later(1))])
+    released = upkeep.release_quarantined(spark, resends, trusted, quarantine, f"{work}/run")
+    assert sorted((r["order_id"], r["reason"], r["held_rows"]) for r in released.collect()) == [
+        ("o-1", "unreadable_created_at", 1), ("torn", "conflicting_order_id", 2),
+    ]
+    assert spark.read.parquet(trusted).count() == 12 and spark.read.parquet(quarantine).count() == 9
