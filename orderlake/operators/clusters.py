@@ -1,8 +1,9 @@
 """Connected clusters of customer ids that share a phone or a card.
 
-The links form a bipartite graph of customer ids and link keys (normalized
-phone, exact card number), so a phone shared by very many ids costs one link per
-id, not one per pair. Its connected components are the clusters.
+Most phones and cards belong to one customer and link nobody. Of each other key
+(normalized phone, exact card number) every id is linked to the smallest one, so a
+phone shared by very many ids costs one link per id, not one per pair. The
+connected components of these links are the clusters.
 """
 
 from __future__ import annotations
@@ -33,21 +34,26 @@ def link_edges(orders: DataFrame) -> DataFrame:
     )
 
 
+def shared_links(edges: DataFrame) -> DataFrame:
+    """Links (src, dst) from the ids that share a key to the smallest of them."""
+    smallest = edges.groupBy("link").agg(F.min("customer_id").alias("dst"), F.max("customer_id").alias("last"))
+    shared = smallest.filter("dst != last").select("link", "dst")
+    return edges.join(shared, "link").filter("customer_id != dst").select(F.col("customer_id").alias("src"), "dst")
+
+
 def connected_labels(edges: DataFrame) -> DataFrame:
-    """(customer_id, label) where label is the smallest id of the id's component.
+    """(customer_id, label) of the ids that share a key with another; label is the smallest id of the component.
 
-    Ids are compared as strings, i.e. in code-point order. A leading digit puts
-    all ids before all link keys, so that the smallest node is an id.
+    Ids are compared as strings, i.e. in code-point order.
     """
-    nodes = edges.select(F.concat(F.lit("0"), "customer_id").alias("src"), F.concat(F.lit("1"), "link").alias("dst"))
-    components = connected_components(nodes).filter(F.col("node").startswith("0"))
-    return components.select(F.expr("substring(node, 2)").alias("customer_id"), F.expr("substring(component, 2)").alias("label"))
+    return connected_components(shared_links(edges)).select(F.col("node").alias("customer_id"), F.col("component").alias("label"))
 
 
 def identity_clusters(orders: DataFrame) -> DataFrame:
     """Customer ids in clusters of two or more: (customer_id, cluster_id, cluster_size)."""
     run = new_run_folder(orders.sparkSession, "clusters")
-    labels = materialize(connected_labels(link_edges(orders)), f"{run}/labels")
+    edges = materialize(link_edges(orders), f"{run}/edges")
+    labels = materialize(connected_labels(edges), f"{run}/labels")
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
     return (
         labels.join(sizes.filter(F.col("cluster_size") >= 2), "label")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from builders import UTC, landing_df, order
-from orderlake.operators import customers
+from orderlake.operators import clusters, customers
 from orderlake.operators.clusters import identity_clusters
 
 SNAPSHOT_SCHEMA = "customer_id string, customer_name string, customer_phone_number string, updated_at timestamp"
@@ -135,6 +135,12 @@ def test_change_status(spark):
     assert got == {"c-1": ("unchanged", 1), "c-2": ("changed_phone", 1), "c-3": ("new", 1), "c-4": ("absent", 0)}
 
 
+def test_keys_of_one_customer_link_nobody(spark):
+    edges = [("a", "p:1"), ("b", "p:1"), ("c", "p:1"), ("a", "c:9"), ("d", "p:2"), ("d", "c:3")]
+    links = clusters.shared_links(spark.createDataFrame(edges, "customer_id string, link string"))
+    assert sorted(tuple(r) for r in links.collect()) == [("b", "a"), ("c", "a")]
+
+
 def _union_find_clusters(rows):
     parent = {}
 
