@@ -470,9 +470,10 @@ def register_zone_tables(spark: SparkSession, root: str) -> DataFrame:
     landed = order_landing(spark, root)
     base = new_run_folder(spark, "zones")
     raw_root, trusted_path, business_path = f"{base}/raw/orders", f"{base}/trusted/orders", f"{base}/business/customers"
-    raw_docs = zones.order_documents(landed).withColumn("day", folder_day("source_file"))
-    zones.land_json(raw_docs, raw_root)
     staged = zones.write_trusted(landed, trusted_path)
+    # read back grouped by creation day, which is near the folder day: the raw zone needs no shuffle of its own
+    raw_docs = zones.order_documents(zones.read_trusted(spark, trusted_path)).withColumn("day", folder_day("source_file"))
+    zones.land_json(raw_docs, raw_root, compression="gzip", grouped=True)
     customers.distinct_customers(landed).write.mode("overwrite").parquet(business_path)
     db = catalog.new_database(spark)
     raw = catalog.register_json_table(spark, db, "raw_orders", raw_root, partition_column="day")

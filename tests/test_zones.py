@@ -225,6 +225,14 @@ def test_compaction_of_gzipped_files(spark, work):
     assert sorted(spark.read.text(f"{work}/raw").collect()) == before
 
 
+def test_raw_documents_read_by_day_land_without_a_shuffle(spark, work):
+    rows = [order(f"o-{i}", created=f"2023-05-0{1 + i % 3} 10:00:00") for i in range(30)]
+    docs = zones.order_documents(landing_df(spark, rows).coalesce(1)).selectExpr("substring(order_created_at, 1, 10) as day", "document")
+    zones.land_json(docs, f"{work}/raw", compression="gzip", grouped=True)
+    files = glob.glob(_local(f"{work}/raw") + "/2023-05-0?/part-*.gz")
+    assert len(files) == 3 and spark.read.json(f"{work}/raw", recursiveFileLookup=True).count() == 30
+
+
 def test_documents_keep_microseconds(spark):
     landed = dt.datetime(2023, 5, 2, 1, 2, 3, 123456, tzinfo=dt.timezone.utc)
     document = json.loads(zones.whole_documents(landing_df(spark, [order("o-1", landed=landed)])).first()["value"])
