@@ -62,9 +62,10 @@ def dedupe_orders(orders: DataFrame) -> DataFrame:
     Earliest is by landing time, then file, then creation text and total (NULL
     last), then customer and product id (NULL first). It is a min over a
     struct, a plain aggregate, so repeated ids never gather their rows in one
-    task.
+    task. Orders that landed once skip it.
     """
-    keyed = orders.filter(F.col("order_id").isNotNull()).select(
+    once, repeated = split_by_repeats(orders.filter(F.col("order_id").isNotNull()))
+    keyed = repeated.select(
         "order_id",
         F.struct(
             F.col("landed_at"),
@@ -79,7 +80,7 @@ def dedupe_orders(orders: DataFrame) -> DataFrame:
         ).alias("s"),
     )
     best = keyed.groupBy("order_id").agg(F.min("s").alias("s"), F.count("*").alias("copies"))
-    return best.select("s.row.*", "copies")
+    return once.withColumn("copies", F.lit(1).cast("long")).unionByName(best.select("s.row.*", "copies"))
 
 
 def repeated_order_ids(orders: DataFrame) -> DataFrame:

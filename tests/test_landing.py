@@ -57,3 +57,13 @@ def test_only_repeated_ids_are_searched_for_copies(spark):
     once, repeated = orders.split_by_repeats(landing_df(spark, rows))
     assert sorted(r["order_id"] for r in repeated.collect()) == ["o-7", "o-7", "o-8", "o-8"]
     assert once.count() == 501 and once.columns == repeated.columns
+
+
+def test_orders_landed_once_are_kept_beside_repeated_ones(spark):
+    rows = [order(f"o-{i}", total=i) for i in range(50)] + [order("o-7", total=1), order("o-8", total=9), order(None)]
+    kept = orders.dedupe_orders(landing_df(spark, rows))
+    assert sorted((r["order_id"], r["order_total"], r["copies"]) for r in kept.collect()) == sorted(
+        (f"o-{i}", 1 if i == 7 else i, 2 if i in (7, 8) else 1) for i in range(50)
+    )
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan  # the others need no aggregate over whole rows
