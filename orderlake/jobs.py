@@ -244,7 +244,7 @@ def reconcile_zones(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_orders(spark: SparkSession, root: str) -> DataFrame:
     """Valid rows to the trusted zone, all others to quarantine with a reason."""
     base = new_run_folder(spark, "quarantine-split")
-    status = zones.split_quarantine(order_landing(spark, root), f"{base}/trusted/orders", f"{base}/quarantine/orders")
+    status = zones.split_quarantine(order_landing(spark, root), f"{base}/trusted/orders", f"{base}/quarantine/orders", rebalance=False)
     return status.select("order_id", "source_file", "landed_at", "date_partition", "status")
 
 
@@ -524,7 +524,7 @@ def quarantine_release(spark: SparkSession, root: str) -> DataFrame:
     """Split the landed orders into trusted and quarantined ones, then admit those that a resend settled."""
     base = new_run_folder(spark, "release")
     trusted, quarantine = f"{base}/trusted/orders", f"{base}/quarantine/orders"
-    zones.split_quarantine(order_landing(spark, root), trusted, quarantine)
+    zones.split_quarantine(order_landing(spark, root), trusted, quarantine, rebalance=False)
     released = upkeep.release_quarantined(spark, read_table(spark, root, "order_resends"), trusted, quarantine, base)
     return released.select("order_id", "reason", "held_rows", "source_file", "landed_at", "record.order_total", "date_partition")
 

@@ -22,6 +22,7 @@ from orderlake.functions.timeparse import (
     utc_date,
 )
 from orderlake.schemas import RECORD_FIELDS
+from orderlake.sources.tables import materialize
 
 
 def with_date_partition(orders: DataFrame, time_col: str = "order_created_at", name: str = "date_partition") -> DataFrame:
@@ -34,24 +35,35 @@ def distinct_records(orders: DataFrame) -> DataFrame:
     return orders.select(*RECORD_FIELDS).distinct()
 
 
-def split_by_repeats(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose order id occurs once, or is NULL, and all others.
+def _with_slot(hashed: DataFrame) -> DataFrame:
+    """Append the one of 2^24 slots that the hash ``_key`` falls into."""
+    return hashed.withColumn("_slot", F.pmod(F.col("_key"), F.lit(1 << 24)))
 
-    Ids are told apart by a hash, so some that occur once are among the others; all
-    rows of an id are on the same side. Only hashes are shuffled. Those that repeat
-    are marked in 2^24 bits, which every task gets as a table of 64-bit words: the
-    first rows can then go their way without a search for copies.
+
+def repeat_marks(orders: DataFrame) -> DataFrame:
+    """The slots of order ids that occur more than once, as bits of 64-bit words.
+
+    Only hashes are shuffled, and the result has 2^18 rows at most.
     """
-    key = F.xxhash64("order_id")
-    slot = F.pmod(F.col("_key"), F.lit(1 << 24))
-    repeated = orders.filter(F.col("order_id").isNotNull()).groupBy(key.alias("_key")).count().filter("count > 1")
-    words = (
-        repeated.select(slot.alias("_slot"))
+    hashes = orders.filter(F.col("order_id").isNotNull()).select(F.xxhash64("order_id").alias("_key"))
+    return (
+        _with_slot(hashes.groupBy("_key").count().filter("count > 1"))
         .groupBy(F.expr("_slot div 64").alias("_word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(_slot % 64)))").alias("_marks"))
     )
-    slotted = orders.withColumn("_key", key).withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64"))
-    marked = slotted.join(F.broadcast(words), "_word", "left")
+
+
+def split_by_repeats(orders: DataFrame, marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose order id occurs once, or is NULL, and all others.
+
+    Ids are told apart by a hash, so some that occur once are among the others; all
+    rows of an id are on the same side. Every task gets the ``repeat_marks`` of the
+    orders, which are found here unless given: the first rows can then go their way
+    without a search for copies.
+    """
+    marks = repeat_marks(orders) if marks is None else marks
+    slotted = _with_slot(orders.withColumn("_key", F.xxhash64("order_id"))).withColumn("_word", F.expr("_slot div 64"))
+    marked = slotted.join(F.broadcast(marks), "_word", "left")
     again = F.col("order_id").isNotNull() & F.expr("coalesce(shiftright(_marks, int(_slot % 64)) & 1L, 0L) = 1L")
     return marked.filter(~again).select(orders.columns), marked.filter(again).select(orders.columns)
 
@@ -191,7 +203,7 @@ def reconcile_zones(orders: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_status(orders: DataFrame) -> DataFrame:
+def quarantine_status(orders: DataFrame, staging: str | None = None) -> DataFrame:
     """Every row with its ``date_partition`` and ``status``: the first of 'null_order_id',
     'conflicting_order_id', 'unreadable_created_at', 'repeated_row' and 'valid' that applies.
 
@@ -204,9 +216,15 @@ def quarantine_status(orders: DataFrame) -> DataFrame:
     combined map-side and adaptive execution splits a skewed join key, so an id
     with very many distinct copies is not one task. Finally each group
     is expanded back into its copies: one output row per input row.
+
+    The result may be used several times without searching for copies again if
+    ``staging`` names a new folder in shared storage: what the search found is kept there.
     """
     cols = orders.columns
-    once, repeated = split_by_repeats(orders)
+    marks = repeat_marks(orders)
+    if staging:
+        marks = materialize(marks, f"{staging}/marks")
+    once, repeated = split_by_repeats(orders, marks)
     alone = (
         F.when(F.col("order_id").isNull(), "null_order_id")
         .when(F.col("date_partition").isNull(), "unreadable_created_at")
@@ -233,7 +251,8 @@ def quarantine_status(orders: DataFrame) -> DataFrame:
         .when(is_first_group & (F.col("_copy") == 1), "valid")
         .otherwise("repeated_row")
     )
-    return once.unionByName(expanded.select(*cols, "date_partition", status.alias("status")))
+    compared = expanded.select(*cols, "date_partition", status.alias("status"))
+    return once.unionByName(materialize(compared, f"{staging}/repeated") if staging else compared)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

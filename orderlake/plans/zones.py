@@ -143,19 +143,18 @@ def reprocess_days(orders: DataFrame, trusted_path: str, days: list[str]) -> Dat
     return staged
 
 
-def split_quarantine(orders: DataFrame, trusted_path: str, quarantine_path: str) -> DataFrame:
+def split_quarantine(orders: DataFrame, trusted_path: str, quarantine_path: str, rebalance: bool = True) -> DataFrame:
     """Write valid rows to the trusted zone by day and every other row, with its status, to quarantine.
 
     Returns the status of every input row; together the two outputs hold each
-    input row exactly once.
+    input row exactly once. Without ``rebalance`` valid rows are not moved, and
+    each task writes a file for every day it meets.
     """
-    # the status is computed once into a staging table; both outputs and the result read it
-    staging = f"{quarantine_path.rstrip('/')}_staging"
-    quarantine_status(orders).write.mode("errorifexists").parquet(staging)
-    status = orders.sparkSession.read.parquet(staging)
+    # only rows whose id repeats are staged with their status; all others have it as soon as they are read
+    status = quarantine_status(orders, staging=f"{quarantine_path.rstrip('/')}_staging")
     valid = status.filter(F.col("status") == "valid").drop("status")
     rejected = status.filter(F.col("status") != "valid")
-    write_parquet(valid, trusted_path, partition_by=["date_partition"])
+    write_parquet(valid, trusted_path, partition_by=["date_partition"], rebalance=rebalance)
     write_parquet(rejected, quarantine_path, partition_by=["status"])
     return status
 

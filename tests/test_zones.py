@@ -10,6 +10,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from builders import landing_df, order
 from orderlake.operators.quality import QualityGateError
@@ -126,6 +127,26 @@ def test_quarantine_holds_every_row_once(spark, work):
     assert trusted == 2 and quarantined == 6
 
 
+def test_quarantine_stages_and_moves_no_row_that_landed_once(spark, work, monkeypatch):
+    rows = [order(f"o-{i}") for i in range(50)] + [order("o-7", total=2), order("o-8"), order("o-50", created="NaN"), order(None)]
+    hinted, hint = [], DataFrame.hint
+    monkeypatch.setattr(DataFrame, "hint", lambda df, *names: hinted.append(names) or hint(df, *names))
+    zones.split_quarantine(landing_df(spark, rows), f"{work}/trusted", f"{work}/quarantine", rebalance=False)
+    assert ("rebalance", "date_partition") not in hinted
+    staged = spark.read.parquet(f"{work}/quarantine_staging/repeated")
+    assert sorted(r["order_id"] for r in staged.collect()) == ["o-7", "o-7", "o-8", "o-8"]
+    assert sorted(r["order_id"] for r in zones.read_trusted(spark, f"{work}/trusted").collect()) == sorted(f"o-{i}" for i in range(50) if i != 7)
+    held = spark.read.parquet(f"{work}/quarantine").select("order_id", "status").collect()
+    assert sorted((r["order_id"] or "", r["status"]) for r in held) == [
+        ("", "null_order_id"), ("o-50", "unreadable_created_at"), ("o-7", "conflicting_order_id"), ("o-7", "conflicting_order_id"), ("o-8", "repeated_row"),
+    ]
+
+
+def test_quarantine_without_a_repeated_id(spark, work):
+    status = zones.split_quarantine(landing_df(spark, [order("o-1"), order("o-2", created=None)]), f"{work}/trusted", f"{work}/quarantine")
+    assert sorted((r["order_id"], r["status"]) for r in status.collect()) == [("o-1", "valid"), ("o-2", "unreadable_created_at")]
+
+
 def test_compaction_keeps_records(spark, work):
     rows = [
         order("o-1", address=("01234567", "Brazil", "Paraná", "Curitiba", "Rua Ç", "7")),
